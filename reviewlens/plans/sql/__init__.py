@@ -1,0 +1,23 @@
+"""Reference SQL, one file per query, stating its result over the raw tables.
+
+Each file is DuckDB SQL over views named ``review_rows``, ``product_catalog``
+and ``review_feed``. Shared steps (typed reviews, interactions, the split)
+are written out as common table expressions in each file so a file can be
+read on its own.
+"""
+
+from __future__ import annotations
+
+import os
+
+_FOLDER = os.path.dirname(os.path.abspath(__file__))
+
+
+def reference_sql() -> dict[str, str]:
+    """Query name to SQL text, for every query that has a reference file."""
+    out = {}
+    for name in sorted(os.listdir(_FOLDER)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_FOLDER, name), encoding="utf-8") as handle:
+                out[name[: -len(".sql")]] = handle.read()
+    return out
