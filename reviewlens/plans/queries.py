@@ -34,7 +34,7 @@ from reviewlens.columns import (
 from reviewlens.operators import als as als_ops
 from reviewlens.operators import profiling, reports, sketches, stats
 from reviewlens.operators.clean import (
-    catalog_duplicate_ids,
+    catalog_duplicate_ids as duplicate_listings,
     conform_catalog,
     ingest_reviews as clean_reviews,
     review_field_profile,
@@ -144,9 +144,9 @@ def raw_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_field_profile(read_raw_reviews(spark, RawInputs.from_folder(data_dir)))
 
 
-def catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product ids listed more than once, with their listing and distinct-price counts."""
-    return catalog_duplicate_ids(_products(spark, data_dir))
+    return duplicate_listings(_products(spark, data_dir))
 
 
 def csv_roundtrip_reviews(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
