@@ -91,13 +91,15 @@ def item_summary(item_features: DataFrame) -> DataFrame:
     )
 
 
-ITEM_SUMMARY_ORDER = [
-    F.col("n_reviews").desc(),
-    F.col(ITEM).asc(),
-    F.col("price_usd").asc_nulls_last(),
-    F.col("brand_name").asc_nulls_last(),
-    F.col("product_name").asc_nulls_last(),
-]
+def item_summary_order() -> list:
+    """Most reviewed first, then product id; repeated listings in a fixed order."""
+    return [
+        F.col("n_reviews").desc(),
+        F.col(ITEM).asc(),
+        F.col("price_usd").asc_nulls_last(),
+        F.col("brand_name").asc_nulls_last(),
+        F.col("product_name").asc_nulls_last(),
+    ]
 
 
 def user_profiles(interactions: DataFrame) -> DataFrame:

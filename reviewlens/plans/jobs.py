@@ -28,10 +28,10 @@ from reviewlens.operators.evaluation import compare_methods, hit_positions
 from reviewlens.operators.interactions import build_interactions
 from reviewlens.operators.recommend import recommend_by_segment, recommend_popular
 from reviewlens.operators.reports import (
-    ITEM_SUMMARY_ORDER,
     TOP_ITEMS_ORDER,
     activity_distribution,
     item_summary,
+    item_summary_order,
     monthly_trend,
     rating_distribution,
     top_items_by_segment,
@@ -204,7 +204,7 @@ def report_frames(store: Store) -> dict[str, DataFrame]:
         "reviews_by_month": monthly_trend(interactions).orderBy("month"),
         "rating_distribution": rating_distribution(interactions).orderBy("rating"),
         "customer_activity": activity_distribution(interactions).orderBy("sort_order"),
-        "product_summary": item_summary(features).orderBy(*ITEM_SUMMARY_ORDER),
+        "product_summary": item_summary(features).orderBy(*item_summary_order()),
     }
 
 
