@@ -137,3 +137,27 @@ def run_pipeline(
 
 def model_exists(spark: SparkSession, store: Store) -> bool:
     return path_exists(spark, store.path(jobs.MODEL) + "/metadata")
+
+
+# Stored tables, the step that writes each, and the tables that step reads.
+def _producers() -> dict[str, tuple[tuple[str, ...], Callable[[SparkSession, Store, RawInputs], object]]]:
+    return {
+        jobs.REVIEWS: ((), lambda s, st, i: jobs.ingest_reviews_step(s, st, i)),
+        jobs.PRODUCTS: ((), lambda s, st, i: jobs.ingest_catalog_step(s, st, i)),
+        jobs.INTERACTIONS: ((jobs.REVIEWS,), lambda s, st, i: jobs.interactions_step(st)),
+        jobs.PRODUCT_FEATURES: ((jobs.INTERACTIONS, jobs.PRODUCTS), lambda s, st, i: jobs.product_features_step(st)),
+        jobs.SEGMENT_STATS: ((jobs.INTERACTIONS,), lambda s, st, i: jobs.segment_stats_step(st)),
+        jobs.SPLITS: ((jobs.INTERACTIONS,), lambda s, st, i: jobs.split_step(st)),
+        jobs.MODEL: ((jobs.SPLITS,), lambda s, st, i: jobs.train_step(st)),
+    }
+
+
+def require(spark: SparkSession, store: Store, inputs: RawInputs, table: str) -> None:
+    """Make sure ``table`` is stored, first writing any missing table it is computed from."""
+    needs, produce = _producers()[table]
+    present = store.has_model(table) if table == jobs.MODEL else store.has(table)
+    if present:
+        return
+    for need in needs:
+        require(spark, store, inputs, need)
+    produce(spark, store, inputs)

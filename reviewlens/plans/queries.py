@@ -58,7 +58,7 @@ from reviewlens.operators.recommend import (
 )
 from reviewlens.operators.split import split_by_cutoff
 from reviewlens.plans import jobs
-from reviewlens.plans.pipeline import ensure, run_pipeline
+from reviewlens.plans.pipeline import require, run_pipeline
 from reviewlens.sources.csv import read_csv_shards, write_csv_shards
 from reviewlens.sources.raw import RawInputs, read_raw_catalog, read_raw_reviews
 from reviewlens.store import Store
@@ -165,21 +165,22 @@ def csv_roundtrip_reviews(spark: SparkSession, data_dir: str, shards: int = 4) -
 def build_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest review per (reviewer, product) with reviewer features; replaces the stored table."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "ingest")
+    require(spark, store, inputs, jobs.REVIEWS)
     return jobs.interactions_step(store)
 
 
 def build_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewed product statistics with catalog listings; replaces the stored table."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "features")
+    require(spark, store, inputs, jobs.INTERACTIONS)
+    require(spark, store, inputs, jobs.PRODUCTS)
     return jobs.product_features_step(store)
 
 
 def build_segment_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (segment, product) statistics and popularity rank; replaces the stored table."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "features")
+    require(spark, store, inputs, jobs.INTERACTIONS)
     return jobs.segment_stats_step(store)
 
 
@@ -254,7 +255,8 @@ def report_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five reports from the stored tables; one row per report with its row count."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "features")
+    for table in (jobs.INTERACTIONS, jobs.PRODUCT_FEATURES, jobs.SEGMENT_STATS):
+        require(spark, store, inputs, table)
     return jobs.export_stage(spark, store)
 
 
@@ -283,20 +285,20 @@ def approx_product_review_counts(spark: SparkSession, data_dir: str) -> DataFram
 def split_leave_last_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows with dense indices; replaces the stored train and test tables."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "features")
+    require(spark, store, inputs, jobs.INTERACTIONS)
     return jobs.split_step(store).select(*SPLIT_COLUMNS)
 
 
 def id_index_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewer and product dictionaries stored beside the model."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "split")
+    require(spark, store, inputs, jobs.SPLITS)
     return dictionaries(store.read(jobs.USER_IDS), store.read(jobs.ITEM_IDS))
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "split")
+    require(spark, store, inputs, jobs.SPLITS)
     return profiling.split_audit(jobs.read_split(store))
 
 
@@ -304,9 +306,10 @@ def split_by_cutoff_date(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
     return split_by_cutoff(_interactions(spark, data_dir), cutoff)
 
 
-def _split_store(spark: SparkSession, data_dir: str, until: str = "split") -> Store:
+def _split_store(spark: SparkSession, data_dir: str, table: str = jobs.SPLITS) -> Store:
+    """The store for these inputs, with ``table`` (the split or the model) present."""
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, until)
+    require(spark, store, inputs, table)
     return store
 
 
@@ -393,18 +396,18 @@ def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved factor model loaded through a new session."""
-    store = _split_store(spark, data_dir, "train")
+    store = _split_store(spark, data_dir, jobs.MODEL)
     return als_ops.factor_table(jobs.load_model(spark.newSession(), store))
 
 
 def recs_als_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _split_store(spark, data_dir, "train")
+    store = _split_store(spark, data_dir, jobs.MODEL)
     model = jobs.load_model(spark, store)
     return als_ops.recommend_als(model, jobs.read_test(store), jobs.read_train(store))
 
 
 def evaluate_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _split_store(spark, data_dir, "train")
+    store = _split_store(spark, data_dir, jobs.MODEL)
     model = jobs.load_model(spark, store)
     test = jobs.read_test(store)
     hits = hit_positions(test, als_ops.recommend_als(model, test, jobs.read_train(store)), METHOD_ALS)
@@ -413,13 +416,13 @@ def evaluate_als(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation job: three methods scored, results table and CSV report replaced."""
-    store = _split_store(spark, data_dir, "train")
+    store = _split_store(spark, data_dir, jobs.MODEL)
     return jobs.evaluate_stage(spark, store)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best unseen products for every reviewer the model knows; replaces the stored table."""
-    store = _split_store(spark, data_dir, "train")
+    store = _split_store(spark, data_dir, jobs.MODEL)
     model = jobs.load_model(spark, store)
     recs = als_ops.recommend_all_unseen(model, jobs.read_train(store), TOP_K)
     decoded = decode_ids(recs, store.read(jobs.USER_IDS), store.read(jobs.ITEM_IDS))

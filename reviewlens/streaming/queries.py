@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.operators.stats import item_stats
 from reviewlens.plans import jobs as batch_jobs
-from reviewlens.plans.pipeline import ensure
+from reviewlens.plans.pipeline import require
 from reviewlens.plans.queries import workspace
 from reviewlens.store import Store
 from reviewlens.streaming import jobs
@@ -41,7 +41,7 @@ def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upserted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store]:
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "features")
+    require(spark, store, inputs, batch_jobs.INTERACTIONS)
     jobs.upsert_interactions(spark, store, read_feed_stream(spark, inputs.feed[0]))
     return jobs.merged_interactions(spark, store, store.read(batch_jobs.INTERACTIONS)), store
 
@@ -72,7 +72,7 @@ def stream_segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, store = workspace(spark, data_dir)
-    ensure(spark, store, inputs, "ingest")
+    require(spark, store, inputs, batch_jobs.REVIEWS)
     jobs.author_activity(spark, store, read_feed_stream(spark, inputs.feed[0]))
     return jobs.read_new_reviewers(spark, store, store.read(batch_jobs.REVIEWS))
 

@@ -22,7 +22,7 @@ def test_dedup_and_user_features_aggregate_partially(spark, data_root):
 def test_baselines_have_no_cross_product(spark, data_root):
     folder = f"{data_root}/sf0.01"
     inputs, store = queries.workspace(spark, folder)
-    queries.ensure(spark, store, inputs, "split")
+    queries.require(spark, store, inputs, jobs.SPLITS)
     plan = _plan(recommend_by_segment(jobs.read_test(store), jobs.read_train(store)))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
