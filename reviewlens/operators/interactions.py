@@ -60,3 +60,15 @@ def build_interactions(reviews: DataFrame) -> DataFrame:
     features = user_features(kept)
     joined = kept.join(features, USER)
     return joined.select(USER, ITEM, RATING, FLAG, DATE, SEGMENT, TONE, USER_COUNT, USER_SEGMENT)
+
+
+def with_user_activity(interactions: DataFrame) -> DataFrame:
+    """Add ``user_review_count`` to every row (aggregate joined back, not a per-user window)."""
+    counts = interactions.groupBy(USER).agg(F.count(F.lit(1)).alias(USER_COUNT))
+    return interactions.join(counts, USER)
+
+
+def with_user_segment(interactions: DataFrame) -> DataFrame:
+    """Add ``user_skin_type``, the reviewer's most frequent non-NULL skin type (smallest on ties)."""
+    modes = interactions.groupBy(USER).agg(F.mode(SEGMENT, deterministic=True).alias(USER_SEGMENT))
+    return interactions.join(modes, USER)

@@ -2,9 +2,10 @@
 
 Each job reads the feed as a stream, keeps its progress and state in a
 checkpoint folder in the store, and writes through an idempotent batch sink,
-so stopping and restarting it neither loses nor repeats events. ``run`` runs
-a job over everything available and returns when it is done; in production
-the same query runs with a processing-time trigger instead.
+so stopping and restarting it neither loses nor repeats events. By default a
+job processes everything available and returns; with ``every`` (for example
+``"1 minute"``) it keeps running with a processing-time trigger and the
+started query is returned.
 """
 
 from __future__ import annotations
@@ -36,21 +37,27 @@ def checkpoint(store: Store, job: str) -> str:
     return store.path(f"streams/{job}/_checkpoint")
 
 
-def run(stream_writer) -> None:
-    """Process everything available, then stop."""
+def run(stream_writer, every: str | None = None):
+    """Start the query: once over what is available (default), or every ``every`` (e.g. '1 minute').
+
+    A continuous query is returned running; a one-off run is waited for.
+    """
+    if every:
+        return stream_writer.trigger(processingTime=every).start()
     query = stream_writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
-def _start(df: DataFrame, store: Store, job: str, mode: str, sink) -> None:
+def _start(df: DataFrame, store: Store, job: str, mode: str, sink, every: str | None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint(store, job)).foreachBatch(sink)
-    run(writer)
+    return run(writer.queryName(f"reviewlens_{job}"), every)
 
 
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_feed(spark: SparkSession, store: Store, source: DataFrame) -> None:
+def ingest_feed(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
     """Append accepted events to the feed reviews table and rejected ones to quarantine."""
     validated = feed.with_validation(feed.distinct_events(source))
     sink = batch_writer(
@@ -59,7 +66,7 @@ def ingest_feed(spark: SparkSession, store: Store, source: DataFrame) -> None:
             store.path(FEED_QUARANTINE): feed.rejected,
         }
     )
-    _start(validated, store, "feed_ingest", "append", sink)
+    return _start(validated, store, "feed_ingest", "append", sink, every)
 
 
 def feed_reviews(spark: SparkSession, store: Store) -> DataFrame:
@@ -88,11 +95,11 @@ def _pair_winners(events: DataFrame) -> DataFrame:
     )
 
 
-def upsert_interactions(spark: SparkSession, store: Store, source: DataFrame) -> None:
+def upsert_interactions(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
     """Record, per micro-batch, the newest accepted feed review of each pair it touches."""
     events = feed.accepted_events(source)
     sink = batch_writer({store.path(INTERACTION_UPDATES): _pair_winners})
-    _start(events, store, "interactions_upsert", "append", sink)
+    return _start(events, store, "interactions_upsert", "append", sink, every)
 
 
 def merged_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> DataFrame:
@@ -137,7 +144,7 @@ def merged_interactions(spark: SparkSession, store: Store, interactions: DataFra
 # ---------------------------------------------------------------- running aggregates
 
 
-def daily_product_counts(spark: SparkSession, store: Store, source: DataFrame) -> None:
+def daily_product_counts(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
     """Running count and rating sum per (product, UTC day); late events update their own day."""
     counts = (
         feed.accepted_events(source)
@@ -145,7 +152,7 @@ def daily_product_counts(spark: SparkSession, store: Store, source: DataFrame) -
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(RATING).alias("rating_sum"))
     )
     sink = batch_writer({store.path(DAILY_COUNTS): lambda b: b})
-    _start(counts, store, "daily_product_counts", "update", sink)
+    return _start(counts, store, "daily_product_counts", "update", sink, every)
 
 
 def read_daily_product_counts(spark: SparkSession, store: Store) -> DataFrame:
@@ -157,7 +164,7 @@ def read_daily_product_counts(spark: SparkSession, store: Store) -> DataFrame:
     )
 
 
-def segment_product_counts(spark: SparkSession, store: Store, source: DataFrame) -> None:
+def segment_product_counts(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
     """Running count of accepted events per (event skin type, product)."""
     counts = (
         feed.accepted_events(source)
@@ -166,7 +173,7 @@ def segment_product_counts(spark: SparkSession, store: Store, source: DataFrame)
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
     sink = batch_writer({store.path(SEGMENT_COUNTS): lambda b: b})
-    _start(counts, store, "segment_product_counts", "update", sink)
+    return _start(counts, store, "segment_product_counts", "update", sink, every)
 
 
 def read_segment_top_products(spark: SparkSession, store: Store, k: int = 10) -> DataFrame:
@@ -180,7 +187,7 @@ def read_segment_top_products(spark: SparkSession, store: Store, k: int = 10) ->
     return ranked.select("skin_type", F.col("rank").cast("int").alias("rank"), ITEM, "n_events")
 
 
-def author_activity(spark: SparkSession, store: Store, source: DataFrame) -> None:
+def author_activity(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
     """Running first review time and event count per feed author."""
     per_author = (
         feed.accepted_events(source)
@@ -188,7 +195,7 @@ def author_activity(spark: SparkSession, store: Store, source: DataFrame) -> Non
         .agg(F.min("review_time").alias("first_review_time"), F.count(F.lit(1)).alias("n_events"))
     )
     sink = batch_writer({store.path(AUTHOR_ACTIVITY): lambda b: b})
-    _start(per_author, store, "author_activity", "update", sink)
+    return _start(per_author, store, "author_activity", "update", sink, every)
 
 
 def read_new_reviewers(spark: SparkSession, store: Store, file_reviews: DataFrame) -> DataFrame:
@@ -203,8 +210,8 @@ def read_new_reviewers(spark: SparkSession, store: Store, file_reviews: DataFram
 
 
 def hourly_counts_with_watermark(
-    spark: SparkSession, store: Store, source: DataFrame, delay: str = "2 days"
-) -> None:
+    spark: SparkSession, store: Store, source: DataFrame, delay: str = "2 days", every: str | None = None
+):
     """Hourly review counts per product, final once the watermark passes the hour.
 
     Events whose review time is behind the watermark (the latest review time
@@ -219,7 +226,7 @@ def hourly_counts_with_watermark(
         ITEM, F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "n_reviews"
     )
     sink = batch_writer({store.path(HOURLY_COUNTS): lambda b: b})
-    _start(flat, store, "hourly_product_counts", "append", sink)
+    return _start(flat, store, "hourly_product_counts", "append", sink, every)
 
 
 def read_hourly_counts(spark: SparkSession, store: Store) -> DataFrame:
