@@ -9,7 +9,8 @@ rejected rather than silently misread by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reviewlens.columns import string_schema
 from reviewlens.store import list_files
@@ -36,33 +37,57 @@ class ShardHeaderError(ValueError):
     """A set of CSV shards whose headers disagree, or lack a required column."""
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of one CSV file (reads one record)."""
-    return spark.read.options(**CSV_OPTIONS).csv(path).columns
+def _local_uri(path: str) -> str:
+    return "file://" + path[len("file:") :] if path.startswith("file:/") and not path.startswith("file://") else path
+
+
+def _read_first_lines(batches):
+    """Header fields of each file, reading only its first line (tasks run this)."""
+    import csv as csv_text
+    import io
+
+    import pandas as pd
+    from pyarrow import fs as arrow_fs
+
+    for batch in batches:
+        headers = []
+        for path in batch["shard"]:
+            filesystem, inner = arrow_fs.FileSystem.from_uri(_local_uri(path))
+            with filesystem.open_input_stream(inner) as stream:
+                line = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="").readline()
+            fields = next(csv_text.reader([line.rstrip("\r\n")], quotechar='"', doublequote=True), [])
+            headers.append(",".join(fields))
+        yield pd.DataFrame({"shard": batch["shard"], "header": headers})
 
 
 def shard_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One row per shard: its path, its header and whether it matches the first shard's."""
+    """One row per shard: its path, its header and whether it matches the first shard's.
+
+    Headers are read by tasks, one first line per file, in a single job.
+    """
     files = [f for p in paths for f in list_files(spark, p)]
-    headers = [(f, ",".join(read_header(spark, f))) for f in files]
-    expected = headers[0][1] if headers else ""
-    rows = [(f, h, expected, h == expected) for f, h in headers]
-    return spark.createDataFrame(rows, "shard string, header string, expected string, matches boolean")
+    listed = spark.createDataFrame([(i, f) for i, f in enumerate(files)], "__i long, shard string")
+    slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism))
+    read = listed.repartition(slices).select("shard").mapInPandas(_read_first_lines, "shard string, header string")
+    headers = listed.join(read, "shard")
+    # One row per file: a window over the whole listing is bounded by it.
+    expected = F.max(F.when(F.col("__i") == 0, F.col("header"))).over(Window.partitionBy())
+    out = headers.select("shard", "header", expected.alias("expected"))
+    return out.withColumn("matches", F.col("header") == F.col("expected"))
 
 
 def check_shard_headers(spark: SparkSession, paths: list[str], required: tuple[str, ...]) -> list[str]:
     """The common header of all shards; raises ShardHeaderError if any disagree."""
-    files = [f for p in paths for f in list_files(spark, p)]
-    if not files:
+    rows = shard_headers(spark, paths).collect()
+    if not rows:
         raise ShardHeaderError(f"no CSV shards under {paths}")
-    first = read_header(spark, files[0])
+    first = rows[0].expected.split(",")
     missing = [c for c in required if c not in first]
     if missing:
-        raise ShardHeaderError(f"{files[0]} lacks required columns {missing}")
-    for f in files[1:]:
-        header = read_header(spark, f)
-        if header != first:
-            raise ShardHeaderError(f"{f} header {header} differs from {files[0]} header {first}")
+        raise ShardHeaderError(f"shards under {paths} lack required columns {missing}")
+    wrong = [r.shard for r in rows if not r.matches]
+    if wrong:
+        raise ShardHeaderError(f"{wrong} headers differ from the first shard's header {first}")
     return first
 
 
