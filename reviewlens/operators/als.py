@@ -8,8 +8,6 @@ scoring followed by the shared unseen-item ranking.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,7 +122,3 @@ def recommend_all_unseen(model: ALSModel, train: DataFrame, k: int = TOP_K) -> D
         out = out.unionByName(part)
     return out
 
-
-def tier_count(max_seen: int, k: int = TOP_K) -> int:
-    """Number of candidate tiers needed for a heaviest user with ``max_seen`` items."""
-    return max(7, math.ceil(math.log2(max_seen + k))) - 6

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.columns import FLAG, ITEM, RATING, USER, USER_SEGMENT
+from reviewlens.columns import FLAG, ITEM, RATING, USER_SEGMENT
 from reviewlens.functions.rounding import mean_half_up, mean_of_doubles_half_up
 from reviewlens.operators.numbering import number_rows
 
@@ -68,6 +68,14 @@ def segment_item_stats(interactions: DataFrame) -> DataFrame:
         "n_reviews",
         mean_half_up(F.col("__rating_sum"), F.col("n_reviews"), 3).alias("avg_rating"),
     )
+    return rank_in_segment(stats)
+
+
+def rank_in_segment(stats: DataFrame) -> DataFrame:
+    """Add ``popularity_rank``: 1.. within each segment by n_reviews descending, then product id.
+
+    Every row is kept and ranks have no gaps or repeats.
+    """
     ranked = number_rows(
         stats,
         [F.col("n_reviews").desc(), F.col(ITEM).asc()],
@@ -98,6 +106,3 @@ def rating_histogram(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy(ITEM).agg(*stars, other)
 
 
-def distinct_reviewers_per_item(interactions: DataFrame) -> DataFrame:
-    """Per product: number of distinct reviewers."""
-    return interactions.groupBy(ITEM).agg(F.count_distinct(USER).alias("n_users"))

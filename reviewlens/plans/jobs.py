@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reviewlens.columns import (
     ITEM,
-    LEADERS_TOP_N,
     METHOD_ALS,
     METHOD_GLOBAL,
     METHOD_SEGMENT,
@@ -56,13 +55,14 @@ MODEL = "model/als"
 MODEL_RESULTS = "model_results"
 RECOMMENDATIONS = "recommendations"
 
-# Reports: name, whether it is small enough for a single file.
+# Reports: name, and whether it is small by construction (one file) or is
+# sized before writing (the per-product summary grows with the catalog).
 REPORTS = (
     ("top_products_by_skin_type", True),
     ("reviews_by_month", True),
     ("rating_distribution", True),
     ("customer_activity", True),
-    ("product_summary", False),
+    ("product_summary", None),
 )
 
 
@@ -227,8 +227,3 @@ def export_stage(spark: SparkSession, store: Store) -> DataFrame:
         out = out.unionByName(part)
     return out
 
-
-def leaders(store: Store) -> DataFrame:
-    from reviewlens.operators.profiling import segment_leaders
-
-    return segment_leaders(store.read(SEGMENT_STATS), store.read(PRODUCTS), LEADERS_TOP_N)

@@ -88,14 +88,17 @@ def workspace(spark: SparkSession, data_dir: str) -> tuple[RawInputs, Store]:
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed reviews of a folder, computed lazily from its raw lines."""
     return clean_reviews(read_raw_reviews(spark, RawInputs.from_folder(data_dir)))
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed products of a folder, computed lazily from its listings."""
     return conform_catalog(read_raw_catalog(spark, RawInputs.from_folder(data_dir)))
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions of a folder, computed lazily from its raw lines."""
     return dedupe(_reviews(spark, data_dir))
 
 
@@ -106,7 +109,8 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed review rows; replaces the stored reviews table and its ingest audit."""
     inputs, store = workspace(spark, data_dir)
     reviews = jobs.ingest_reviews_step(spark, store, inputs)
-    store.write(profiling.ingest_audit(read_raw_reviews(spark, inputs), reviews, read_raw_catalog(spark, inputs)), "audit/ingest")
+    audit = profiling.ingest_audit(read_raw_reviews(spark, inputs), reviews, read_raw_catalog(spark, inputs))
+    store.write(audit, "audit/ingest")
     return reviews
 
 
@@ -185,43 +189,53 @@ def build_segment_product_stats(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions, distinct reviewers and distinct reviewed products after deduplication."""
     return profiling.interaction_audit(_interactions(spark, data_dir))
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers per activity bucket ('1', '2', '3-4', '5-9', '10+') of their interaction count."""
     return profiling.activity_counts(_interactions(spark, data_dir))
 
 
 def user_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions per reviewer segment, reviewers without one as their own group."""
     return profiling.value_counts(_interactions(spark, data_dir), USER_SEGMENT, "n_interactions")
 
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three most reviewed products per segment with catalog brand and name; unlisted products drop out."""
     segments = stats.segment_item_stats(_interactions(spark, data_dir))
     return profiling.segment_leaders(segments, _products(spark, data_dir))
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What deduplication removed: reviews, interactions, repeated pairs and exact repeats."""
     return profiling.dedup_audit(_reviews(spark, data_dir))
 
 
 def orphan_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed products no catalog listing carries, with their interactions and reviewers."""
     return stats.orphan_products(_interactions(spark, data_dir), _products(spark, data_dir))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per reviewer: activity, segment, bucket, first and last review day, mean rating."""
     return reports.user_profiles(_interactions(spark, data_dir))
 
 
 def product_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: interactions at each star from 1 to 5, and outside that range."""
     return stats.rating_histogram(_interactions(spark, data_dir))
 
 
 def monthly_trend_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions and mean rating per calendar month and reviewer segment."""
     return reports.monthly_trend_by_segment(_interactions(spark, data_dir))
 
 
 def monthly_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct reviewers and products per calendar month."""
     return reports.monthly_active(_interactions(spark, data_dir))
 
 
@@ -229,24 +243,29 @@ def monthly_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most reviewed products per segment with catalog details and the segment's figures."""
     interactions = _interactions(spark, data_dir)
     features = stats.enrich_items(stats.item_stats(interactions), _products(spark, data_dir))
     return reports.top_items_by_segment(stats.segment_item_stats(interactions), features)
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions and mean rating per calendar month."""
     return reports.monthly_trend(_interactions(spark, data_dir))
 
 
 def report_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions per star rating after deduplication."""
     return reports.rating_distribution(_interactions(spark, data_dir))
 
 
 def report_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers per activity bucket with the smallest count seen in it as sort key."""
     return reports.activity_distribution(_interactions(spark, data_dir))
 
 
 def report_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product-features row: catalog details and review statistics."""
     interactions = _interactions(spark, data_dir)
     features = stats.enrich_items(stats.item_stats(interactions), _products(spark, data_dir))
     return reports.item_summary(features)
@@ -264,18 +283,22 @@ def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per month (HyperLogLog++), for the full history."""
     return sketches.approx_distinct_reviewers_by_month(_interactions(spark, data_dir))
 
 
 def approx_median_rating_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median rating per product with its exact interaction count."""
     return sketches.approx_median_rating(_interactions(spark, data_dir))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of reviews per reviewer, and the maximum."""
     return sketches.approx_activity_quantiles(_interactions(spark, data_dir))
 
 
 def approx_product_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavily reviewed products and their counts in one bounded-memory pass."""
     return sketches.heavy_hitters(_interactions(spark, data_dir), ITEM)
 
 
@@ -297,12 +320,14 @@ def id_index_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sizes, test rows without a segment and test items never seen in train."""
     inputs, store = workspace(spark, data_dir)
     require(spark, store, inputs, jobs.SPLITS)
     return profiling.split_audit(jobs.read_split(store))
 
 
 def split_by_cutoff_date(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Global time split: train before the cutoff, test each returning reviewer's first later interaction."""
     return split_by_cutoff(_interactions(spark, data_dir), cutoff)
 
 
@@ -317,24 +342,29 @@ def _split_store(spark: SparkSession, data_dir: str, table: str = jobs.SPLITS) -
 
 
 def popular_items_global(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 items with most train rows: the global baseline's candidates."""
     return popular_items(jobs.read_train(_split_store(spark, data_dir)), N_CANDIDATES)
 
 
 def popular_items_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 items with most train rows in each segment: the segment baseline's candidates."""
     return segment_lists(jobs.read_train(_split_store(spark, data_dir)), N_CANDIDATES)
 
 
 def recs_global_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 unseen items per test user from the global popularity list."""
     store = _split_store(spark, data_dir)
     return recommend_popular(jobs.read_test(store), jobs.read_train(store))
 
 
 def recs_segment_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 unseen items per test user from their segment's list, or the global one."""
     store = _split_store(spark, data_dir)
     return recommend_by_segment(jobs.read_test(store), jobs.read_train(store))
 
 
 def _baseline_hits(store: Store) -> DataFrame:
+    """Hit positions of both popularity baselines for every test row."""
     train, test = jobs.read_train(store), jobs.read_test(store)
     return hit_positions(test, recommend_popular(test, train), METHOD_GLOBAL).unionByName(
         hit_positions(test, recommend_by_segment(test, train), METHOD_SEGMENT)
@@ -342,24 +372,29 @@ def _baseline_hits(store: Store) -> DataFrame:
 
 
 def hit_positions_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each test user's held-out item in both baselines' lists, 0 when absent."""
     return _baseline_hits(_split_store(spark, data_dir))
 
 
 def evaluate_popularity_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall@10 and NDCG@10 of both popularity baselines."""
     return compare_methods(_baseline_hits(_split_store(spark, data_dir)), [METHOD_GLOBAL, METHOD_SEGMENT])
 
 
 def metrics_by_activity_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline metrics per activity bucket of the tested reviewer."""
     store = _split_store(spark, data_dir)
     return metrics_by_activity(_baseline_hits(store), jobs.read_test(store))
 
 
 def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baseline metrics per segment of the tested reviewer, no segment its own group."""
     store = _split_store(spark, data_dir)
     return segment_breakdown(_baseline_hits(store), jobs.read_test(store))
 
 
 def short_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test users whose baseline list is full, short or missing after seen items are removed."""
     store = _split_store(spark, data_dir)
     train, test = jobs.read_train(store), jobs.read_test(store)
     return list_lengths(test, recommend_popular(test, train), METHOD_GLOBAL).unionByName(
@@ -401,12 +436,14 @@ def als_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recs_als_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 unseen items per test user from the saved model's 100 best candidates."""
     store = _split_store(spark, data_dir, jobs.MODEL)
     model = jobs.load_model(spark, store)
     return als_ops.recommend_als(model, jobs.read_test(store), jobs.read_train(store))
 
 
 def evaluate_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall@10 and NDCG@10 of the saved model's recommendations."""
     store = _split_store(spark, data_dir, jobs.MODEL)
     model = jobs.load_model(spark, store)
     test = jobs.read_test(store)

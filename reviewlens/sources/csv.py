@@ -111,12 +111,20 @@ def write_csv_shards(df: DataFrame, path: str, shards: int) -> None:
     df.repartition(shards).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_ordered_csv(df: DataFrame, path: str, single_file: bool) -> None:
+# Reports up to this many rows are written as one file.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def write_ordered_csv(df: DataFrame, path: str, single_file: bool | None = None) -> None:
     """Write an already sorted report as header CSV.
 
-    Small reports go to one file; large ones keep Spark's sorted part files,
-    each with its own header, read back in order by a header-aware reader.
+    A report known to be small, or counted at no more than
+    ``SINGLE_FILE_ROWS`` rows, goes to one file; larger ones keep Spark's
+    sorted part files, each with its own header, so no single task writes
+    the whole report.
     """
+    if single_file is None:
+        single_file = df.count() <= SINGLE_FILE_ROWS
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 

@@ -21,6 +21,7 @@ REFRESHED_FEATURES = "product_features_refreshed"
 
 
 def _feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, Store]:
+    """The folder's feed as a stream, and the store kept for the folder."""
     inputs, store = workspace(spark, data_dir)
     return read_feed_stream(spark, inputs.feed[0], max_files_per_trigger), store
 
@@ -40,6 +41,7 @@ def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upserted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store]:
+    """Stored interactions with the feed merged in, after running the upsert job."""
     inputs, store = workspace(spark, data_dir)
     require(spark, store, inputs, batch_jobs.INTERACTIONS)
     jobs.upsert_interactions(spark, store, read_feed_stream(spark, inputs.feed[0]))
@@ -59,18 +61,21 @@ def refresh_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and mean rating of feed reviews per product and UTC day."""
     source, store = _feed(spark, data_dir)
     jobs.daily_product_counts(spark, store, source)
     return jobs.read_daily_product_counts(spark, store)
 
 
 def stream_segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current top 10 products per skin type by distinct feed events."""
     source, store = _feed(spark, data_dir)
     jobs.segment_product_counts(spark, store, source)
     return jobs.read_segment_top_products(spark, store)
 
 
 def stream_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed reviewers with no review in the exported files, with first review time and events."""
     inputs, store = workspace(spark, data_dir)
     require(spark, store, inputs, batch_jobs.REVIEWS)
     jobs.author_activity(spark, store, read_feed_stream(spark, inputs.feed[0]))
