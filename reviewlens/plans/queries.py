@@ -153,12 +153,12 @@ def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_listings(_products(spark, data_dir))
 
 
-def csv_roundtrip_reviews(spark: SparkSession, data_dir: str, shards: int = 4) -> DataFrame:
+def csv_roundtrip_reviews(spark: SparkSession, data_dir: str, min_shards: int = 4) -> DataFrame:
     """Raw review lines written as header CSV shards and read back as one table."""
     inputs, store = workspace(spark, data_dir)
     raw = read_raw_reviews(spark, inputs)
     folder = store.path("exports/review_shards")
-    write_csv_shards(raw, folder, shards)
+    write_csv_shards(raw, folder, min_shards)
     back = read_csv_shards(spark, [folder], tuple(raw.columns))
     return back.select(*raw.columns)
 

@@ -106,9 +106,15 @@ def read_csv_shards(spark: SparkSession, paths: list[str], required: tuple[str,
     )
 
 
-def write_csv_shards(df: DataFrame, path: str, shards: int) -> None:
-    """Write a table as ``shards`` header CSV files that read back unchanged."""
-    df.repartition(shards).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv_shards(df: DataFrame, path: str, min_shards: int = 1) -> None:
+    """Write a table as header CSV shards that read back unchanged.
+
+    Each partition becomes one shard, so a large table is written by as
+    many tasks as it has partitions; a table with fewer than ``min_shards``
+    partitions is first spread over ``min_shards``.
+    """
+    out = df if df.rdd.getNumPartitions() >= min_shards else df.repartition(min_shards)
+    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 # Reports up to this many rows are written as one file.
