@@ -7,7 +7,7 @@ exactly from those sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import FLAG, ITEM, RATING, USER_SEGMENT
@@ -106,3 +106,32 @@ def rating_histogram(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy(ITEM).agg(*stars, other)
 
 
+
+
+def segment_lift(interactions: DataFrame, digits: int = 4) -> DataFrame:
+    """How much more often a segment reviews a product than everyone does.
+
+    Over interactions whose reviewer has a segment: ``segment_share`` is the
+    product's share of the segment's interactions, ``overall_share`` its
+    share of all of them, and ``lift`` their ratio. Lift above 1 marks a
+    product the segment favours; it explains when a segment baseline can
+    beat the global one. All figures come from partial aggregates; the
+    per-segment totals are one row per segment.
+    """
+    known = interactions.filter(F.col(USER_SEGMENT).isNotNull())
+    pairs = known.groupBy(USER_SEGMENT, ITEM).agg(F.count(F.lit(1)).alias("n_reviews"))
+    per_segment = pairs.groupBy(USER_SEGMENT).agg(F.sum("n_reviews").alias("__segment_n"))
+    # One row per segment, so the grand total is a window over a handful of rows.
+    per_segment = per_segment.withColumn("__total", F.sum("__segment_n").over(Window.partitionBy()))
+    per_item = pairs.groupBy(ITEM).agg(F.sum("n_reviews").alias("__item_n"))
+    with_total = pairs.join(per_segment, USER_SEGMENT).join(per_item, ITEM)
+    segment_share = F.col("n_reviews") / F.col("__segment_n")
+    overall_share = F.col("__item_n") / F.col("__total")
+    return with_total.select(
+        USER_SEGMENT,
+        ITEM,
+        "n_reviews",
+        F.round(segment_share, digits).alias("segment_share"),
+        F.round(overall_share, digits).alias("overall_share"),
+        F.round(segment_share / overall_share, digits).alias("lift"),
+    )

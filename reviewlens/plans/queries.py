@@ -42,6 +42,7 @@ from reviewlens.operators.clean import (
 from reviewlens.operators.encoding import decode_ids, dictionaries
 from reviewlens.operators.evaluation import (
     compare_methods,
+    coverage,
     hit_positions,
     list_lengths,
     metrics_by_activity,
@@ -471,3 +472,24 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole pipeline, resuming from the first stage with missing outputs; its manifest."""
     inputs, store = workspace(spark, data_dir)
     return run_pipeline(spark, inputs, store, resume=True)
+
+
+# ---------------------------------------------------------------- further analyses
+
+
+def segment_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and product: segment share, overall share and their ratio (lift)."""
+    return stats.segment_lift(_interactions(spark, data_dir))
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recommender: test users served, distinct items offered, catalog coverage, mean popularity."""
+    store = _split_store(spark, data_dir, jobs.MODEL)
+    model = jobs.load_model(spark, store)
+    train = jobs.read_train(store)
+    recs = jobs.method_recommendations(spark, store, model)
+    parts = [coverage(rec, train, method) for method, rec in recs.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

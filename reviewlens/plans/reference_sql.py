@@ -505,3 +505,18 @@ REFERENCE_SQL.update(
         ),
     }
 )
+
+REFERENCE_SQL["segment_product_lift"] = _with(
+    INTERACTIONS_SQL,
+    """SELECT user_skin_type, product_id, n_reviews,
+              round(n_reviews / segment_n, 4) AS segment_share,
+              round(item_n / total_n, 4) AS overall_share,
+              round((n_reviews / segment_n) / (item_n / total_n), 4) AS lift
+       FROM (
+         SELECT user_skin_type, product_id, count(*) AS n_reviews,
+                sum(count(*)) OVER (PARTITION BY user_skin_type) AS segment_n,
+                sum(count(*)) OVER (PARTITION BY product_id) AS item_n,
+                sum(count(*)) OVER () AS total_n
+         FROM interactions WHERE user_skin_type IS NOT NULL GROUP BY user_skin_type, product_id
+       )""",
+)

@@ -74,3 +74,14 @@ def test_all_users_unseen_top_k(planted):
     assert all(r.n == 10 and r.m == 10 for r in per_user)
     window_ok = recs.alias("a").join(recs.alias("b"), ["user_idx"]).filter("a.rank < b.rank AND a.score < b.score")
     assert window_ok.count() == 0
+
+
+def test_coverage_is_a_share(planted):
+    from reviewlens.operators.evaluation import coverage
+
+    model, train, test = planted
+    row = coverage(als.recommend_als(model, test, train), train, METHOD_ALS).first()
+    assert row.n_users == 400
+    assert 0 < row.n_items <= 200
+    assert 0 < row.catalog_coverage <= 1
+    assert row.mean_item_popularity > 0
