@@ -40,11 +40,16 @@ def fit_als(
 ) -> ALSModel:
     """Fit ALS on ``(user_idx, item_idx, rating)`` train rows.
 
-    Lineage is checkpointed every ``checkpoint_interval`` iterations to the
-    session's checkpoint folder, so a lost executor does not replay the
-    whole factorisation.
+    User and item factors are split into ``blocks`` blocks each; by default
+    one per core of the cluster (at least MLlib's usual 10, at most 4096),
+    so the factor exchange spreads over the whole cluster. Lineage is
+    checkpointed every ``checkpoint_interval`` iterations to the session's
+    checkpoint folder, so a lost executor does not replay the whole fit.
     """
-    ensure_checkpoint_dir(train.sparkSession)
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
+    if blocks is None:
+        blocks = min(max(10, spark.sparkContext.defaultParallelism), 4096)
     als = ALS(
         userCol=USER_IDX,
         itemCol=ITEM_IDX,
@@ -58,8 +63,7 @@ def fit_als(
         seed=seed,
         checkpointInterval=checkpoint_interval,
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(train.select(USER_IDX, ITEM_IDX, RATING))
 
 

@@ -148,13 +148,17 @@ def read_test(store: Store) -> DataFrame:
 
 
 def train_step(store: Store, **params) -> None:
-    """Fit the factor model on the stored train rows and replace the saved model."""
+    """Fit the factor model on the stored train rows and save it as the newest model."""
     model = als_ops.fit_als(read_train(store), **params)
-    als_ops.save_model(model, store.path(MODEL))
+    als_ops.save_model(model, store.new_version(MODEL))
 
 
 def load_model(spark: SparkSession, store: Store):
-    return als_ops.load_model(spark, store.path(MODEL))
+    """The newest completely saved model."""
+    snapshot = store.current(MODEL, "metadata/_SUCCESS")
+    if snapshot is None:
+        raise FileNotFoundError(f"no saved model under {store.root}")
+    return als_ops.load_model(spark, snapshot)
 
 
 # ---------------------------------------------------------------- evaluate

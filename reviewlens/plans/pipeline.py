@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reviewlens.plans import jobs
 from reviewlens.sources.csv import read_report
 from reviewlens.sources.raw import RawInputs
-from reviewlens.store import Store, path_exists
+from reviewlens.store import Store
 
 
 @dataclass(frozen=True)
@@ -52,10 +52,16 @@ def _stages() -> list[Stage]:
 STAGE_NAMES = tuple(stage.name for stage in _stages())
 
 
+def _present(store: Store, name: str, kind: str) -> bool:
+    if kind == "model":
+        return store.has_model(name)
+    if name.startswith("reports/"):
+        return store.has_files(name)
+    return store.has(name)
+
+
 def stage_complete(store: Store, stage: Stage) -> bool:
-    if stage.kind == "model":
-        return all(store.has_model(name) for name in stage.outputs)
-    return all(store.has(name) for name in stage.outputs)
+    return all(_present(store, name, stage.kind) for name in stage.outputs)
 
 
 def first_missing_stage(store: Store) -> str | None:
@@ -135,10 +141,6 @@ def run_pipeline(
     return manifest(spark, store)
 
 
-def model_exists(spark: SparkSession, store: Store) -> bool:
-    return path_exists(spark, store.path(jobs.MODEL) + "/metadata")
-
-
 # Stored tables, the step that writes each, and the tables that step reads.
 def _producers() -> dict[str, tuple[tuple[str, ...], Callable[[SparkSession, Store, RawInputs], object]]]:
     return {

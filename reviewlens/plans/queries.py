@@ -5,8 +5,9 @@ Each query takes a session and the folder holding ``review_rows``,
 describe a stage of the pipeline run that stage and replace its stored
 tables; queries that need an earlier stage's outputs (the split, the model)
 make sure those exist in the store for the same inputs, running the stage if
-it has not run yet. Pure summaries are computed straight from the raw
-tables as one lazy plan.
+it has not run yet. Summaries read the stored reviews, products or
+interactions, so the raw lines are parsed and deduplicated once per input,
+not once per query.
 """
 
 from __future__ import annotations
@@ -88,19 +89,26 @@ def workspace(spark: SparkSession, data_dir: str) -> tuple[RawInputs, Store]:
     return inputs, Store.for_inputs(spark, inputs.all_paths(), label)
 
 
+def _stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A stored pipeline table for the folder, written first if missing."""
+    inputs, store = workspace(spark, data_dir)
+    require(spark, store, inputs, table)
+    return store.read(table)
+
+
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed reviews of a folder, computed lazily from its raw lines."""
-    return clean_reviews(read_raw_reviews(spark, RawInputs.from_folder(data_dir)))
+    """Typed reviews of a folder, from the stored reviews table."""
+    return _stored(spark, data_dir, jobs.REVIEWS)
 
 
 def _products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed products of a folder, computed lazily from its listings."""
-    return conform_catalog(read_raw_catalog(spark, RawInputs.from_folder(data_dir)))
+    """Typed products of a folder, from the stored products table."""
+    return _stored(spark, data_dir, jobs.PRODUCTS)
 
 
 def _interactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interactions of a folder, computed lazily from its raw lines."""
-    return dedupe(_reviews(spark, data_dir))
+    """Interactions of a folder, from the stored interactions table."""
+    return _stored(spark, data_dir, jobs.INTERACTIONS)
 
 
 # ---------------------------------------------------------------- ingest
@@ -206,7 +214,7 @@ def user_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three most reviewed products per segment with catalog brand and name; unlisted products drop out."""
-    segments = stats.segment_item_stats(_interactions(spark, data_dir))
+    segments = _stored(spark, data_dir, jobs.SEGMENT_STATS)
     return profiling.segment_leaders(segments, _products(spark, data_dir))
 
 
@@ -245,9 +253,8 @@ def monthly_active_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most reviewed products per segment with catalog details and the segment's figures."""
-    interactions = _interactions(spark, data_dir)
-    features = stats.enrich_items(stats.item_stats(interactions), _products(spark, data_dir))
-    return reports.top_items_by_segment(stats.segment_item_stats(interactions), features)
+    segments = _stored(spark, data_dir, jobs.SEGMENT_STATS)
+    return reports.top_items_by_segment(segments, _stored(spark, data_dir, jobs.PRODUCT_FEATURES))
 
 
 def report_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,9 +274,7 @@ def report_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product-features row: catalog details and review statistics."""
-    interactions = _interactions(spark, data_dir)
-    features = stats.enrich_items(stats.item_stats(interactions), _products(spark, data_dir))
-    return reports.item_summary(features)
+    return reports.item_summary(_stored(spark, data_dir, jobs.PRODUCT_FEATURES))
 
 
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:

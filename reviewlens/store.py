@@ -11,12 +11,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.session import ensure_checkpoint_dir, shared_root
 
+# Prefix of a table snapshot's folder name.
+VERSION = "version="
+
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
@@ -76,7 +80,13 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 class Store:
-    """Named tables below one root folder."""
+    """Named tables below one root folder, each kept as a series of snapshots.
+
+    Every write of a table goes to a new ``version=<n>`` folder, and a
+    read resolves the newest complete one. Replacing a table therefore never
+    removes files under a reader that resolved an older snapshot, the same
+    isolation a table format gives, without one.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -90,25 +100,54 @@ class Store:
         return cls(spark, f"{shared_root(spark)}/{key}")
 
     def path(self, name: str) -> str:
+        """The folder of a table's snapshots (or of a report or stream output)."""
         return f"{self.root}/{name}"
 
+    def new_version(self, name: str) -> str:
+        """Folder for a new snapshot of ``name``, newer than every existing one."""
+        return f"{self.path(name)}/{VERSION}{time.time_ns():020d}"
+
+    def current(self, name: str, marker: str = "_SUCCESS") -> str | None:
+        """The newest snapshot of ``name`` holding ``marker``, or None."""
+        fs, hpath = _hadoop_path(self.spark, self.path(name))
+        if not fs.exists(hpath):
+            return None
+        jvm = self.spark.sparkContext._jvm
+        snapshots = sorted(
+            (st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()
+             and st.getPath().getName().startswith(VERSION)),
+            reverse=True,
+        )
+        for snapshot in snapshots:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/{marker}")):
+                return snapshot
+        return None
+
     def has(self, name: str) -> bool:
-        """True when the table was written completely."""
-        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
+        """True when the table has a complete snapshot."""
+        return self.current(name) is not None
 
     def has_model(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name) + "/metadata/_SUCCESS")
+        return self.current(name, "metadata/_SUCCESS") is not None
+
+    def has_files(self, name: str) -> bool:
+        """True when a fixed-path output (a report) was written completely."""
+        return path_exists(self.spark, self.path(name) + "/_SUCCESS")
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table and return it read back from storage."""
+        """Write a new snapshot of the table and return it read back from storage."""
+        target = self.new_version(name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(target)
+        return self.spark.read.parquet(target)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        snapshot = self.current(name)
+        if snapshot is None:
+            raise FileNotFoundError(f"no complete snapshot of {name} under {self.root}")
+        return self.spark.read.parquet(snapshot)
 
     def checkpoint_ready(self) -> None:
         ensure_checkpoint_dir(self.spark)

@@ -33,7 +33,8 @@ def test_reordered_shard_is_refused(spark, scratch_dir):
     with pytest.raises(ShardHeaderError):
         read_csv_shards(spark, [scratch_dir + "/ok", scratch_dir + "/swapped"], ("id",))
     listing = shard_headers(spark, [scratch_dir + "/ok", scratch_dir + "/swapped"]).collect()
-    assert sorted(r.matches for r in listing) == [False, True, True]
+    assert all(r.matches == ("/ok/" in r.shard) for r in listing)
+    assert any(not r.matches for r in listing)
 
 
 def test_missing_required_column_is_refused(spark, scratch_dir):

@@ -33,3 +33,13 @@ def test_reports_are_written_in_order(spark, data_root, scratch_dir):
     assert months == sorted(months)
     activity = [int(r.sort_order) for r in read_report(spark, jobs.report_path(store, "customer_activity")).collect()]
     assert activity == sorted(activity)
+
+
+def test_replacing_a_table_keeps_earlier_readers_working(spark, scratch_dir):
+    store = Store(spark, scratch_dir + "/snapshots")
+    store.write(spark.range(5), "numbers")
+    earlier = store.read("numbers")
+    store.write(spark.range(7), "numbers")
+    assert earlier.count() == 5
+    assert store.read("numbers").count() == 7
+    assert not store.has("missing")
