@@ -8,6 +8,7 @@ scoring followed by the shared unseen-item ranking.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,19 +93,131 @@ def als_candidates(model: ALSModel, users: DataFrame, n: int = N_CANDIDATES) ->
     )
 
 
+# Item factor matrices up to this many items are broadcast to score users
+# in tasks; larger catalogs use MLlib's blocked scoring.
+BROADCAST_ITEMS = 200_000
+
+
+def _small_item_matrix(model: ALSModel):
+    """Sorted item ids and their factor matrix, or None when the catalog is too large to broadcast."""
+    items = model.itemFactors
+    if items.count() > BROADCAST_ITEMS:
+        return None
+    rows = items.orderBy("id").collect()
+    ids = np.array([r["id"] for r in rows], dtype=np.int64)
+    matrix = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), model.rank)
+    return ids, matrix
+
+
+def _scorer(shared, k: int, cut: int | None):
+    """Per-batch scoring of users against the broadcast item matrix.
+
+    Scores are float32 dot products. Ties are broken by the smaller item id,
+    exactly: every item scoring at least the ``m``-th best is kept before
+    the final sort. With ``cut``, the best ``cut`` items are taken first and
+    seen items removed afterwards; without it seen items are never ranked.
+    """
+
+    def known(ids: np.ndarray, seen) -> np.ndarray:
+        """Positions in ``ids`` of the seen item ids that have a factor."""
+        if seen is None or len(seen) == 0:
+            return np.empty(0, dtype=np.int64)
+        wanted = np.asarray(seen, dtype=np.int64)
+        pos = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+        return pos[ids[pos] == wanted]
+
+    def best(scores: np.ndarray, ids: np.ndarray, m: int) -> np.ndarray:
+        finite = np.flatnonzero(np.isfinite(scores))
+        if finite.size <= m:
+            chosen = finite
+        else:
+            kth = np.partition(scores[finite], finite.size - m)[finite.size - m]
+            chosen = finite[scores[finite] >= kth]
+        order = np.lexsort((ids[chosen], -scores[chosen]))
+        return chosen[order][:m]
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        ids, matrix = shared.value
+        step = max(1, (1 << 22) // max(len(ids), 1))
+        for batch in batches:
+            out_users, out_ranks, out_items, out_scores = [], [], [], []
+            for start in range(0, len(batch), step):
+                part = batch.iloc[start : start + step]
+                users = np.stack(part["features"].to_numpy()).astype(np.float32)
+                scores = users @ matrix.T
+                for row, (user, seen) in enumerate(zip(part["user_idx"].to_numpy(), part["__seen"].to_numpy())):
+                    line = scores[row]
+                    if cut is None:
+                        masked = line.copy()
+                        masked[known(ids, seen)] = -np.inf
+                        top = best(masked, ids, k)
+                    else:
+                        top = best(line, ids, cut)
+                        top = top[~np.isin(top, known(ids, seen))][:k]
+                    out_users.extend([user] * len(top))
+                    out_ranks.extend(range(1, len(top) + 1))
+                    out_items.extend(ids[top].tolist())
+                    out_scores.extend(line[top].tolist())
+            yield pd.DataFrame(
+                {
+                    "user_idx": np.asarray(out_users, dtype=np.int32),
+                    "rank": np.asarray(out_ranks, dtype=np.int32),
+                    "item_idx": np.asarray(out_items, dtype=np.int32),
+                    "score": np.asarray(out_scores, dtype=np.float32),
+                }
+            )
+
+    return run
+
+
+def _score_in_tasks(model: ALSModel, users: DataFrame, train: DataFrame, shared, k: int, cut: int | None) -> DataFrame:
+    targets = users.select(USER_IDX).distinct()
+    factors = model.userFactors.select(F.col("id").alias(USER_IDX), "features").join(targets, USER_IDX, "left_semi")
+    seen = train.select(USER_IDX, ITEM_IDX).join(targets, USER_IDX, "left_semi")
+    seen_lists = seen.groupBy(USER_IDX).agg(F.collect_list(ITEM_IDX).alias("__seen"))
+    rows = factors.join(seen_lists, USER_IDX, "left")
+    schema = "user_idx int, rank int, item_idx int, score float"
+    return rows.mapInPandas(_scorer(shared, k, cut), schema)
+
+
+def _broadcast_items(model: ALSModel):
+    small = _small_item_matrix(model)
+    if small is None:
+        return None
+    return model.userFactors.sparkSession.sparkContext.broadcast(small)
+
+
 def recommend_als(model: ALSModel, test: DataFrame, train: DataFrame, k: int = TOP_K, n: int = N_CANDIDATES) -> DataFrame:
-    """Top ``k`` unseen items for each test user, cut from the model's ``n`` best candidates."""
+    """Top ``k`` unseen items for each test user, cut from the model's ``n`` best candidates.
+
+    With a catalog small enough to broadcast (counted first), users are
+    scored in tasks against the item matrix and ties at the cut go to the
+    smaller item index; otherwise MLlib's blocked top-``n`` is used.
+    """
+    shared = _broadcast_items(model)
+    if shared is not None:
+        return _score_in_tasks(model, test, train, shared, k, n)
     return top_unseen(als_candidates(model, test, n), train, k)
 
 
 def recommend_all_unseen(model: ALSModel, train: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top ``k`` unseen items for every user the model knows, with no candidate cut.
 
-    A user who has seen ``s`` items needs their ``s + k`` best items to be
-    sure of ``k`` unseen ones. Users are grouped into tiers by that need
-    (powers of two), and each tier is scored with its own candidate count,
-    so heavy reviewers get long enough lists without lengthening everyone's.
+    With a catalog small enough to broadcast, seen items are masked before
+    ranking, so every user gets exactly their best unseen items. Otherwise
+    a user who has seen ``s`` items needs their ``s + k`` best items to be
+    sure of ``k`` unseen ones: users are grouped into tiers by that need
+    (powers of two), and each tier is scored by MLlib with its own candidate
+    count, so heavy reviewers get long enough lists without lengthening
+    everyone's.
     """
+    shared = _broadcast_items(model)
+    if shared is not None:
+        users = model.userFactors.select(F.col("id").alias(USER_IDX))
+        return _score_in_tasks(model, users, train, shared, k, None)
     seen = train.groupBy(USER_IDX).agg(F.count(F.lit(1)).alias("__seen"))
     users = model.userFactors.select(F.col("id").alias(USER_IDX)).join(seen, USER_IDX, "left")
     need = F.coalesce(F.col("__seen"), F.lit(0)) + k

@@ -37,27 +37,29 @@ class ShardHeaderError(ValueError):
     """A set of CSV shards whose headers disagree, or lack a required column."""
 
 
-def _local_uri(path: str) -> str:
-    return "file://" + path[len("file:") :] if path.startswith("file:/") and not path.startswith("file://") else path
+def _first_line_reader():
+    """A task function reading each listed file's header fields from its first line only."""
 
+    def read(batches):
+        import csv as csv_text
+        import io
 
-def _read_first_lines(batches):
-    """Header fields of each file, reading only its first line (tasks run this)."""
-    import csv as csv_text
-    import io
+        import pandas as pd
+        from pyarrow import fs as arrow_fs
 
-    import pandas as pd
-    from pyarrow import fs as arrow_fs
+        for batch in batches:
+            headers = []
+            for path in batch["shard"]:
+                if path.startswith("file:/") and not path.startswith("file://"):
+                    path = "file://" + path[len("file:") :]
+                filesystem, inner = arrow_fs.FileSystem.from_uri(path)
+                with filesystem.open_input_stream(inner) as stream:
+                    line = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="").readline()
+                fields = next(csv_text.reader([line.rstrip("\r\n")], quotechar='"', doublequote=True), [])
+                headers.append(",".join(fields))
+            yield pd.DataFrame({"shard": batch["shard"], "header": headers})
 
-    for batch in batches:
-        headers = []
-        for path in batch["shard"]:
-            filesystem, inner = arrow_fs.FileSystem.from_uri(_local_uri(path))
-            with filesystem.open_input_stream(inner) as stream:
-                line = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="").readline()
-            fields = next(csv_text.reader([line.rstrip("\r\n")], quotechar='"', doublequote=True), [])
-            headers.append(",".join(fields))
-        yield pd.DataFrame({"shard": batch["shard"], "header": headers})
+    return read
 
 
 def shard_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -68,7 +70,7 @@ def shard_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     files = [f for p in paths for f in list_files(spark, p)]
     listed = spark.createDataFrame([(i, f) for i, f in enumerate(files)], "__i long, shard string")
     slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism))
-    read = listed.repartition(slices).select("shard").mapInPandas(_read_first_lines, "shard string, header string")
+    read = listed.repartition(slices).select("shard").mapInPandas(_first_line_reader(), "shard string, header string")
     headers = listed.join(read, "shard")
     # One row per file: a window over the whole listing is bounded by it.
     expected = F.max(F.when(F.col("__i") == 0, F.col("header"))).over(Window.partitionBy())

@@ -58,6 +58,7 @@ def first_difference(left: list[tuple], right: list[tuple]) -> str | None:
     """A short description of how two sorted row lists differ, or None if equal."""
     if left == right:
         return None
-    only_left = [r for r in left if r not in set(right)][:5]
-    only_right = [r for r in right if r not in set(left)][:5]
+    left_set, right_set = set(left), set(right)
+    only_left = [r for r in left if r not in right_set][:5]
+    only_right = [r for r in right if r not in left_set][:5]
     return f"{len(left)} vs {len(right)} rows; only left {only_left}; only right {only_right}"
