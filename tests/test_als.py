@@ -11,6 +11,7 @@ from reviewlens.columns import METHOD_ALS, METHOD_GLOBAL
 from reviewlens.operators import als
 from reviewlens.operators.evaluation import compare_methods, hit_positions
 from reviewlens.operators.recommend import recommend_popular
+from reviewlens.testing import spark_rows
 
 
 def _order(seed: str) -> int:
@@ -85,3 +86,22 @@ def test_coverage_is_a_share(planted):
     assert 0 < row.n_items <= 200
     assert 0 < row.catalog_coverage <= 1
     assert row.mean_item_popularity > 0
+
+
+def test_broadcast_and_blocked_scoring_agree(planted, monkeypatch):
+    model, train, test = planted
+    in_tasks = spark_rows(als.recommend_als(model, test, train).select("user_idx", "rank", "item_idx"))
+    monkeypatch.setattr(als, "BROADCAST_ITEMS", 0)
+    blocked = spark_rows(als.recommend_als(model, test, train).select("user_idx", "rank", "item_idx"))
+    assert in_tasks == blocked
+
+
+def test_ties_go_to_the_smaller_item(spark):
+    import numpy as np
+
+    # A made-up model where every item scores the same for user 0.
+    ids = np.arange(5, dtype=np.int64)
+    shared = spark.sparkContext.broadcast((ids, np.ones((5, 2), dtype=np.float32)))
+    rows = spark.createDataFrame([(0, [0.0, 0.0], [3])], "user_idx int, features array<float>, __seen array<int>")
+    got = rows.mapInPandas(als._scorer(shared, 3, None), "user_idx int, rank int, item_idx int, score float").collect()
+    assert [(r.rank, r.item_idx) for r in got] == [(1, 0), (2, 1), (3, 2)]
