@@ -26,6 +26,7 @@ DAILY_COUNTS = "feed/daily_product_counts"
 SEGMENT_COUNTS = "feed/segment_product_counts"
 AUTHOR_ACTIVITY = "feed/author_activity"
 HOURLY_COUNTS = "feed/hourly_product_counts"
+COMPACTED = "feed/interactions_compacted"
 
 ACCEPTED_SCHEMA = (
     "event_id bigint, author_id string, product_id string, rating int, is_recommended double, "
@@ -102,19 +103,15 @@ def upsert_interactions(spark: SparkSession, store: Store, source: DataFrame, ev
     return _start(events, store, "interactions_upsert", "append", sink, every)
 
 
-def merged_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> DataFrame:
-    """Stored interactions with feed updates applied: the newest review of each pair wins.
+UPDATE_SCHEMA = (
+    "author_id string, product_id string, review_date date, __priority int, review_time timestamp, "
+    "event_id bigint, rating int, is_recommended double, skin_type string, skin_tone string"
+)
 
-    On equal days a feed review beats a file row; among feed reviews the
-    latest review_time, then the larger event id, wins. Applying a batch
-    twice changes nothing, since the merge takes a maximum.
-    """
-    schema = (
-        "author_id string, product_id string, review_date date, __priority int, review_time timestamp, "
-        "event_id bigint, rating int, is_recommended double, skin_type string, skin_tone string"
-    )
-    updates = read_batches(spark, store.path(INTERACTION_UPDATES), schema).drop(BATCH)
-    files = interactions.select(
+
+def _file_rows(interactions: DataFrame) -> DataFrame:
+    """Stored interactions in the shape of feed updates, with the lowest priority."""
+    return interactions.select(
         USER,
         ITEM,
         "review_date",
@@ -126,21 +123,68 @@ def merged_interactions(spark: SparkSession, store: Store, interactions: DataFra
         "skin_type",
         "skin_tone",
     )
-    both = files.unionByName(updates.select(*files.columns))
+
+
+def _newest_per_pair(rows: DataFrame) -> DataFrame:
+    """The winning row of each pair, in update shape (a partial aggregate)."""
     best = F.max(F.struct(*[F.col(c) for c in UPSERT_VALUES])).alias("__best")
-    merged = both.groupBy(USER, ITEM).agg(best)
+    merged = rows.groupBy(USER, ITEM).agg(best)
+    return merged.select(USER, ITEM, *[F.col(f"__best.{c}").alias(c) for c in UPSERT_VALUES])
+
+
+def _base_and_updates(spark: SparkSession, store: Store, interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest compacted state (or the stored interactions) and the updates after it."""
+    log = read_batches(spark, store.path(INTERACTION_UPDATES), UPDATE_SCHEMA)
+    if store.has(COMPACTED):
+        base = store.read(COMPACTED)
+        upto = base.agg(F.max("__upto")).first()[0]
+        base = base.drop("__upto")
+        if upto is not None:
+            log = log.filter(F.col(BATCH) > upto)
+    else:
+        base = _file_rows(interactions)
+    columns = base.columns
+    return base, log.select(*columns)
+
+
+def merged_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> DataFrame:
+    """Stored interactions with feed updates applied: the newest review of each pair wins.
+
+    On equal days a feed review beats a file row; among feed reviews the
+    latest review_time, then the larger event id, wins. Applying a batch
+    twice changes nothing, since the merge takes a maximum. Only updates
+    newer than the latest compaction are merged at read time.
+    """
+    base, updates = _base_and_updates(spark, store, interactions)
+    merged = _newest_per_pair(base.unionByName(updates))
     return merged.select(
         USER,
         ITEM,
-        F.col(f"__best.{RATING}").alias(RATING),
-        F.col("__best.is_recommended").alias("is_recommended"),
-        F.col("__best.review_date").alias("review_date"),
-        F.col("__best.skin_type").alias("skin_type"),
-        F.col("__best.skin_tone").alias("skin_tone"),
-        F.when(F.col("__best.__priority") == 1, "feed").otherwise("files").alias("source"),
+        RATING,
+        "is_recommended",
+        "review_date",
+        "skin_type",
+        "skin_tone",
+        F.when(F.col("__priority") == 1, "feed").otherwise("files").alias("source"),
     )
 
 
+def compact_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> None:
+    """Fold every recorded update into a new snapshot of the merged state.
+
+    The snapshot records the last batch it covers, so later reads merge only
+    newer batches and their cost stays bounded by the updates since.
+    """
+    log = read_batches(spark, store.path(INTERACTION_UPDATES), UPDATE_SCHEMA)
+    upto = log.agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return
+    base, updates = _base_and_updates(spark, store, interactions)
+    merged = _newest_per_pair(base.unionByName(updates))
+    covered = merged.withColumn("__upto", F.lit(upto).cast("int"))
+    store.write(covered, COMPACTED)
+
+
 # ---------------------------------------------------------------- running aggregates
 
 

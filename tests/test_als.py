@@ -20,7 +20,7 @@ def _order(seed: str) -> int:
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """400 users and 200 items in 10 clusters; each user reviews 12 of their cluster's 20 items."""
+    """400 made-up users and 200 items in 10 clusters; each user reviews 12 of their cluster's 20 items."""
     rows = []
     for user in range(400):
         cluster = user % 10

@@ -22,6 +22,7 @@ from reviewlens.operators.split import leave_last_out
 from reviewlens.operators.stats import item_stats
 
 D = datetime.date
+# A made-up ten-row review history.
 ROWS = [
     ("u1", "P1", 2, 0.0, D(2023, 1, 1), "oily", None),
     ("u1", "P1", 5, 1.0, D(2023, 1, 5), "dry", None),

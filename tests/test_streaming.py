@@ -39,6 +39,10 @@ def test_stop_and_restart_matches_one_pass(spark, data_root, sliced, scratch_dir
     _land(sliced, landing, range(1, 3))
     jobs.ingest_feed(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
     jobs.upsert_interactions(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
+    from reviewlens.plans import queries
+
+    interactions = queries._interactions(spark, f"{data_root}/odd")
+    jobs.compact_interactions(spark, store, interactions)
     # The jobs stopped; more files land, and they restart from their checkpoints.
     _land(sliced, landing, range(3, PARTS + 1))
     jobs.ingest_feed(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
@@ -47,9 +51,7 @@ def test_stop_and_restart_matches_one_pass(spark, data_root, sliced, scratch_dir
     assert first_difference(
         spark_rows(jobs.feed_quarantine(spark, store)), _expected(data_root, "stream_rejected_events")
     ) is None
-    from reviewlens.plans import queries
-
-    merged = jobs.merged_interactions(spark, store, queries._interactions(spark, f"{data_root}/odd"))
+    merged = jobs.merged_interactions(spark, store, interactions)
     assert first_difference(spark_rows(merged), _expected(data_root, "stream_interactions_upsert")) is None
 
 
