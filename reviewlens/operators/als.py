@@ -112,63 +112,76 @@ def _small_item_matrix(model: ALSModel):
 def _scorer(shared, k: int, cut: int | None):
     """Per-batch scoring of users against the broadcast item matrix.
 
-    Scores are float32 dot products. Ties are broken by the smaller item id,
-    exactly: every item scoring at least the ``m``-th best is kept before
-    the final sort. With ``cut``, the best ``cut`` items are taken first and
-    seen items removed afterwards; without it seen items are never ranked.
+    Scores are float32 dot products, computed for a slice of users at once.
+    Ties are broken by the smaller item id, exactly: every item scoring at
+    least a row's ``m``-th best is kept before one sort of the whole slice
+    by (user, score descending, item). With ``cut``, each user's best
+    ``cut`` items are taken first and seen items removed afterwards; without
+    it seen items are masked before ranking.
     """
 
-    def known(ids: np.ndarray, seen) -> np.ndarray:
-        """Positions in ``ids`` of the seen item ids that have a factor."""
-        if seen is None or len(seen) == 0:
-            return np.empty(0, dtype=np.int64)
-        wanted = np.asarray(seen, dtype=np.int64)
-        pos = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
-        return pos[ids[pos] == wanted]
-
-    def best(scores: np.ndarray, ids: np.ndarray, m: int) -> np.ndarray:
-        finite = np.flatnonzero(np.isfinite(scores))
-        if finite.size <= m:
-            chosen = finite
-        else:
-            kth = np.partition(scores[finite], finite.size - m)[finite.size - m]
-            chosen = finite[scores[finite] >= kth]
-        order = np.lexsort((ids[chosen], -scores[chosen]))
-        return chosen[order][:m]
+    def first_per_row(rows, cols, m, n_rows):
+        """Keep the first ``m`` entries of each row of a row-sorted (rows, cols) list."""
+        starts = np.searchsorted(rows, np.arange(n_rows))
+        rank = np.arange(len(rows)) - starts[rows] + 1
+        keep = rank <= m
+        return rows[keep], cols[keep], rank[keep]
+
+    def best(scores, ids, m):
+        n_rows, n = scores.shape
+        m = min(m, n)
+        if m == 0:
+            empty = np.empty(0, dtype=np.int64)
+            return empty, empty
+        kth = np.partition(scores, n - m, axis=1)[:, n - m]
+        rows, cols = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
+        order = np.lexsort((ids[cols], -scores[rows, cols], rows))
+        rows, cols, _ = first_per_row(rows[order], cols[order], m, n_rows)
+        return rows, cols
 
     def run(batches):
         import numpy as np
         import pandas as pd
 
         ids, matrix = shared.value
-        step = max(1, (1 << 22) // max(len(ids), 1))
+        n = len(ids)
+        step = max(1, (1 << 22) // max(n, 1))
         for batch in batches:
-            out_users, out_ranks, out_items, out_scores = [], [], [], []
+            pieces = []
             for start in range(0, len(batch), step):
                 part = batch.iloc[start : start + step]
                 users = np.stack(part["features"].to_numpy()).astype(np.float32)
                 scores = users @ matrix.T
-                for row, (user, seen) in enumerate(zip(part["user_idx"].to_numpy(), part["__seen"].to_numpy())):
-                    line = scores[row]
-                    if cut is None:
-                        masked = line.copy()
-                        masked[known(ids, seen)] = -np.inf
-                        top = best(masked, ids, k)
-                    else:
-                        top = best(line, ids, cut)
-                        top = top[~np.isin(top, known(ids, seen))][:k]
-                    out_users.extend([user] * len(top))
-                    out_ranks.extend(range(1, len(top) + 1))
-                    out_items.extend(ids[top].tolist())
-                    out_scores.extend(line[top].tolist())
-            yield pd.DataFrame(
-                {
-                    "user_idx": np.asarray(out_users, dtype=np.int32),
-                    "rank": np.asarray(out_ranks, dtype=np.int32),
-                    "item_idx": np.asarray(out_items, dtype=np.int32),
-                    "score": np.asarray(out_scores, dtype=np.float32),
-                }
-            )
+                seen = [np.asarray(s if s is not None else [], dtype=np.int64) for s in part["__seen"].to_numpy()]
+                lengths = np.fromiter((len(s) for s in seen), dtype=np.int64, count=len(seen))
+                seen_rows = np.repeat(np.arange(len(seen)), lengths)
+                flat = np.concatenate(seen) if lengths.sum() else np.empty(0, dtype=np.int64)
+                pos = np.minimum(np.searchsorted(ids, flat), max(n - 1, 0))
+                known = ids[pos] == flat if n else np.zeros(0, dtype=bool)
+                seen_rows, seen_cols = seen_rows[known], pos[known]
+                if cut is None:
+                    ranked = scores.copy()
+                    ranked[seen_rows, seen_cols] = -np.inf
+                    rows, cols = best(ranked, ids, k)
+                    rows, cols, rank = first_per_row(rows, cols, k, len(part))
+                else:
+                    rows, cols = best(scores, ids, cut)
+                    is_seen = np.zeros(scores.shape, dtype=bool)
+                    is_seen[seen_rows, seen_cols] = True
+                    unseen = ~is_seen[rows, cols]
+                    rows, cols, rank = first_per_row(rows[unseen], cols[unseen], k, len(part))
+                pieces.append(
+                    pd.DataFrame(
+                        {
+                            "user_idx": part["user_idx"].to_numpy()[rows].astype(np.int32),
+                            "rank": rank.astype(np.int32),
+                            "item_idx": ids[cols].astype(np.int32),
+                            "score": scores[rows, cols].astype(np.float32),
+                        }
+                    )
+                )
+            if pieces:
+                yield pd.concat(pieces, ignore_index=True)
 
     return run
 
