@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -40,3 +42,18 @@ def test_global_numbering_is_dense(spark):
 def test_empty_input(spark):
     df = spark.createDataFrame([], "g string, score int, id string")
     assert number_rows(df, [F.col("id").asc()], within=["g"]).count() == 0
+
+GROUPS = st.one_of(st.none(), st.sampled_from(["a", "b", "hot", "é", ""]))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(GROUPS, st.integers(-3, 3), st.integers(0, 10_000)), max_size=60, unique_by=lambda r: r[2]),
+    parts=st.integers(1, 6),
+)
+def test_numbering_property(spark, rows, parts):
+    df = spark.createDataFrame([(g, s, f"id{i:05d}") for g, s, i in rows], "g string, score int, id string")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    ours = number_rows(df, order, within=["g"], name="rn", num_partitions=parts)
+    brute = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
+    assert spark_rows(ours) == spark_rows(brute)

@@ -43,3 +43,17 @@ def test_replacing_a_table_keeps_earlier_readers_working(spark, scratch_dir):
     assert earlier.count() == 5
     assert store.read("numbers").count() == 7
     assert not store.has("missing")
+
+
+def test_exported_counts_match_report_queries(spark, data_root):
+    from reviewlens.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    written = dict(queries.export_reports(spark, folder).collect())
+    assert written == {
+        "top_products_by_skin_type": queries.report_top_products_by_segment(spark, folder).count(),
+        "reviews_by_month": queries.report_monthly_trend(spark, folder).count(),
+        "rating_distribution": queries.report_rating_distribution(spark, folder).count(),
+        "customer_activity": queries.report_customer_activity(spark, folder).count(),
+        "product_summary": queries.report_product_summary(spark, folder).count(),
+    }
