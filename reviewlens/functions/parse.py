@@ -24,10 +24,13 @@ def _col(c) -> Column:
 
 
 def whole_number(c) -> Column:
-    """Text read as a 32-bit integer; NULL if not a whole number or out of range."""
+    """Text read as a 32-bit integer; NULL if not a whole number or out of range.
+
+    The pattern admits only a signed digit string with surrounding white
+    space, which Spark's cast trims, so one match and one cast suffice.
+    """
     c = _col(c)
-    digits = F.regexp_extract(c, WHOLE_NUMBER_PATTERN, 1)
-    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("int"))
+    return F.when(c.rlike(WHOLE_NUMBER_PATTERN), c.try_cast("int"))
 
 
 def decimal_number(c) -> Column:
@@ -37,15 +40,18 @@ def decimal_number(c) -> Column:
 
 
 def calendar_date(c) -> Column:
-    """Review day from 'YYYY-MM-DD', 'YYYY-MM' or 'YYYY' text; NULL if impossible."""
+    """Review day from 'YYYY-MM-DD', 'YYYY-MM' or 'YYYY' text; NULL if impossible.
+
+    Once the pattern matches, the parts sit at fixed positions: a month
+    follows when the fifth character is '-', a day when the eighth is too.
+    """
     c = _col(c)
-    year = F.regexp_extract(c, DATE_PATTERN, 1)
-    month = F.regexp_extract(c, DATE_PATTERN, 2)
-    day = F.regexp_extract(c, DATE_PATTERN, 3)
+    has_month = F.substring(c, 5, 1) == "-"
+    has_day = has_month & (F.substring(c, 8, 1) == "-")
     iso = F.concat_ws(
         "-",
-        year,
-        F.when(month == "", F.lit("01")).otherwise(month),
-        F.when(day == "", F.lit("01")).otherwise(day),
+        F.substring(c, 1, 4),
+        F.when(has_month, F.substring(c, 6, 2)).otherwise(F.lit("01")),
+        F.when(has_day, F.substring(c, 9, 2)).otherwise(F.lit("01")),
     )
     return F.when(c.rlike(DATE_PATTERN), iso.try_cast("date"))
