@@ -36,7 +36,6 @@ from reviewlens.operators import als as als_ops
 from reviewlens.operators import profiling, reports, sketches, stats
 from reviewlens.operators.clean import (
     catalog_duplicate_ids as duplicate_listings,
-    conform_catalog,
     ingest_reviews as clean_reviews,
     review_field_profile,
 )
@@ -50,7 +49,6 @@ from reviewlens.operators.evaluation import (
     metrics_by_segment as segment_breakdown,
     ranking_metrics,
 )
-from reviewlens.operators.interactions import build_interactions as dedupe
 from reviewlens.operators.recommend import (
     popular_items,
     popular_items_by_segment as segment_lists,
