@@ -496,3 +496,15 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def recommender_metrics_by_activity_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall@10 and NDCG@10 of all three recommenders per activity bucket of the tested reviewer."""
+    store = _split_store(spark, data_dir, jobs.MODEL)
+    model = jobs.load_model(spark, store)
+    test = jobs.read_test(store)
+    hits = None
+    for method, recs in jobs.method_recommendations(spark, store, model).items():
+        part = hit_positions(test, recs, method)
+        hits = part if hits is None else hits.unionByName(part)
+    return metrics_by_activity(hits, test)

@@ -57,3 +57,14 @@ def test_exported_counts_match_report_queries(spark, data_root):
         "customer_activity": queries.report_customer_activity(spark, folder).count(),
         "product_summary": queries.report_product_summary(spark, folder).count(),
     }
+
+
+def test_all_recommender_breakdown_contains_the_baselines(spark, data_root):
+    from reviewlens.plans import queries
+
+    folder = f"{data_root}/sf0.001"
+    everything = queries.recommender_metrics_by_activity_bucket(spark, folder)
+    baselines = queries.metrics_by_activity_bucket(spark, folder)
+    got = spark_rows(everything.filter("method <> 'ALS'"))
+    assert got == spark_rows(baselines)
+    assert everything.filter("method = 'ALS'").count() >= 1
