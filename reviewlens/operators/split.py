@@ -7,22 +7,34 @@ returning reviewer's first interaction from that day on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import DATE, DEFAULT_CUTOFF, ITEM, MIN_REVIEWS, RATING, USER, USER_COUNT, USER_SEGMENT
 from reviewlens.operators.numbering import number_rows
 
 
-def with_recency(interactions: DataFrame) -> DataFrame:
-    """Number each reviewer's interactions from 1 = newest; same-day ties go to the smaller product id."""
-    numbered = number_rows(
-        interactions,
-        [F.col(DATE).desc(), F.col(ITEM).asc()],
-        within=[USER],
-        name="recency",
+# Reviewers with more interactions than this are numbered without a per-reviewer window.
+HOT_REVIEWER_ROWS = 10_000
+
+
+def with_recency(interactions: DataFrame, hot_rows: int = HOT_REVIEWER_ROWS) -> DataFrame:
+    """Number each reviewer's interactions from 1 = newest; same-day ties go to the smaller product id.
+
+    Every row carries its reviewer's interaction count, so hot reviewers are
+    split off without an extra pass. Ordinary reviewers are numbered with a
+    per-reviewer window, whose groups are bounded by ``hot_rows``; the hot
+    ones with the range-partitioned numbering, which spreads each of them
+    over many tasks.
+    """
+    order = [F.col(DATE).desc(), F.col(ITEM).asc()]
+    hot = F.col(USER_COUNT) > hot_rows
+    ordinary = interactions.filter(~hot).withColumn(
+        "recency", F.row_number().over(Window.partitionBy(USER).orderBy(*order)).cast("long")
     )
-    return numbered.withColumn("recency", F.col("recency").cast("int"))
+    heavy = number_rows(interactions.filter(hot), order, within=[USER], name="recency")
+    both = ordinary.unionByName(heavy.select(*ordinary.columns))
+    return both.withColumn("recency", F.col("recency").cast("int"))
 
 
 def leave_last_out_flag(min_reviews: int = MIN_REVIEWS):

@@ -57,3 +57,19 @@ def test_numbering_property(spark, rows, parts):
     ours = number_rows(df, order, within=["g"], name="rn", num_partitions=parts)
     brute = df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order)).cast("long"))
     assert spark_rows(ours) == spark_rows(brute)
+
+
+def test_recency_splits_hot_reviewers(spark):
+    from reviewlens.operators.split import with_recency
+
+    rng = random.Random(5)
+    rows = []
+    for user, n in (("busy", 40), ("calm", 3), ("mid", 7)):
+        for j in range(n):
+            rows.append((user, f"P{rng.randint(0, 10**6):07d}-{j}", f"2023-0{1 + j % 9}-1{j % 9}", n))
+    df = spark.createDataFrame(rows, "author_id string, product_id string, d string, user_review_count long")
+    df = df.withColumn("review_date", F.to_date("d")).drop("d")
+    order = [F.col("review_date").desc(), F.col("product_id").asc()]
+    brute = df.withColumn("recency", F.row_number().over(Window.partitionBy("author_id").orderBy(*order)))
+    for threshold in (5, 1000):
+        assert spark_rows(with_recency(df, hot_rows=threshold)) == spark_rows(brute)
