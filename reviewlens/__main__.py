@@ -30,6 +30,7 @@ def _query_table():
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the pipeline or one query."""
     parser = argparse.ArgumentParser(prog="reviewlens")
     sub = parser.add_subparsers(dest="command", required=True)
     pipe = sub.add_parser("pipeline", help="run ingest, features, split, training, evaluation and export")

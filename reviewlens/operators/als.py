@@ -69,6 +69,7 @@ def fit_als(
 
 
 def save_model(model: ALSModel, path: str) -> None:
+    """Save the model, replacing anything at ``path``."""
     model.write().overwrite().save(path)
 
 
@@ -128,6 +129,7 @@ def _scorer(shared, k: int, cut: int | None):
         return rows[keep], cols[keep], rank[keep]
 
     def best(scores, ids, m):
+        """Row and column of each row's best ``m`` entries, ties to the smaller id."""
         n_rows, n = scores.shape
         m = min(m, n)
         if m == 0:
@@ -140,6 +142,7 @@ def _scorer(shared, k: int, cut: int | None):
         return rows, cols
 
     def run(batches):
+        """Score every Arrow batch of users."""
         import numpy as np
         import pandas as pd
 

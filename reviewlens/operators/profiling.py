@@ -24,6 +24,7 @@ def one_row(values: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
 
 
 def count_all() -> Column:
+    """Row count as an aggregate expression."""
     return F.count(F.lit(1))
 
 

@@ -53,6 +53,7 @@ def approx_activity_quantiles(
 
 def _misra_gries(column: str, k: int):
     def summarize(batches):
+        """Misra-Gries counters of one partition, plus its row count."""
         counters = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:

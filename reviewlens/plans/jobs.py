@@ -67,6 +67,7 @@ REPORTS = (
 
 
 def report_path(store: Store, name: str) -> str:
+    """Folder of a written report."""
     return store.path(f"reports/{name}")
 
 
@@ -89,6 +90,7 @@ def ingest_catalog_step(spark: SparkSession, store: Store, inputs: RawInputs) ->
 
 
 def ingest_stage(spark: SparkSession, store: Store, inputs: RawInputs) -> None:
+    """Replace reviews, quarantine and products from the raw exports."""
     ingest_reviews_step(spark, store, inputs)
     quarantine_step(spark, store, inputs)
     ingest_catalog_step(spark, store, inputs)
@@ -98,19 +100,23 @@ def ingest_stage(spark: SparkSession, store: Store, inputs: RawInputs) -> None:
 
 
 def interactions_step(store: Store) -> DataFrame:
+    """Replace the interactions table from the stored reviews."""
     return store.write(build_interactions(store.read(REVIEWS)), INTERACTIONS)
 
 
 def product_features_step(store: Store) -> DataFrame:
+    """Replace the product features table from interactions and products."""
     stats = item_stats(store.read(INTERACTIONS))
     return store.write(enrich_items(stats, store.read(PRODUCTS)), PRODUCT_FEATURES)
 
 
 def segment_stats_step(store: Store) -> DataFrame:
+    """Replace the per-(segment, product) statistics with ranks."""
     return store.write(segment_item_stats(store.read(INTERACTIONS)), SEGMENT_STATS)
 
 
 def features_stage(store: Store) -> None:
+    """Replace interactions, product features and segment statistics."""
     interactions_step(store)
     product_features_step(store)
     segment_stats_step(store)
@@ -133,14 +139,17 @@ def split_step(store: Store, min_reviews: int = MIN_REVIEWS) -> DataFrame:
 
 
 def read_split(store: Store) -> DataFrame:
+    """Train and test rows with their split column."""
     return store.read(SPLITS)
 
 
 def read_train(store: Store) -> DataFrame:
+    """Stored train rows (one partition of the splits table)."""
     return store.read(SPLITS).filter(F.col("split") == "train")
 
 
 def read_test(store: Store) -> DataFrame:
+    """Stored test rows (one partition of the splits table)."""
     return store.read(SPLITS).filter(F.col("split") == "test")
 
 

@@ -61,10 +61,12 @@ def _present(store: Store, name: str, kind: str) -> bool:
 
 
 def stage_complete(store: Store, stage: Stage) -> bool:
+    """True when every output of the stage is stored completely."""
     return all(_present(store, name, stage.kind) for name in stage.outputs)
 
 
 def first_missing_stage(store: Store) -> str | None:
+    """Name of the first stage with a missing output, or None."""
     for stage in _stages():
         if not stage_complete(store, stage):
             return stage.name
@@ -99,6 +101,7 @@ def ensure(spark: SparkSession, store: Store, inputs: RawInputs, until: str) ->
 # Manifest entries: name and how to count the stored output.
 def _manifest_parts(spark: SparkSession, store: Store) -> list[DataFrame]:
     def rows(name: str, df: DataFrame) -> DataFrame:
+        """One manifest row: the output's name and row count."""
         return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("name"), "n_rows")
 
     splits = jobs.read_split(store)

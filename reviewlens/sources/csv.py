@@ -41,6 +41,7 @@ def _first_line_reader():
     """A task function reading each listed file's header fields from its first line only."""
 
     def read(batches):
+        """Header fields of every listed file."""
         import csv as csv_text
         import io
 

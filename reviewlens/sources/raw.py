@@ -49,6 +49,7 @@ class RawInputs:
         return cls((f"{folder}/reviews_*.csv",), (f"{folder}/product_info.csv",), (), fmt)
 
     def all_paths(self) -> list[str]:
+        """Review and catalog paths, the inputs the stored tables depend on."""
         return list(self.reviews) + list(self.catalog)
 
 

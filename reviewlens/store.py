@@ -43,6 +43,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when the path exists on its file system."""
     fs, hpath = _hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -128,6 +129,7 @@ class Store:
         return self.current(name) is not None
 
     def has_model(self, name: str) -> bool:
+        """True when a saved model has a complete snapshot."""
         return self.current(name, "metadata/_SUCCESS") is not None
 
     def has_files(self, name: str) -> bool:
@@ -144,10 +146,12 @@ class Store:
         return self.spark.read.parquet(target)
 
     def read(self, name: str) -> DataFrame:
+        """The newest complete snapshot of a table."""
         snapshot = self.current(name)
         if snapshot is None:
             raise FileNotFoundError(f"no complete snapshot of {name} under {self.root}")
         return self.spark.read.parquet(snapshot)
 
     def checkpoint_ready(self) -> None:
+        """Make sure the session has a checkpoint folder."""
         ensure_checkpoint_dir(self.spark)

@@ -70,10 +70,12 @@ def with_validation(events: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """Validated events that become reviews."""
     return validated.filter(F.col("reason").isNull()).select(*ACCEPTED_COLUMNS)
 
 
 def rejected(validated: DataFrame) -> DataFrame:
+    """Validated events that cannot become reviews, with the reason."""
     return validated.filter(F.col("reason").isNotNull()).select("event_id", "author_id", "product_id", "rating", "reason")
 
 

@@ -35,6 +35,7 @@ ACCEPTED_SCHEMA = (
 
 
 def checkpoint(store: Store, job: str) -> str:
+    """Checkpoint folder of a streaming job (progress and state)."""
     return store.path(f"streams/{job}/_checkpoint")
 
 
@@ -71,10 +72,12 @@ def ingest_feed(spark: SparkSession, store: Store, source: DataFrame, every: str
 
 
 def feed_reviews(spark: SparkSession, store: Store) -> DataFrame:
+    """Accepted feed reviews written so far."""
     return read_batches(spark, store.path(FEED_REVIEWS), ACCEPTED_SCHEMA).drop(BATCH)
 
 
 def feed_quarantine(spark: SparkSession, store: Store) -> DataFrame:
+    """Rejected feed events written so far, with the reason."""
     schema = "event_id bigint, author_id string, product_id string, rating int, reason string"
     return read_batches(spark, store.path(FEED_QUARANTINE), schema).drop(BATCH)
 
@@ -200,6 +203,7 @@ def daily_product_counts(spark: SparkSession, store: Store, source: DataFrame, e
 
 
 def read_daily_product_counts(spark: SparkSession, store: Store) -> DataFrame:
+    """Current count and mean rating per product and day."""
     schema = "product_id string, day date, n_reviews bigint, rating_sum bigint"
     log = read_batches(spark, store.path(DAILY_COUNTS), schema)
     current = latest_per_key(log, [ITEM, "day"], ["n_reviews", "rating_sum"])
@@ -274,5 +278,6 @@ def hourly_counts_with_watermark(
 
 
 def read_hourly_counts(spark: SparkSession, store: Store) -> DataFrame:
+    """Closed hourly counts written so far."""
     schema = "product_id string, window_start timestamp, window_end timestamp, n_reviews bigint"
     return read_batches(spark, store.path(HOURLY_COUNTS), schema).drop(BATCH)

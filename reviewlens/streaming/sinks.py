@@ -20,6 +20,7 @@ BATCH = "batch_id"
 
 
 def batch_path(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch's output."""
     return f"{path.rstrip('/')}/{BATCH}={batch_id}"
 
 
@@ -36,6 +37,7 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callab
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        """Write every output of one micro-batch."""
         batch.persist()
         try:
             for path, derive in outputs.items():

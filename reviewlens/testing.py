@@ -36,15 +36,18 @@ def _norm(value, digits: int):
 
 
 def normalised_rows(rows, digits: int = 9) -> list[tuple]:
+    """Rows with comparable values, sorted so that order does not matter."""
     out = [tuple(_norm(v, digits) for v in row) for row in rows]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def spark_rows(df: DataFrame, digits: int = 9) -> list[tuple]:
+    """A DataFrame's rows, normalised and sorted."""
     return normalised_rows([tuple(r) for r in df.collect()], digits)
 
 
 def duckdb_rows(sql: str, data_dir: str, digits: int = 9) -> tuple[list[str], list[tuple]]:
+    """Column names and normalised rows of SQL run in DuckDB over a folder's raw tables."""
     con = duckdb.connect()
     for view in RAW_VIEWS:
         con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{data_dir}/{view}.parquet')")
