@@ -25,6 +25,7 @@ from reviewlens.operators.clean import conform_catalog, ingest_reviews, rejected
 from reviewlens.operators.encoding import encode_ids, id_dictionary
 from reviewlens.operators.evaluation import compare_methods, hit_positions
 from reviewlens.operators.interactions import build_interactions
+from reviewlens.operators.profiling import ingest_audit
 from reviewlens.operators.recommend import recommend_by_segment, recommend_popular
 from reviewlens.operators.reports import (
     TOP_ITEMS_ORDER,
@@ -45,6 +46,7 @@ from reviewlens.store import Store
 REVIEWS = "reviews"
 PRODUCTS = "products"
 REJECTED = "quarantine/rejected_reviews"
+INGEST_AUDIT = "audit/ingest"
 INTERACTIONS = "interactions"
 PRODUCT_FEATURES = "product_features"
 SEGMENT_STATS = "product_skin_stats"
@@ -90,10 +92,17 @@ def ingest_catalog_step(spark: SparkSession, store: Store, inputs: RawInputs) ->
 
 
 def ingest_stage(spark: SparkSession, store: Store, inputs: RawInputs) -> None:
-    """Replace reviews, quarantine and products from the raw exports."""
-    ingest_reviews_step(spark, store, inputs)
+    """Replace reviews, quarantine and products from the raw exports, and record their counts."""
+    reviews = ingest_reviews_step(spark, store, inputs)
     quarantine_step(spark, store, inputs)
-    ingest_catalog_step(spark, store, inputs)
+    products = ingest_catalog_step(spark, store, inputs)
+    audit_step(spark, store, inputs, reviews, products)
+
+
+def audit_step(spark: SparkSession, store: Store, inputs: RawInputs, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace the ingest audit: raw review lines, clean review rows and catalog rows."""
+    counts = ingest_audit(read_raw_reviews(spark, inputs), reviews, products)
+    return store.write(counts, INGEST_AUDIT)
 
 
 # ---------------------------------------------------------------- features

@@ -32,7 +32,11 @@ class Stage:
 def _stages() -> list[Stage]:
     reports = tuple(f"reports/{name}" for name, _ in jobs.REPORTS)
     return [
-        Stage("ingest", (jobs.REVIEWS, jobs.PRODUCTS, jobs.REJECTED), lambda s, st, i: jobs.ingest_stage(s, st, i)),
+        Stage(
+            "ingest",
+            (jobs.REVIEWS, jobs.PRODUCTS, jobs.REJECTED, jobs.INGEST_AUDIT),
+            lambda s, st, i: jobs.ingest_stage(s, st, i),
+        ),
         Stage(
             "features",
             (jobs.INTERACTIONS, jobs.PRODUCT_FEATURES, jobs.SEGMENT_STATS),

@@ -116,8 +116,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed review rows; replaces the stored reviews table and its ingest audit."""
     inputs, store = workspace(spark, data_dir)
     reviews = jobs.ingest_reviews_step(spark, store, inputs)
-    audit = profiling.ingest_audit(read_raw_reviews(spark, inputs), reviews, read_raw_catalog(spark, inputs))
-    store.write(audit, "audit/ingest")
+    jobs.audit_step(spark, store, inputs, reviews, _products(spark, data_dir))
     return reviews
 
 
