@@ -61,3 +61,19 @@ def test_approx_median_is_a_median(spark, data_root):
         assert row.n_reviews == n
         assert sum(x <= row.median_rating for x in row.r) >= 0.49 * n
         assert sum(x >= row.median_rating for x in row.r) >= 0.49 * n
+
+
+def test_heavy_hitters_on_interactions(spark, data_root):
+    from reviewlens.plans import queries
+
+    folder = f"{data_root}/sf0.01"
+    got = dict(queries.approx_product_review_counts(spark, folder).collect())
+    exact = dict(queries.build_interactions(spark, folder).groupBy("product_id").count().collect())
+    n = sum(exact.values())
+    for product, count in exact.items():
+        if count >= 0.01 * n:
+            assert product in got
+        if count < 0.005 * n:
+            assert product not in got
+    for product, est in got.items():
+        assert exact[product] - 0.001 * n <= est <= exact[product]
