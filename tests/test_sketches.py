@@ -77,3 +77,15 @@ def test_heavy_hitters_on_interactions(spark, data_root):
             assert product not in got
     for product, est in got.items():
         assert exact[product] - 0.001 * n <= est <= exact[product]
+
+
+def test_activity_quantiles_on_interactions(spark, data_root):
+    from reviewlens.plans import queries
+
+    folder = f"{data_root}/odd"
+    counts = [r[1] for r in queries.build_interactions(spark, folder).groupBy("author_id").count().collect()]
+    n = len(counts)
+    for row in queries.approx_user_activity_quantiles(spark, folder).collect():
+        assert row.max_value == max(counts)
+        assert sum(c <= row.value for c in counts) / n >= row.q - 0.001
+        assert sum(c < row.value for c in counts) / n <= row.q + 0.001
