@@ -23,7 +23,7 @@ from reviewlens.operators.numbering import number_rows
 WORD = r"[^\x20\x09-\x0D]+"
 _BUCKETS = 4096
 _ROUNDS = 20
-_STRIDE = 1 << 16
+_STRIDE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ def mix_sources(
         .withColumn("slots", F.col("whole") + F.ceil(F.round(F.col("rest")) / block_words))
         .where("slots > 0")
         .withColumn("stride", F.explode(F.expr(f"sequence(0L, (slots - 1) div {_STRIDE})")))
-        .repartition(F.col("source_no"), F.col("stride"))
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "stride")
         .withColumn("slot", F.explode(F.expr(f"sequence(stride * {_STRIDE}, least(slots, (stride + 1) * {_STRIDE}) - 1)")))
         .withColumn("turn", F.expr("slot div blocks"))
         .select(
@@ -163,7 +163,8 @@ def mix_sources(
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     last = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("words"))
     spans = (
-        pieces.join(slots, ["source_no", "block"])
+        # Slots grow with the corpus although they come from a small table: never broadcast them.
+        pieces.join(slots.hint("merge"), ["source_no", "block"])
         .where(first < last)
         .select(
             "shard",

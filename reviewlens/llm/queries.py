@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import mixing, recipes, rules, sharding
+from reviewlens.llm import language, mixing, quality, recipes, rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,18 @@ def documents_in_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, and its source's target."""
     taken = mixing.words_taken(mixing.mix_sources(_table(spark, data_dir, "documents")))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out)
+    scores = quality.quality_scores(_table(spark, data_dir, "documents"), labels)
+    predicted = F.when(F.col("score") >= 0.3, 1).otherwise(0)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page, by a text model learned from all documents with a known language."""
+    model = language.text_model(_table(spark, data_dir, "documents"))
+    return language.identify(_table(spark, data_dir, "pages"), model)

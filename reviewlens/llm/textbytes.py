@@ -51,6 +51,19 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return buffer, np.cumsum(lengths) - lengths
 
 
+def slices(texts: list[bytes], most: int = 4 << 20) -> Iterator[list[bytes]]:
+    """The texts in order, in runs of about ``most`` bytes, so that work arrays stay small."""
+    run, size = [], 0
+    for text in texts:
+        if run and size + len(text) > most:
+            yield run
+            run, size = [], 0
+        run.append(text)
+        size += len(text)
+    if run:
+        yield run
+
+
 def is_space(buffer: np.ndarray) -> np.ndarray:
     return _SPACE[buffer]
 
