@@ -6,10 +6,12 @@ Every function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import language, mixing, quality, recipes, rules, sharding
+from reviewlens.llm import bpe, language, language_model, mixing, quality, recipes, rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +53,25 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, by a text model learned from all documents with a known language."""
     model = language.text_model(_table(spark, data_dir, "documents"))
     return language.identify(_table(spark, data_dir, "pages"), model)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document, with digests of its token ids and of the text decoded from them.
+
+    ``tokenizer_dir`` holds the rank file; it defaults to the environment's ``TOKENIZER_DIR``.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = bpe.Vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, by a model of six sevenths of them."""
+    held_out = F.crc32(F.col("id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, data_dir, "documents"), held_out)
