@@ -32,6 +32,9 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 _WORD = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+_SPACES = re.findall(f"[{_SPACE}]", "".join(map(chr, range(0x3001))))
+
+
 class Vocabulary:
     """Token bytes by rank, with the pattern that splits texts before merging."""
 
@@ -57,8 +60,8 @@ def _units(text: str) -> list[str]:
     if "\0" not in text:
         units = text.replace(" ", "\0 ").split("\0")
         if not units[0]:
-            units = units[1:]
-        if not any(u[-1].isspace() or u[1:2].isspace() for u in set(units)):
+            del units[0]
+        if not any(c in text and (c + " " in text or " " + c in text) for c in _SPACES):
             return units
     return _WORD.findall(text)
 
@@ -90,7 +93,9 @@ def encode(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def ask(block: pa.Table) -> pa.Table:
-        units = {u for text in texts_of(block) for u in set(_units(text.decode()))}
+        units: set[str] = set()
+        for text in texts_of(block):
+            units.update(_units(text.decode()))
         asked = _dealt({w for words in _words(units).values() for w in words}, parts)
         return pa.table(
             {

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, language, language_model, mixing, quality, recipes, rules, sharding
+from reviewlens.llm import bpe, language, language_model, mixing, near_duplicates, quality, recipes, repeats, rules, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,20 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, by a model of six sevenths of them."""
     held_out = F.crc32(F.col("id").cast("string")) % 7 == 2
     return language_model.score_texts(_table(spark, data_dir, "documents"), held_out)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that occur twice are removed."""
+    cut = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near-duplicates and how many documents it is linked to."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))

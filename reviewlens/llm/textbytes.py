@@ -102,6 +102,18 @@ def word_hashes(buffer: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np
     return np.concatenate(starts), np.concatenate(hashes)
 
 
+def running_sums(buffer: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`stretch_hashes` takes the hash of any stretch of the buffer."""
+    sums = np.zeros(len(buffer) + 1, np.uint64)
+    np.cumsum(_CODES[buffer] * _power(1, len(buffer)), out=sums[1:])
+    return sums
+
+
+def stretch_hashes(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each stretch from ``first`` up to, not including, ``last``; equal bytes hash alike anywhere."""
+    return mix((sums[last] - sums[first]) * _power(-1, len(sums))[first])
+
+
 def sums_by_text(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Sum of a per-byte array over each text."""
     if not len(begins):
