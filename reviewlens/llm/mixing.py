@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tables import saved
+from reviewlens.llm.tables import copy_number, saved
 from reviewlens.operators.numbering import number_rows
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,7 +30,7 @@ _STRIDE = 1 << 14
 class Mix:
     """``documents``: size, source_size and target of each row, and its place in its source.
 
-    ``spans``: which words of which document each slot takes, by output shard.
+    ``spans``: which words of which row each slot takes, by output shard and pass over the source.
     """
 
     documents: DataFrame
@@ -121,6 +121,7 @@ def mix_sources(
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), id_col).alias("__order"),
+        F.xxhash64(text_col).alias("text_hash"),
     )
     rows = rows.withColumn("__bucket", F.pmod("__order", F.lit(_BUCKETS))).withColumn("__row", F.monotonically_increasing_id())
     rows = saved(rows, "mix-sizes")
@@ -143,6 +144,7 @@ def mix_sources(
         .select(
             "source_no",
             "slot",
+            "turn",
             _permuted(
                 F.expr("slot % blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source_no", "turn")
             ).alias("block"),
@@ -170,8 +172,8 @@ def mix_sources(
             "shard",
             "source_no",
             "slot",
+            "turn",
             "__row",
-            id_col,
             (first - F.col("start")).alias("from_word"),
             (last - F.col("start")).alias("to_word"),
         )
@@ -183,3 +185,34 @@ def words_taken(mix: Mix) -> DataFrame:
     """The mix's documents with ``taken``: the words that all slots take from them, repeats counted."""
     taken = mix.spans.groupBy("__row").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"))
     return mix.documents.join(taken, "__row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
+
+
+def mixed_texts(
+    docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The mix as documents: for each pass that takes words of a document, a row with just these words.
+
+    A document taken whole keeps its text as it is; of one taken in part the
+    words are joined by spaces. All other columns are kept.
+    """
+    ranges = mix.spans.groupBy("__row", "turn").agg(
+        F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("__ranges"),
+        F.sum(F.col("to_word") - F.col("from_word")).alias("__taken"),
+    )
+    keys = ["__id", "text_hash", "__copy"]
+    places = mix.documents.select(
+        "__row", F.col(id_col).alias("__id"), "text_hash", "size", copy_number(id_col, "text_hash").alias("__copy")
+    )
+    taken = places.join(ranges, "__row").select(*[F.col(k).alias(f"{k}_") for k in keys], "size", "__ranges", "__taken")
+    rows = docs.withColumns({"__id": F.col(id_col), "text_hash": F.xxhash64(text_col)})
+    rows = rows.withColumn("__copy", copy_number("__id", "text_hash"))
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
+    words = F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))
+    part = F.aggregate(
+        "__ranges",
+        F.array().cast("array<string>"),
+        lambda all_, r: F.concat(all_, F.slice("__words", (r.from_word + 1).cast("int"), (r.to_word - r.from_word).cast("int"))),
+    )
+    rows = rows.join(taken, same).withColumn("__words", F.when(F.col("__taken") < F.col("size"), words))
+    text = F.when(F.col("__taken") < F.col("size"), F.array_join(part, " ")).otherwise(F.col(text_col))
+    return rows.withColumn(text_col, text).select(*docs.columns)

@@ -8,12 +8,11 @@ less the sum of their squares), so scoring is linear in a document's features.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm import textbytes as tb
@@ -135,7 +134,7 @@ def _take(x: Features, rows: np.ndarray) -> Features:
     return Features(ends, x.words[at], x.weights[at], x.dense[rows])
 
 
-def quality_scores(
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
@@ -147,19 +146,13 @@ def quality_scores(
     rounds: int = 6,
     decay: float = 1e-5,
     seed: int = 3,
-) -> DataFrame:
-    """Score every document from 0 to 1, higher where label 1 is likelier.
-
-    ``labels`` gives ids a 0/1 label. The machine is fitted on the texts of at
-    most ``fit_rows`` labelled ids, those with the smallest id hashes, which
-    bounds the one step that a single process does. Scoring covers all rows
-    and whole texts. Features come from the text and its size alone: ids,
-    languages and sources are not read.
-
-    Defined for odd rows: a null text counts as empty and is scored by its
-    structure; rows with equal ids are scored one by one; null labels are not
-    learned from, and of several labels for an id the highest counts; without
-    labelled texts every score is 0.5; other columns are ignored.
+) -> FactorisationMachine | None:
+    """Fit the machine on labelled texts; ``labels`` gives ids a 0/1 label.
+
+    It learns from at most ``fit_rows`` labelled ids, those with the smallest
+    id hashes, which bounds the one step that a single process does. Null
+    labels are skipped, and of several labels for an id the highest counts.
+    Without labelled texts there is no machine.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("__text")
     marks = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
@@ -167,21 +160,32 @@ def quality_scores(
     marks = marks.withColumn("__order", F.xxhash64("__id"))
     # First the cut in hash order, then only the texts below it.
     cut = marks.select("__order").orderBy("__order").limit(fit_rows).agg(F.max("__order")).first()[0]
-    machine = None
-    if cut is not None:
-        drawn = docs.where(F.xxhash64(id_col) <= cut).select(F.col(id_col).alias("__id"), text)
-        drawn = drawn.join(marks.where(F.col("__order") <= cut), "__id").orderBy("__order", "__text").limit(fit_rows)
-        sample = drawn.select("__text", "__label").toPandas()
-        if len(sample):
-            x = features([t.encode() for t in sample["__text"]], width)
-            machine = FactorisationMachine.fit(x, sample["__label"].to_numpy(), width, rank, rounds, decay, seed)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1).cast(pa.binary()).to_pylist()
-            parts = [machine.score(features(some, width)) if machine else np.full(len(some), 0.5) for some in tb.slices(texts)]
-            scores = np.concatenate([np.zeros(0), *parts])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], [id_col, "score"])
-
-    rows = docs.select(F.col(id_col), text)
-    return rows.mapInArrow(score, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, score double")
+    if cut is None:
+        return None
+    drawn = docs.where(F.xxhash64(id_col) <= cut).select(F.col(id_col).alias("__id"), text)
+    drawn = drawn.join(marks.where(F.col("__order") <= cut), "__id").orderBy("__order", "__text").limit(fit_rows)
+    sample = drawn.select("__text", "__label").toPandas()
+    if not len(sample):
+        return None
+    x = features([t.encode() for t in sample["__text"]], width)
+    return FactorisationMachine.fit(x, sample["__label"].to_numpy(), width, rank, rounds, decay, seed)
+
+
+def quality_score(machine: FactorisationMachine | None, text_col: str = "text") -> Column:
+    """Score of each row's text from 0 to 1, higher where label 1 is likelier.
+
+    Features come from the text and its size alone: ids, languages and
+    sources are not read. A null text counts as empty and is scored by its
+    structure; without a machine every score is 0.5.
+    """
+
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        texts = text.cast(pa.binary()).to_pylist()
+        parts = [
+            machine.score(features(some, machine.width)) if machine else np.full(len(some), 0.5)
+            for some in tb.slices(texts)
+        ]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
+
+    return score(F.coalesce(F.col(text_col).cast("string"), F.lit("")))

@@ -42,11 +42,12 @@ def documents_in_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labels."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = _table(spark, data_dir, "labels").where(~held_out)
-    scores = quality.quality_scores(_table(spark, data_dir, "documents"), labels)
-    predicted = F.when(F.col("score") >= 0.3, 1).otherwise(0)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    machine = quality.fit_quality(docs, labels.where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), quality.quality_score(machine).alias("score")
+    ).withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from reviewlens.session import ensure_checkpoint_dir
 
@@ -19,3 +20,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def copy_number(*keys: str | Column) -> Column:
+    """Numbers rows that agree in all keys from 1, to tell apart rows that are otherwise alike."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0)))
+
+
+def keep_listed(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose ids ``kept`` lists, as many for an id as it is listed.
+
+    Where several rows share an id, rows with different texts go first.
+    """
+    listed = kept.groupBy(F.col(id_col).alias("__id")).agg(F.count(F.lit(1)).alias("__n"))
+    rows = docs.join(listed, F.col(id_col).eqNullSafe(F.col("__id")))
+    rows = rows.withColumn("__copy", copy_number("__id", F.xxhash64(text_col)))
+    place = F.row_number().over(Window.partitionBy("__id").orderBy("__copy"))
+    return rows.withColumn("__place", place).where("__place <= __n").select(*docs.columns)
