@@ -108,6 +108,12 @@ class _Block:
         return starts, np.concatenate(hashes)
 
 
+def _steady(table: pa.Table) -> pa.Table:
+    """A block's rows in an order that does not depend on how they arrived: answers refer to it."""
+    packed = table["packed"].to_pylist()
+    return table.take(pa.array(sorted(range(len(packed)), key=packed.__getitem__), pa.int64()))
+
+
 def _messages(block: int, edges: list, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """Ascending keys and their columns, cut into one row for each part of the key space."""
     cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
@@ -190,7 +196,7 @@ def remove_repeats(
     edges = [np.uint64((i << 64) // parts) for i in range(1, parts)]
 
     def ask_stretches(table: pa.Table) -> pa.Table:
-        block = _Block.read(texts_of(table), length)
+        block = _Block.read(texts_of(_steady(table)), length)
         order, new, _ = block.distinct()
         count = np.minimum(np.diff(np.append(new, len(order))), 2).astype(np.uint8)
         return _messages(
@@ -198,14 +204,14 @@ def remove_repeats(
         )
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block.read(texts_of(table), length)
+        block = _Block.read(texts_of(_steady(table)), length)
         sent, _ = _asked_again(block, _codes(answers, 0))
         keys, count = np.unique(block.strings(sent)[1], return_counts=True)
         return _messages(table["block"][0].as_py(), edges, keys, count=np.minimum(count, 2).astype(np.uint8))
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = texts_of(table)
-        block = _Block.read(texts, length)
+        table = _steady(table)
+        block = _Block.read(texts_of(table), length)
         sent, verdict = _asked_again(block, _codes(answers, 0))
         keys = np.unique(block.strings(sent)[1])
         starts, hashes = block.strings(np.flatnonzero(verdict == _PARTLY))
