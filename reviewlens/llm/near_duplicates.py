@@ -26,7 +26,8 @@ from reviewlens.llm.exchange import pack_sorted, unpack_sorted
 from reviewlens.llm.tables import saved
 
 _TOKENS = 64
-_BUCKET = 256
+_BUCKET = 2048  # sets that a bucket may hold before it is split
+_BLOCK = 256  # sets on each side of an exact comparison
 _SPLITS = 6
 _rng = np.random.default_rng(97)
 _FLIP = _rng.integers(0, 1 << 32, _TOKENS, dtype=np.uint32)
@@ -75,9 +76,9 @@ def _read_sets(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
     return rows.mapInArrow(read, f"id {kind}, same binary, tokens binary, shingles binary")
 
 
-def _local_groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Smallest member of each item's connected group."""
-    label = np.arange(size)
+def _local_groups(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest member of each item's connected group; links cover all items from 0, at least with themselves."""
+    label = np.arange(int(a.max()) + 1 if len(a) else 0)
     while True:
         least = np.minimum(label[a], label[b])
         new = label.copy()
@@ -142,20 +143,21 @@ def _bucket_links(filed: DataFrame, tasks: int, least: float) -> DataFrame:
         order = np.lexsort((item, bucket))
         bucket, item = bucket[order], item[order]
         tokens = np.frombuffer(b"".join(table["tokens"].to_pylist()), np.uint8).reshape(-1, _TOKENS)[order]
-        a, b, step = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 1
-        left = np.arange(len(bucket))
+        each = np.arange(len(bucket))
+        left, root, step = each, each, 1
         while True:
             left = left[left + step < len(bucket)]
             left = left[bucket[left] == bucket[left + step]]
             if not len(left):
                 break
-            for some in np.array_split(left, len(left) // 100_000 + 1):
+            # Pairs that are already connected need no comparison.
+            apart = left[root[left] != root[left + step]]
+            for some in np.array_split(apart, len(apart) // 100_000 + 1):
                 alike = some[(tokens[some] == tokens[some + step]).mean(1) >= least]
-                a.append(alike)
-                b.append(alike + step)
+                if len(alike):
+                    root = _local_groups(np.append(each, alike), np.append(root, alike + step))
             step += 1
-        root = _local_groups(len(bucket), np.concatenate(a), np.concatenate(b))
-        linked = np.flatnonzero(root != np.arange(len(root)))
+        linked = np.flatnonzero(root != each)
         return pa.table({"a": item[linked], "b": item[root[linked]]})
 
     task = F.pmod(F.xxhash64("bucket"), F.lit(tasks))
@@ -241,10 +243,12 @@ def _verified(members: DataFrame, tasks: int, similarity: float) -> DataFrame:
                 linked &= rows["side"][own][:, None] != rows["side"][own]
             items.append(rows["item"][own])
             links.append(linked @ rows["copies"][own])
-            roots.append(rows["item"][own][_local_groups(len(own), *np.nonzero(linked))])
+            near, far = np.nonzero(linked)
+            each = np.arange(len(own))
+            roots.append(rows["item"][own][_local_groups(np.append(each, near), np.append(each, far))])
         return pa.table({"a": np.concatenate(items), "b": np.concatenate(roots), "links": np.concatenate(links).astype(np.int64)})
 
-    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BUCKET).alias("blocks"))
+    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
     members = members.join(saved(sizes, "group-blocks"), "root").withColumn(
         "block", F.pmod(F.xxhash64("item"), F.col("blocks"))
     )
