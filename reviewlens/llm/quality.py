@@ -134,13 +134,19 @@ def _take(x: Features, rows: np.ndarray) -> Features:
     return Features(ends, x.words[at], x.weights[at], x.dense[rows])
 
 
+def _together(parts: list[Features]) -> Features:
+    sizes = np.concatenate([np.diff(p.bounds) for p in parts])
+    words, weights, dense = (np.concatenate([getattr(p, f) for p in parts]) for f in ("words", "weights", "dense"))
+    return Features(np.append(0, np.cumsum(sizes)), words, weights, dense)
+
+
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    fit_rows: int = 8000,
+    fit_rows: int = 6000,
     width: int = 1 << 15,
     rank: int = 4,
     rounds: int = 6,
@@ -167,7 +173,7 @@ def fit_quality(
     sample = drawn.select("__text", "__label").toPandas()
     if not len(sample):
         return None
-    x = features([t.encode() for t in sample["__text"]], width)
+    x = _together([features(some, width) for some in tb.slices([t.encode() for t in sample["__text"]])])
     return FactorisationMachine.fit(x, sample["__label"].to_numpy(), width, rank, rounds, decay, seed)
 
 
