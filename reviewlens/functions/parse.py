@@ -16,7 +16,7 @@ WHOLE_NUMBER_PATTERN = r"(?s)^\s*([+-]?[0-9]+)\s*\z"
 DECIMAL_PATTERN = r"(?s)^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
 # 'YYYY', 'YYYY-MM' or 'YYYY-MM-DD', optionally followed by a space or 'T'
 # and a time of day, which is ignored.
-DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?(?:[ T].*)?\z"
+DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 
 def _col(c) -> Column:

@@ -2,15 +2,15 @@
 
 Every review is a positive signal whose confidence grows with its rating
 (``1 + alpha * rating``, Hu, Koren and Volinsky, 2008). The model's factors
-are exposed as a table, and recommendations use MLlib's blocked top-n
-scoring followed by the shared unseen-item ranking.
+are exposed as a table, and users are scored against blocks of items.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import (
@@ -25,10 +25,21 @@ from reviewlens.columns import (
     TOP_K,
     USER_IDX,
 )
-from reviewlens.operators.recommend import top_unseen
 from reviewlens.session import ensure_checkpoint_dir
 
 
+RATINGS_PER_BLOCK = 500_000
+
+
+def block_counts(n_ratings: int) -> tuple[int, int]:
+    """User and item blocks for a number of ratings.
+
+    Each input task builds one buffer for each pair of blocks, so their
+    product is bounded: item blocks stay few and user blocks follow the data.
+    """
+    return min(1000, max(10, -(-n_ratings // RATINGS_PER_BLOCK))), 10
+
+
 def fit_als(
     train: DataFrame,
     rank: int = ALS_RANK,
@@ -37,20 +48,16 @@ def fit_als(
     alpha: float = ALS_ALPHA,
     seed: int = ALS_SEED,
     checkpoint_interval: int = 5,
-    blocks: int | None = None,
 ) -> ALSModel:
     """Fit ALS on ``(user_idx, item_idx, rating)`` train rows.
 
-    User and item factors are split into ``blocks`` blocks each; by default
-    one per core of the cluster (at least MLlib's usual 10, at most 4096),
-    so the factor exchange spreads over the whole cluster. Lineage is
+    User and item factors are split as :func:`block_counts` says. Lineage is
     checkpointed every ``checkpoint_interval`` iterations to the session's
     checkpoint folder, so a lost executor does not replay the whole fit.
     """
     spark = train.sparkSession
     ensure_checkpoint_dir(spark)
-    if blocks is None:
-        blocks = min(max(10, spark.sparkContext.defaultParallelism), 4096)
+    user_blocks, item_blocks = block_counts(train.count())
     als = ALS(
         userCol=USER_IDX,
         itemCol=ITEM_IDX,
@@ -64,7 +71,7 @@ def fit_als(
         seed=seed,
         checkpointInterval=checkpoint_interval,
     )
-    als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
+    als = als.setNumUserBlocks(user_blocks).setNumItemBlocks(item_blocks)
     return als.fit(train.select(USER_IDX, ITEM_IDX, RATING))
 
 
@@ -85,173 +92,89 @@ def factor_table(model: ALSModel) -> DataFrame:
     return users.unionByName(items)
 
 
-def als_candidates(model: ALSModel, users: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
-    """``(user_idx, item_idx, score)``: each known user's ``n`` best items by factor dot product."""
-    recs = model.recommendForUserSubset(users.select(USER_IDX).distinct(), n)
-    exploded = recs.select(USER_IDX, F.explode("recommendations").alias("__rec"))
-    return exploded.select(
-        USER_IDX, F.col(f"__rec.{ITEM_IDX}").alias(ITEM_IDX), F.col("__rec.rating").alias("score")
-    )
-
-
-# Item factor matrices up to this many items are broadcast to score users
-# in tasks; larger catalogs use MLlib's blocked scoring.
-BROADCAST_ITEMS = 200_000
-
-
-def _small_item_matrix(model: ALSModel):
-    """Sorted item ids and their factor matrix, or None when the catalog is too large to broadcast."""
-    items = model.itemFactors
-    if items.count() > BROADCAST_ITEMS:
-        return None
-    rows = items.orderBy("id").collect()
-    ids = np.array([r["id"] for r in rows], dtype=np.int64)
-    matrix = np.array([r["features"] for r in rows], dtype=np.float32).reshape(len(rows), model.rank)
-    return ids, matrix
+# Items scored at a time: their factors are small enough to send to every task.
+ITEMS_PER_BLOCK = 100_000
 
 
-def _scorer(shared, k: int, cut: int | None):
-    """Per-batch scoring of users against the broadcast item matrix.
+def _score_block(shared, n: int, unseen_only: bool):
+    """A task function giving each user's best ``n`` items of one block, ties to the smaller item.
 
-    Scores are float32 dot products, computed for a slice of users at once.
-    Ties are broken by the smaller item id, exactly: every item scoring at
-    least a row's ``m``-th best is kept before one sort of the whole slice
-    by (user, score descending, item). With ``cut``, each user's best
-    ``cut`` items are taken first and seen items removed afterwards; without
-    it seen items are masked before ranking.
+    With ``unseen_only``, items the user has seen are passed over; otherwise
+    they take their place and are marked.
     """
 
-    def first_per_row(rows, cols, m, n_rows):
-        """Keep the first ``m`` entries of each row of a row-sorted (rows, cols) list."""
-        starts = np.searchsorted(rows, np.arange(n_rows))
-        rank = np.arange(len(rows)) - starts[rows] + 1
-        keep = rank <= m
-        return rows[keep], cols[keep], rank[keep]
-
-    def best(scores, ids, m):
-        """Row and column of each row's best ``m`` entries, ties to the smaller id."""
-        n_rows, n = scores.shape
-        m = min(m, n)
-        if m == 0:
-            empty = np.empty(0, dtype=np.int64)
-            return empty, empty
-        kth = np.partition(scores, n - m, axis=1)[:, n - m]
-        rows, cols = np.nonzero((scores >= kth[:, None]) & np.isfinite(scores))
-        order = np.lexsort((ids[cols], -scores[rows, cols], rows))
-        rows, cols, _ = first_per_row(rows[order], cols[order], m, n_rows)
-        return rows, cols
-
     def run(batches):
-        """Score every Arrow batch of users."""
-        import numpy as np
-        import pandas as pd
-
+        """Score every Arrow batch of users, a slice at a time."""
         ids, matrix = shared.value
-        n = len(ids)
-        step = max(1, (1 << 22) // max(n, 1))
         for batch in batches:
-            pieces = []
-            for start in range(0, len(batch), step):
-                part = batch.iloc[start : start + step]
-                users = np.stack(part["features"].to_numpy()).astype(np.float32)
-                scores = users @ matrix.T
-                seen = [np.asarray(s if s is not None else [], dtype=np.int64) for s in part["__seen"].to_numpy()]
-                lengths = np.fromiter((len(s) for s in seen), dtype=np.int64, count=len(seen))
-                seen_rows = np.repeat(np.arange(len(seen)), lengths)
-                flat = np.concatenate(seen) if lengths.sum() else np.empty(0, dtype=np.int64)
-                pos = np.minimum(np.searchsorted(ids, flat), max(n - 1, 0))
-                known = ids[pos] == flat if n else np.zeros(0, dtype=bool)
-                seen_rows, seen_cols = seen_rows[known], pos[known]
-                if cut is None:
-                    ranked = scores.copy()
-                    ranked[seen_rows, seen_cols] = -np.inf
-                    rows, cols = best(ranked, ids, k)
-                    rows, cols, rank = first_per_row(rows, cols, k, len(part))
-                else:
-                    rows, cols = best(scores, ids, cut)
-                    is_seen = np.zeros(scores.shape, dtype=bool)
-                    is_seen[seen_rows, seen_cols] = True
-                    unseen = ~is_seen[rows, cols]
-                    rows, cols, rank = first_per_row(rows[unseen], cols[unseen], k, len(part))
-                pieces.append(
-                    pd.DataFrame(
-                        {
-                            "user_idx": part["user_idx"].to_numpy()[rows].astype(np.int32),
-                            "rank": rank.astype(np.int32),
-                            "item_idx": ids[cols].astype(np.int32),
-                            "score": scores[rows, cols].astype(np.float32),
-                        }
-                    )
+            step = max(1, (1 << 22) // len(ids))
+            for part in (batch.iloc[at : at + step] for at in range(0, len(batch), step)):
+                scores = np.stack(part["features"].to_numpy()).astype(np.float32) @ matrix.T
+                lists = [np.asarray(x if x is not None else [], np.int64) for x in part["__seen"]]
+                row, item = np.repeat(np.arange(len(part)), list(map(len, lists))), np.concatenate(lists)
+                column = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
+                seen = np.zeros(scores.shape, bool)
+                seen[row[ids[column] == item], column[ids[column] == item]] = True
+                if unseen_only:
+                    scores[seen] = -np.inf
+                # All items that reach a user's n-th best score, then the first n of them in order.
+                least = np.partition(scores, -min(n, len(ids)), axis=1)[:, -min(n, len(ids))]
+                row, column = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
+                order = np.lexsort((column, -scores[row, column], row))
+                row, column = row[order], column[order]
+                first = np.arange(len(row)) - np.searchsorted(row, row) < n
+                row, column = row[first], column[first]
+                yield pd.DataFrame(
+                    {
+                        USER_IDX: part[USER_IDX].to_numpy()[row].astype(np.int32),
+                        ITEM_IDX: ids[column].astype(np.int32),
+                        "score": scores[row, column],
+                        "seen": seen[row, column],
+                    }
                 )
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
 
     return run
 
 
-def _score_in_tasks(model: ALSModel, users: DataFrame, train: DataFrame, shared, k: int, cut: int | None) -> DataFrame:
-    targets = users.select(USER_IDX).distinct()
-    factors = model.userFactors.select(F.col("id").alias(USER_IDX), "features").join(targets, USER_IDX, "left_semi")
-    seen = train.select(USER_IDX, ITEM_IDX).join(targets, USER_IDX, "left_semi")
-    seen_lists = seen.groupBy(USER_IDX).agg(F.collect_list(ITEM_IDX).alias("__seen"))
-    rows = factors.join(seen_lists, USER_IDX, "left")
-    schema = "user_idx int, rank int, item_idx int, score float"
-    return rows.mapInPandas(_scorer(shared, k, cut), schema)
+def als_candidates(
+    model: ALSModel, users: DataFrame, train: DataFrame, n: int = N_CANDIDATES, unseen_only: bool = False
+) -> DataFrame:
+    """``(user_idx, item_idx, score, seen, place)``: each known user's ``n`` best items.
 
-
-def _broadcast_items(model: ALSModel):
-    small = _small_item_matrix(model)
-    if small is None:
-        return None
-    return model.userFactors.sparkSession.sparkContext.broadcast(small)
+    Users are scored against one block of items after another, whatever the
+    size of the catalog. A block's best are merged with those of the others,
+    so a user has ``n`` rows for each block at most. Ties go to the smaller
+    item everywhere. ``seen`` marks items of the user's train rows.
+    """
+    spark = users.sparkSession
+    targets = users.select(USER_IDX).distinct()
+    seen = train.join(targets, USER_IDX, "left_semi").groupBy(USER_IDX).agg(F.collect_set(ITEM_IDX).alias("__seen"))
+    rows = model.userFactors.withColumnRenamed("id", USER_IDX).join(targets, USER_IDX, "left_semi")
+    rows = rows.join(seen, USER_IDX, "left")
+    last = model.itemFactors.agg(F.max("id")).first()[0]
+    schema = f"{USER_IDX} int, {ITEM_IDX} int, score float, seen boolean"
+    best = spark.createDataFrame([], schema)
+    for start in range(0, (-1 if last is None else last) + 1, ITEMS_PER_BLOCK):
+        inside = (F.col("id") >= start) & (F.col("id") < start + ITEMS_PER_BLOCK)
+        items = model.itemFactors.where(inside).orderBy("id").collect()
+        if items:
+            block = np.array([r.id for r in items]), np.array([r.features for r in items], np.float32)
+            best = best.union(rows.mapInPandas(_score_block(spark.sparkContext.broadcast(block), n, unseen_only), schema))
+    order = Window.partitionBy(USER_IDX).orderBy(F.desc("score"), ITEM_IDX)
+    return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
 
 
 def recommend_als(model: ALSModel, test: DataFrame, train: DataFrame, k: int = TOP_K, n: int = N_CANDIDATES) -> DataFrame:
-    """Top ``k`` unseen items for each test user, cut from the model's ``n`` best candidates.
-
-    With a catalog small enough to broadcast (counted first), users are
-    scored in tasks against the item matrix and ties at the cut go to the
-    smaller item index; otherwise MLlib's blocked top-``n`` is used.
-    """
-    shared = _broadcast_items(model)
-    if shared is not None:
-        return _score_in_tasks(model, test, train, shared, k, n)
-    return top_unseen(als_candidates(model, test, n), train, k)
+    """Top ``k`` unseen items for each test user, cut from the model's ``n`` best candidates."""
+    # An unseen item's rank is its place less the seen items before it.
+    before = Window.partitionBy(USER_IDX).orderBy("place")
+    found = als_candidates(model, test, train, n)
+    found = found.withColumn("rank", (F.col("place") - F.count_if("seen").over(before)).cast("int"))
+    return found.where(~F.col("seen") & (F.col("rank") <= k)).select(USER_IDX, "rank", ITEM_IDX, "score")
 
 
 def recommend_all_unseen(model: ALSModel, train: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Top ``k`` unseen items for every user the model knows, with no candidate cut.
-
-    With a catalog small enough to broadcast, seen items are masked before
-    ranking, so every user gets exactly their best unseen items. Otherwise
-    a user who has seen ``s`` items needs their ``s + k`` best items to be
-    sure of ``k`` unseen ones: users are grouped into tiers by that need
-    (powers of two), and each tier is scored by MLlib with its own candidate
-    count, so heavy reviewers get long enough lists without lengthening
-    everyone's.
-    """
-    shared = _broadcast_items(model)
-    if shared is not None:
-        users = model.userFactors.select(F.col("id").alias(USER_IDX))
-        return _score_in_tasks(model, users, train, shared, k, None)
-    seen = train.groupBy(USER_IDX).agg(F.count(F.lit(1)).alias("__seen"))
-    users = model.userFactors.select(F.col("id").alias(USER_IDX)).join(seen, USER_IDX, "left")
-    need = F.coalesce(F.col("__seen"), F.lit(0)) + k
-    tiered = users.withColumn(
-        "__tier", F.greatest(F.lit(7), F.ceil(F.log2(need.cast("double"))).cast("int"))
-    ).checkpoint(eager=True)
-    n_items = model.itemFactors.count()
-    tiers = [row["__tier"] for row in tiered.select("__tier").distinct().collect()]
-    parts = []
-    for tier in sorted(tiers):
-        count = min(2**tier, max(n_items, 1))
-        members = tiered.filter(F.col("__tier") == tier).select(USER_IDX)
-        parts.append(top_unseen(als_candidates(model, members, count), train, k))
-    if not parts:
-        schema = "user_idx int, rank int, item_idx int, score float"
-        return train.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
+    """Top ``k`` unseen items for every user the model knows, with no candidate cut."""
+    users = model.userFactors.select(F.col("id").alias(USER_IDX))
+    found = als_candidates(model, users, train, k, unseen_only=True)
+    return found.select(USER_IDX, F.col("place").cast("int").alias("rank"), ITEM_IDX, "score")

@@ -8,7 +8,7 @@ lands whole in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import DATE, FLAG, ITEM, RATING, SEGMENT, TONE, USER, USER_COUNT, USER_SEGMENT
@@ -54,21 +54,35 @@ def user_features(interactions: DataFrame) -> DataFrame:
     )
 
 
-def build_interactions(reviews: DataFrame) -> DataFrame:
-    """Deduplicated interactions with the reviewer's activity and segment on every row."""
-    kept = keep_latest(reviews)
-    features = user_features(kept)
-    joined = kept.join(features, USER)
+def with_user_features(interactions: DataFrame, features: DataFrame) -> DataFrame:
+    """Deduplicated interactions with the reviewer's activity and segment on every row.
+
+    Pass stored tables: adaptive execution splits the rows of a very active
+    reviewer only where no aggregate stands between shuffle and join.
+    """
+    joined = interactions.join(features, USER)
     return joined.select(USER, ITEM, RATING, FLAG, DATE, SEGMENT, TONE, USER_COUNT, USER_SEGMENT)
 
 
-def with_user_activity(interactions: DataFrame) -> DataFrame:
-    """Add ``user_review_count`` to every row (aggregate joined back, not a per-user window)."""
-    counts = interactions.groupBy(USER).agg(F.count(F.lit(1)).alias(USER_COUNT))
-    return interactions.join(counts, USER)
+def build_interactions(reviews: DataFrame) -> DataFrame:
+    """Deduplicate reviews and add the reviewer's features, in one plan."""
+    kept = keep_latest(reviews)
+    return with_user_features(kept, user_features(kept))
+
 
+def repeated_reviews(reviews: DataFrame) -> DataFrame:
+    """Each later day on which a reviewer reviewed a product again, with the change since the day before it.
 
-def with_user_segment(interactions: DataFrame) -> DataFrame:
-    """Add ``user_skin_type``, the reviewer's most frequent non-NULL skin type (smallest on ties)."""
-    modes = interactions.groupBy(USER).agg(F.mode(SEGMENT, deterministic=True).alias(USER_SEGMENT))
-    return interactions.join(modes, USER)
+    All reviews of a pair on one day count as one, with their highest rating.
+    A pair's days are few, so the window over them is small.
+    """
+    days = reviews.groupBy(USER, ITEM, DATE).agg(F.max(RATING).alias(RATING))
+    earlier = Window.partitionBy(USER, ITEM).orderBy(DATE)
+    compared = days.select(
+        "*",
+        F.lag(DATE).over(earlier).alias("previous_review_date"),
+        F.lag(RATING).over(earlier).alias("previous_rating"),
+    )
+    change = (F.col(RATING) - F.col("previous_rating")).cast("long").alias("rating_change")
+    columns = [USER, ITEM, DATE, RATING, "previous_review_date", "previous_rating", change]
+    return compared.where("previous_review_date IS NOT NULL").select(*columns)

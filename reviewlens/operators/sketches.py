@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.columns import DATE, ITEM, RATING, USER
@@ -53,20 +53,16 @@ def approx_activity_quantiles(
 
 def _misra_gries(column: str, k: int):
     def summarize(batches):
-        """Misra-Gries counters of one partition, plus its row count."""
+        """Misra-Gries counters of one partition."""
         counters = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            rows += len(batch)
             counts = batch[column].value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
         out = pd.DataFrame({"key": counters.index.astype(str), "n": counters.values.astype("int64")})
-        out["rows"] = 0
-        total = pd.DataFrame({"key": [None], "n": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        yield out
 
     return summarize
 
@@ -81,9 +77,7 @@ def heavy_hitters(df: DataFrame, column: str = ITEM, support: float = 0.01, erro
     """
     k = math.ceil(1 / error)
     summaries = df.select(F.col(column).cast("string").alias(column)).filter(F.col(column).isNotNull())
-    partial = summaries.mapInPandas(_misra_gries(column, k), "key string, n long, rows long")
-    merged = partial.groupBy("key").agg(F.sum("n").alias("n_est"), F.sum("rows").alias("rows"))
-    everything = Window.partitionBy()
-    with_total = merged.withColumn("__total", F.sum("rows").over(everything))
-    keep = F.col("key").isNotNull() & (F.col("n_est") >= F.lit(support - error) * F.col("__total"))
-    return with_total.filter(keep).select(F.col("key").alias(column), F.col("n_est").cast("long").alias("n_est"))
+    partial = summaries.mapInPandas(_misra_gries(column, k), "key string, n long")
+    merged = partial.groupBy("key").agg(F.sum("n").alias("n_est"))
+    least = (support - error) * summaries.count()
+    return merged.filter(F.col("n_est") >= F.lit(least)).select(F.col("key").alias(column), F.col("n_est").cast("long").alias("n_est"))

@@ -24,7 +24,7 @@ from reviewlens.operators import als as als_ops
 from reviewlens.operators.clean import conform_catalog, ingest_reviews, rejected_reviews
 from reviewlens.operators.encoding import encode_ids, id_dictionary
 from reviewlens.operators.evaluation import compare_methods, hit_positions
-from reviewlens.operators.interactions import build_interactions
+from reviewlens.operators.interactions import keep_latest, user_features, with_user_features
 from reviewlens.operators.profiling import ingest_audit
 from reviewlens.operators.recommend import recommend_by_segment, recommend_popular
 from reviewlens.operators.reports import (
@@ -47,6 +47,8 @@ REVIEWS = "reviews"
 PRODUCTS = "products"
 REJECTED = "quarantine/rejected_reviews"
 INGEST_AUDIT = "audit/ingest"
+NEWEST_REVIEWS = "newest_reviews"
+USER_FEATURES = "user_features"
 INTERACTIONS = "interactions"
 PRODUCT_FEATURES = "product_features"
 SEGMENT_STATS = "product_skin_stats"
@@ -57,15 +59,7 @@ MODEL = "model/als"
 MODEL_RESULTS = "model_results"
 RECOMMENDATIONS = "recommendations"
 
-# Reports: name, and whether it is small by construction (one file) or is
-# sized before writing (the per-product summary grows with the catalog).
-REPORTS = (
-    ("top_products_by_skin_type", True),
-    ("reviews_by_month", True),
-    ("rating_distribution", True),
-    ("customer_activity", True),
-    ("product_summary", None),
-)
+REPORTS = ("top_products_by_skin_type", "reviews_by_month", "rating_distribution", "customer_activity", "product_summary")
 
 
 def report_path(store: Store, name: str) -> str:
@@ -110,7 +104,8 @@ def audit_step(spark: SparkSession, store: Store, inputs: RawInputs, reviews: Da
 
 def interactions_step(store: Store) -> DataFrame:
     """Replace the interactions table from the stored reviews."""
-    return store.write(build_interactions(store.read(REVIEWS)), INTERACTIONS)
+    kept = store.write(keep_latest(store.read(REVIEWS)), NEWEST_REVIEWS)
+    return store.write(with_user_features(kept, store.write(user_features(kept), USER_FEATURES)), INTERACTIONS)
 
 
 def product_features_step(store: Store) -> DataFrame:
@@ -204,29 +199,25 @@ def evaluate_stage(spark: SparkSession, store: Store) -> DataFrame:
         part = hit_positions(test, rec, method)
         hits = part if hits is None else hits.unionByName(part)
     results = store.write(compare_methods(hits, list(recs)), MODEL_RESULTS)
-    ordered = results.join(
-        spark.createDataFrame([(m, i) for i, m in enumerate(recs)], "method string, __o int"), "method"
-    ).orderBy("__o").drop("__o")
-    write_ordered_csv(ordered, report_path(store, "model_results"), single_file=True)
+    place = F.array_position(F.array(*[F.lit(m) for m in recs]), F.col("method"))
+    write_ordered_csv(results, report_path(store, "model_results"), [place])
     return results
 
 
 # ---------------------------------------------------------------- export
 
 
-def report_frames(store: Store) -> dict[str, DataFrame]:
-    """The five reports, each sorted in its published order."""
+def report_frames(store: Store) -> dict[str, tuple[DataFrame, list]]:
+    """The five reports, each with its published order."""
     interactions = store.read(INTERACTIONS)
     features = store.read(PRODUCT_FEATURES)
     segments = store.read(SEGMENT_STATS)
     return {
-        "top_products_by_skin_type": top_items_by_segment(segments, features, REPORT_TOP_N).orderBy(
-            *TOP_ITEMS_ORDER
-        ),
-        "reviews_by_month": monthly_trend(interactions).orderBy("month"),
-        "rating_distribution": rating_distribution(interactions).orderBy("rating"),
-        "customer_activity": activity_distribution(interactions).orderBy("sort_order"),
-        "product_summary": item_summary(features).orderBy(*item_summary_order()),
+        "top_products_by_skin_type": (top_items_by_segment(segments, features, REPORT_TOP_N), TOP_ITEMS_ORDER),
+        "reviews_by_month": (monthly_trend(interactions), ["month"]),
+        "rating_distribution": (rating_distribution(interactions), ["rating"]),
+        "customer_activity": (activity_distribution(interactions), ["sort_order"]),
+        "product_summary": (item_summary(features), item_summary_order()),
     }
 
 
@@ -235,14 +226,13 @@ def export_stage(spark: SparkSession, store: Store) -> DataFrame:
 
     The returned counts are read back from the written files.
     """
-    frames = report_frames(store)
-    for name, single in REPORTS:
-        write_ordered_csv(frames[name], report_path(store, name), single_file=single)
+    for name, (report, order) in report_frames(store).items():
+        write_ordered_csv(report, report_path(store, name), order)
     parts = [
         read_report(spark, report_path(store, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"
         )
-        for name, _ in REPORTS
+        for name in REPORTS
     ]
     out = parts[0]
     for part in parts[1:]:

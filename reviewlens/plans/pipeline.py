@@ -30,7 +30,7 @@ class Stage:
 
 
 def _stages() -> list[Stage]:
-    reports = tuple(f"reports/{name}" for name, _ in jobs.REPORTS)
+    reports = tuple(f"reports/{name}" for name in jobs.REPORTS)
     return [
         Stage(
             "ingest",
@@ -119,7 +119,7 @@ def _manifest_parts(spark: SparkSession, store: Store) -> list[DataFrame]:
         rows("test", splits.filter(F.col("split") == "test")),
         rows("model_results", store.read(jobs.MODEL_RESULTS)),
     ]
-    for name, _ in jobs.REPORTS:
+    for name in jobs.REPORTS:
         parts.append(rows(name, read_report(spark, jobs.report_path(store, name))))
     return parts
 

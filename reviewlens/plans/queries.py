@@ -49,7 +49,9 @@ from reviewlens.operators.evaluation import (
     metrics_by_segment as segment_breakdown,
     ranking_metrics,
 )
+from reviewlens.operators.interactions import repeated_reviews
 from reviewlens.operators.recommend import (
+    ranked_lists,
     popular_items,
     popular_items_by_segment as segment_lists,
     recommend_by_segment,
@@ -507,3 +509,19 @@ def recommender_metrics_by_activity_bucket(spark: SparkSession, data_dir: str) -
         part = hit_positions(test, recs, method)
         hits = part if hits is None else hits.unionByName(part)
     return metrics_by_activity(hits, test)
+
+
+def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test user's products by each recommender as one ranked list, side by side."""
+    store = _split_store(spark, data_dir, jobs.MODEL)
+    recs = jobs.method_recommendations(spark, store, jobs.load_model(spark, store))
+    out = jobs.read_test(store).select(USER_IDX).distinct()
+    names = {METHOD_GLOBAL: "popular", METHOD_SEGMENT: "popular_for_segment", METHOD_ALS: "model"}
+    for method, name in names.items():
+        out = out.join(ranked_lists(recs[method], name), USER_IDX, "left")
+    return out
+
+
+def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews of a product the reviewer already reviewed on an earlier day, with the rating change."""
+    return repeated_reviews(_reviews(spark, data_dir))

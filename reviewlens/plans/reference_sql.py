@@ -16,7 +16,7 @@ from __future__ import annotations
 # Text patterns of the lenient readers: whole number, plain decimal, date.
 WHOLE = r"(?s)^\s*([+-]?[0-9]+)\s*\z"
 DECIMAL = r"(?s)^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*\z"
-DAY = r"(?s)^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?(?:[ T].*)?\z"
+DAY = r"(?s)^([0-9]{4})(?:-([0-9]{2})(?:-([0-9]{2}))?)?(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?\z"
 
 
 def _whole(col: str) -> str:

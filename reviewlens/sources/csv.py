@@ -9,7 +9,9 @@ rejected rather than silently misread by position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import string_schema
@@ -120,22 +122,14 @@ def write_csv_shards(df: DataFrame, path: str, min_shards: int = 1) -> None:
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-# Reports up to this many rows are written as one file.
-SINGLE_FILE_ROWS = 1_000_000
-
+def write_ordered_csv(df: DataFrame, path: str, order: Sequence[str | Column]) -> None:
+    """Write a report as one header CSV file with its rows in ``order``.
 
-def write_ordered_csv(df: DataFrame, path: str, single_file: bool | None = None) -> None:
-    """Write an already sorted report as header CSV.
-
-    A report known to be small, or counted at no more than
-    ``SINGLE_FILE_ROWS`` rows, goes to one file; larger ones keep Spark's
-    sorted part files, each with its own header, so no single task writes
-    the whole report.
+    Reports are summaries: one row for each product at most. The rows are
+    sorted by the task that writes them.
     """
-    if single_file is None:
-        single_file = df.count() <= SINGLE_FILE_ROWS
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    ordered = df.repartition(1).sortWithinPartitions(*order)
+    ordered.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -64,19 +64,25 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(out)
 
 
+def file_signatures(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Size and modification time of every file under a path or glob."""
+    fs, hpath = _hadoop_path(spark, pattern)
+    stack, found = list(fs.globStatus(hpath) or []), {}
+    while stack:
+        status = stack.pop()
+        if status.isDirectory():
+            stack.extend(fs.listStatus(status.getPath()))
+        else:
+            found[status.getPath().toString()] = f"{status.getLen()}|{status.getModificationTime()}"
+    return found
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the input files' names, sizes and modification times."""
     digest = hashlib.sha1()
     for pattern in paths:
-        fs, hpath = _hadoop_path(spark, pattern)
-        for status in sorted(fs.globStatus(hpath) or [], key=lambda s: s.getPath().toString()):
-            stack = [status]
-            while stack:
-                st = stack.pop()
-                if st.isDirectory():
-                    stack.extend(fs.listStatus(st.getPath()))
-                else:
-                    digest.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
+        for file, signature in sorted(file_signatures(spark, pattern).items()):
+            digest.update(f"{file}|{signature}".encode())
     return digest.hexdigest()[:12]
 
 

@@ -1,12 +1,6 @@
-"""The review feed as a stream: declared schema, redelivery removal, validation.
-
-A redelivered event is an exact copy of the earlier one, and the feed arrives
-in order of ``received_at``. Deduplication therefore keeps state only for a
-bounded window of arrival time (the watermark delay): a copy is either still
-in state and dropped as a duplicate, or older than the watermark and dropped
-as late, while an original, arriving in order, is never behind the
-watermark. Validation does not depend on lateness: events are accepted however
-long after ``review_time`` they arrive.
+"""The review feed as a stream: declared schema and validation.
+
+Events are accepted however long after ``review_time`` they arrive.
 """
 
 from __future__ import annotations
@@ -17,8 +11,11 @@ from pyspark.sql import functions as F
 from reviewlens.columns import FEED_SCHEMA
 from reviewlens.store import _hadoop_path
 
-# State for redelivery detection is kept for this much arrival time.
-DEDUP_DELAY = "1 day"
+# UTC day on which an event was received; a redelivered copy has the same.
+RECEIVED_DAY = "received_day"
+
+# A backlog of more files than this is read in several micro-batches.
+FILES_PER_BATCH = 1000
 
 ACCEPTED_COLUMNS = [
     "event_id",
@@ -33,12 +30,10 @@ ACCEPTED_COLUMNS = [
 ]
 
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The feed files under ``path`` (a folder, or one file) as a stream with the declared schema."""
     fs, hpath = _hadoop_path(spark, path)
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fs.isFile(hpath):
         reader = reader.option("pathGlobFilter", hpath.getName())
         folder = hpath.getParent().toString()
@@ -57,15 +52,14 @@ def rejection(rating: Column) -> Column:
     return F.when(rating.isNull(), "missing_rating").when((rating < 1) | (rating > 5), "rating_out_of_range")
 
 
-def distinct_events(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each event once: redelivered copies removed with state bounded by the watermark delay."""
-    return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def with_validation(events: DataFrame) -> DataFrame:
-    """Adds ``review_date`` (UTC day of review_time) and ``reason`` (NULL when accepted)."""
-    return events.withColumn("review_date", utc_date(F.col("review_time"))).withColumn(
-        "reason", rejection(F.col("rating"))
+    """Adds the UTC days of review and receipt, and ``reason`` (NULL when accepted)."""
+    return events.withColumns(
+        {
+            "review_date": utc_date(F.col("review_time")),
+            "reason": rejection(F.col("rating")),
+            RECEIVED_DAY: utc_date(F.col("received_at")),
+        }
     )
 
 
@@ -77,8 +71,3 @@ def accepted(validated: DataFrame) -> DataFrame:
 def rejected(validated: DataFrame) -> DataFrame:
     """Validated events that cannot become reviews, with the reason."""
     return validated.filter(F.col("reason").isNotNull()).select("event_id", "author_id", "product_id", "rating", "reason")
-
-
-def accepted_events(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Distinct valid events with their review day."""
-    return accepted(with_validation(distinct_events(events, delay)))

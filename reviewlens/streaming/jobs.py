@@ -1,36 +1,33 @@
-"""Streaming jobs over the review feed and the tables they keep current.
-
-Each job reads the feed as a stream, keeps its progress and state in a
-checkpoint folder in the store, and writes through an idempotent batch sink,
-so stopping and restarting it neither loses nor repeats events. By default a
-job processes everything available and returns; with ``every`` (for example
-``"1 minute"``) it keeps running with a processing-time trigger and the
-started query is returned.
+"""The review feed as a stored event table, and the tables derived from it.
+
+One stream reads the feed. Each micro-batch adds the events that are not
+stored yet, so an event counts once in whatever order, number or size of
+files it arrives, and however often it is delivered. Everything else is read
+from that table. By default a stream processes what is available and returns;
+with ``every`` (for example ``"1 minute"``) it keeps running with a
+processing-time trigger and the started query is returned.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import ITEM, RATING, USER
 from reviewlens.functions.rounding import mean_half_up
-from reviewlens.store import Store
+from reviewlens.store import Store, file_signatures
 from reviewlens.streaming import feed
-from reviewlens.streaming.sinks import BATCH, batch_writer, latest_per_key, read_batches
-
-FEED_REVIEWS = "feed/reviews"
-FEED_QUARANTINE = "feed/quarantine"
-INTERACTION_UPDATES = "feed/interaction_updates"
-DAILY_COUNTS = "feed/daily_product_counts"
-SEGMENT_COUNTS = "feed/segment_product_counts"
-AUTHOR_ACTIVITY = "feed/author_activity"
+from reviewlens.streaming.sinks import BATCH, batch_writer, new_event_writer, read_batches
+
+FEED_EVENTS = "feed/events"
+FEED_FILES = "feed/files"
+MERGED = "feed/interactions"
 HOURLY_COUNTS = "feed/hourly_product_counts"
-COMPACTED = "feed/interactions_compacted"
 
-ACCEPTED_SCHEMA = (
-    "event_id bigint, author_id string, product_id string, rating int, is_recommended double, "
-    "review_date date, skin_type string, skin_tone string, review_time timestamp"
+EVENT_SCHEMA = (
+    "event_id bigint, author_id string, product_id string, rating int, is_recommended double, skin_type string, "
+    "skin_tone string, review_time timestamp, received_at timestamp, review_date date, reason string, "
+    f"{feed.RECEIVED_DAY} date"
 )
 
 
@@ -56,111 +53,91 @@ def _start(df: DataFrame, store: Store, job: str, mode: str, sink, every: str |
     return run(writer.queryName(f"reviewlens_{job}"), every)
 
 
-# ---------------------------------------------------------------- ingest
-
+# ---------------------------------------------------------------- events
 
-def ingest_feed(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
-    """Append accepted events to the feed reviews table and rejected ones to quarantine."""
-    validated = feed.with_validation(feed.distinct_events(source))
-    sink = batch_writer(
-        {
-            store.path(FEED_REVIEWS): feed.accepted,
-            store.path(FEED_QUARANTINE): feed.rejected,
-        }
-    )
-    return _start(validated, store, "feed_ingest", "append", sink, every)
 
+def feed_generation(spark: SparkSession, store: Store, path: str) -> int:
+    """How often files of the feed have been replaced in place.
 
-def feed_reviews(spark: SparkSession, store: Store) -> DataFrame:
-    """Accepted feed reviews written so far."""
-    return read_batches(spark, store.path(FEED_REVIEWS), ACCEPTED_SCHEMA).drop(BATCH)
-
-
-def feed_quarantine(spark: SparkSession, store: Store) -> DataFrame:
-    """Rejected feed events written so far, with the reason."""
-    schema = "event_id bigint, author_id string, product_id string, rating int, reason string"
-    return read_batches(spark, store.path(FEED_QUARANTINE), schema).drop(BATCH)
+    A file stream never reads a path twice. When a file that was read has
+    changed since, the feed is therefore streamed anew, as the next
+    generation; events that are stored already are not added again.
+    """
+    now = file_signatures(spark, path)
+    known = store.read(FEED_FILES).collect() if store.has(FEED_FILES) else []
+    before = {r.file: r.signature for r in known}
+    generation = known[0].generation if known else 0
+    if any(before.get(file, signature) != signature for file, signature in now.items()):
+        generation += 1
+    if now and now != before:
+        rows = [(file, signature, generation) for file, signature in now.items()]
+        store.write(spark.createDataFrame(rows, "file string, signature string, generation int"), FEED_FILES)
+    return generation
 
 
-# ---------------------------------------------------------------- upsert
+def ingest_feed(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None, generation: int = 0):
+    """Add the feed's new events to the stored events, valid ones and others with the reason."""
+    sink = new_event_writer(store.path(FEED_EVENTS), EVENT_SCHEMA, generation)
+    return _start(feed.with_validation(source), store, f"feed_ingest_{generation}", "append", sink, every)
 
 
-UPSERT_VALUES = ["review_date", "__priority", "review_time", "event_id", RATING, "is_recommended", "skin_type", "skin_tone"]
+def _events(spark: SparkSession, store: Store) -> DataFrame:
+    return read_batches(spark, store.path(FEED_EVENTS), EVENT_SCHEMA)
 
 
-def _pair_winners(events: DataFrame) -> DataFrame:
-    """Newest feed event of each (reviewer, product) within a batch."""
-    best = F.max(F.struct(*[F.col(c) for c in UPSERT_VALUES])).alias("__best")
-    return (
-        events.withColumn("__priority", F.lit(1))
-        .groupBy(USER, ITEM)
-        .agg(best)
-        .select(USER, ITEM, *[F.col(f"__best.{c}").alias(c) for c in UPSERT_VALUES])
-    )
+def feed_reviews(spark: SparkSession, store: Store) -> DataFrame:
+    """Accepted feed reviews stored so far."""
+    return feed.accepted(_events(spark, store))
 
 
-def upsert_interactions(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
-    """Record, per micro-batch, the newest accepted feed review of each pair it touches."""
-    events = feed.accepted_events(source)
-    sink = batch_writer({store.path(INTERACTION_UPDATES): _pair_winners})
-    return _start(events, store, "interactions_upsert", "append", sink, every)
+def feed_quarantine(spark: SparkSession, store: Store) -> DataFrame:
+    """Rejected feed events stored so far, with the reason."""
+    return feed.rejected(_events(spark, store))
 
 
-UPDATE_SCHEMA = (
-    "author_id string, product_id string, review_date date, __priority int, review_time timestamp, "
-    "event_id bigint, rating int, is_recommended double, skin_type string, skin_tone string"
-)
+# ---------------------------------------------------------------- interactions
 
 
-def _file_rows(interactions: DataFrame) -> DataFrame:
-    """Stored interactions in the shape of feed updates, with the lowest priority."""
-    return interactions.select(
-        USER,
-        ITEM,
-        "review_date",
-        F.lit(0).alias("__priority"),
-        F.lit(None).cast("timestamp").alias("review_time"),
-        F.lit(None).cast("bigint").alias("event_id"),
-        RATING,
-        "is_recommended",
-        "skin_type",
-        "skin_tone",
-    )
+MERGE_VALUES = ["review_date", "__priority", "review_time", "event_id", RATING, "is_recommended", "skin_type", "skin_tone"]
 
 
 def _newest_per_pair(rows: DataFrame) -> DataFrame:
-    """The winning row of each pair, in update shape (a partial aggregate)."""
-    best = F.max(F.struct(*[F.col(c) for c in UPSERT_VALUES])).alias("__best")
+    """The winning row of each (reviewer, product): a partial aggregate."""
+    best = F.max(F.struct(*[F.col(c) for c in MERGE_VALUES])).alias("__best")
     merged = rows.groupBy(USER, ITEM).agg(best)
-    return merged.select(USER, ITEM, *[F.col(f"__best.{c}").alias(c) for c in UPSERT_VALUES])
-
-
-def _base_and_updates(spark: SparkSession, store: Store, interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The newest compacted state (or the stored interactions) and the updates after it."""
-    log = read_batches(spark, store.path(INTERACTION_UPDATES), UPDATE_SCHEMA)
-    if store.has(COMPACTED):
-        base = store.read(COMPACTED)
-        upto = base.agg(F.max("__upto")).first()[0]
-        base = base.drop("__upto")
-        if upto is not None:
-            log = log.filter(F.col(BATCH) > upto)
-    else:
-        base = _file_rows(interactions)
-    columns = base.columns
-    return base, log.select(*columns)
+    return merged.select(USER, ITEM, *[F.col(f"__best.{c}").alias(c) for c in MERGE_VALUES])
 
 
 def merged_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> DataFrame:
-    """Stored interactions with feed updates applied: the newest review of each pair wins.
+    """Stored interactions with the feed's reviews merged in: the newest review of each pair wins.
 
     On equal days a feed review beats a file row; among feed reviews the
-    latest review_time, then the larger event id, wins. Applying a batch
-    twice changes nothing, since the merge takes a maximum. Only updates
-    newer than the latest compaction are merged at read time.
+    latest review_time, then the larger event id, wins. The merged state is
+    stored with the last batch it covers, so each call merges only the
+    batches since. Applying a batch twice changes nothing, since the merge
+    takes a maximum.
     """
-    base, updates = _base_and_updates(spark, store, interactions)
-    merged = _newest_per_pair(base.unionByName(updates))
-    return merged.select(
+    events = _events(spark, store)
+    newest = events.agg(F.max(BATCH)).first()[0]
+    covered = None
+    if store.has(MERGED):
+        state = store.read(MERGED)
+        covered = state.agg(F.max("__upto")).first()[0]
+        base = state.drop("__upto")
+        events = events.where(F.col(BATCH) > covered) if covered is not None else events
+    else:
+        base = interactions.withColumns(
+            {
+                "__priority": F.lit(0),
+                "review_time": F.lit(None).cast("timestamp"),
+                "event_id": F.lit(None).cast("bigint"),
+            }
+        ).select(USER, ITEM, *MERGE_VALUES)
+    if covered is None or (newest is not None and newest > covered):
+        updates = feed.accepted(events).withColumn("__priority", F.lit(1)).select(USER, ITEM, *MERGE_VALUES)
+        upto = F.lit(-1 if newest is None else newest).cast("bigint").alias("__upto")
+        base = store.write(_newest_per_pair(base.unionByName(updates)).select("*", upto), MERGED)
+    return base.select(
         USER,
         ITEM,
         RATING,
@@ -172,86 +149,29 @@ def merged_interactions(spark: SparkSession, store: Store, interactions: DataFra
     )
 
 
-def compact_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> None:
-    """Fold every recorded update into a new snapshot of the merged state.
-
-    The snapshot records the last batch it covers, so later reads merge only
-    newer batches and their cost stays bounded by the updates since.
-    """
-    log = read_batches(spark, store.path(INTERACTION_UPDATES), UPDATE_SCHEMA)
-    upto = log.agg(F.max(BATCH)).first()[0]
-    if upto is None:
-        return
-    base, updates = _base_and_updates(spark, store, interactions)
-    merged = _newest_per_pair(base.unionByName(updates))
-    covered = merged.withColumn("__upto", F.lit(upto).cast("int"))
-    store.write(covered, COMPACTED)
-
-
-# ---------------------------------------------------------------- running aggregates
-
-
-def daily_product_counts(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
-    """Running count and rating sum per (product, UTC day); late events update their own day."""
-    counts = (
-        feed.accepted_events(source)
-        .groupBy(ITEM, F.col("review_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum(RATING).alias("rating_sum"))
-    )
-    sink = batch_writer({store.path(DAILY_COUNTS): lambda b: b})
-    return _start(counts, store, "daily_product_counts", "update", sink, every)
-
-
-def read_daily_product_counts(spark: SparkSession, store: Store) -> DataFrame:
-    """Current count and mean rating per product and day."""
-    schema = "product_id string, day date, n_reviews bigint, rating_sum bigint"
-    log = read_batches(spark, store.path(DAILY_COUNTS), schema)
-    current = latest_per_key(log, [ITEM, "day"], ["n_reviews", "rating_sum"])
-    return current.select(
-        ITEM, "day", "n_reviews", mean_half_up(F.col("rating_sum"), F.col("n_reviews"), 3).alias("avg_rating")
-    )
+# ---------------------------------------------------------------- summaries
 
 
-def segment_product_counts(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
-    """Running count of accepted events per (event skin type, product)."""
-    counts = (
-        feed.accepted_events(source)
-        .filter(F.col("skin_type").isNotNull())
-        .groupBy("skin_type", ITEM)
-        .agg(F.count(F.lit(1)).alias("n_events"))
+def daily_product_counts(reviews: DataFrame) -> DataFrame:
+    """Count and mean rating per product and UTC day; late events count toward their own day."""
+    counts = reviews.groupBy(ITEM, F.col("review_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.sum(RATING).alias("__sum")
     )
-    sink = batch_writer({store.path(SEGMENT_COUNTS): lambda b: b})
-    return _start(counts, store, "segment_product_counts", "update", sink, every)
+    return counts.select(ITEM, "day", "n_reviews", mean_half_up(F.col("__sum"), F.col("n_reviews"), 3).alias("avg_rating"))
 
 
-def read_segment_top_products(spark: SparkSession, store: Store, k: int = 10) -> DataFrame:
-    """Current top ``k`` products per skin type by events, ties to the smaller product id."""
-    from pyspark.sql import Window
-
-    log = read_batches(spark, store.path(SEGMENT_COUNTS), "skin_type string, product_id string, n_events bigint")
-    current = latest_per_key(log, ["skin_type", ITEM], ["n_events"])
-    order = Window.partitionBy("skin_type").orderBy(F.col("n_events").desc(), F.col(ITEM).asc())
-    ranked = current.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+def segment_top_products(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` products per skin type by events, ties to the smaller product id."""
+    counts = reviews.where("skin_type IS NOT NULL").groupBy("skin_type", ITEM).agg(F.count(F.lit(1)).alias("n_events"))
+    order = Window.partitionBy("skin_type").orderBy(F.desc("n_events"), ITEM)
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("skin_type", F.col("rank").cast("int").alias("rank"), ITEM, "n_events")
 
 
-def author_activity(spark: SparkSession, store: Store, source: DataFrame, every: str | None = None):
-    """Running first review time and event count per feed author."""
-    per_author = (
-        feed.accepted_events(source)
-        .groupBy(USER)
-        .agg(F.min("review_time").alias("first_review_time"), F.count(F.lit(1)).alias("n_events"))
-    )
-    sink = batch_writer({store.path(AUTHOR_ACTIVITY): lambda b: b})
-    return _start(per_author, store, "author_activity", "update", sink, every)
-
-
-def read_new_reviewers(spark: SparkSession, store: Store, file_reviews: DataFrame) -> DataFrame:
-    """Feed authors with no review in the exported files."""
-    log = read_batches(spark, store.path(AUTHOR_ACTIVITY), "author_id string, first_review_time timestamp, n_events bigint")
-    current = latest_per_key(log, [USER], ["first_review_time", "n_events"])
-    known = file_reviews.select(USER).distinct()
-    return current.join(known, USER, "left_anti")
+def new_reviewers(reviews: DataFrame, file_reviews: DataFrame) -> DataFrame:
+    """Feed authors with no review in the exported files, with first review time and events."""
+    authors = reviews.groupBy(USER).agg(F.min("review_time").alias("first_review_time"), F.count(F.lit(1)).alias("n_events"))
+    return authors.join(file_reviews.select(USER).distinct(), USER, "left_anti")
 
 
 # ---------------------------------------------------------------- event-time windows

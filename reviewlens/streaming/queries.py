@@ -20,66 +20,54 @@ from reviewlens.streaming.feed import read_feed_stream
 REFRESHED_FEATURES = "product_features_refreshed"
 
 
-def _feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, Store]:
-    """The folder's feed as a stream, and the store kept for the folder."""
+def _ingested(spark: SparkSession, data_dir: str, needs: str | None = None) -> Store:
+    """The folder's store once all of its feed is ingested and the table ``needs`` exists."""
     inputs, store = workspace(spark, data_dir)
-    return read_feed_stream(spark, inputs.feed[0], max_files_per_trigger), store
+    if needs:
+        require(spark, store, inputs, needs)
+    path = inputs.feed[0]
+    generation = jobs.feed_generation(spark, store, path)
+    jobs.ingest_feed(spark, store, read_feed_stream(spark, path), generation=generation)
+    return store
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid feed events appended to the feed reviews table."""
-    source, store = _feed(spark, data_dir)
-    jobs.ingest_feed(spark, store, source)
-    return jobs.feed_reviews(spark, store)
+    """Distinct valid feed events appended to the stored events."""
+    return jobs.feed_reviews(spark, _ingested(spark, data_dir))
 
 
 def stream_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct feed events that cannot become reviews, with the reason."""
-    source, store = _feed(spark, data_dir)
-    jobs.ingest_feed(spark, store, source)
-    return jobs.feed_quarantine(spark, store)
-
-
-def _upserted(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Store]:
-    """Stored interactions with the feed merged in, after running the upsert job."""
-    inputs, store = workspace(spark, data_dir)
-    require(spark, store, inputs, batch_jobs.INTERACTIONS)
-    jobs.upsert_interactions(spark, store, read_feed_stream(spark, inputs.feed[0]))
-    return jobs.merged_interactions(spark, store, store.read(batch_jobs.INTERACTIONS)), store
+    return jobs.feed_quarantine(spark, _ingested(spark, data_dir))
 
 
 def stream_interactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored interactions with every accepted feed review merged in."""
-    merged, _ = _upserted(spark, data_dir)
-    return merged
+    store = _ingested(spark, data_dir, batch_jobs.INTERACTIONS)
+    return jobs.merged_interactions(spark, store, store.read(batch_jobs.INTERACTIONS))
 
 
 def refresh_product_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product statistics over the merged interactions; replaces the stored statistics."""
-    merged, store = _upserted(spark, data_dir)
+    store = _ingested(spark, data_dir, batch_jobs.INTERACTIONS)
+    merged = jobs.merged_interactions(spark, store, store.read(batch_jobs.INTERACTIONS))
     return store.write(item_stats(merged), REFRESHED_FEATURES)
 
 
 def stream_daily_product_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count and mean rating of feed reviews per product and UTC day."""
-    source, store = _feed(spark, data_dir)
-    jobs.daily_product_counts(spark, store, source)
-    return jobs.read_daily_product_counts(spark, store)
+    """Count and mean rating of feed reviews per product and UTC day."""
+    return jobs.daily_product_counts(jobs.feed_reviews(spark, _ingested(spark, data_dir)))
 
 
 def stream_segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current top 10 products per skin type by distinct feed events."""
-    source, store = _feed(spark, data_dir)
-    jobs.segment_product_counts(spark, store, source)
-    return jobs.read_segment_top_products(spark, store)
+    return jobs.segment_top_products(jobs.feed_reviews(spark, _ingested(spark, data_dir)))
 
 
 def stream_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed reviewers with no review in the exported files, with first review time and events."""
-    inputs, store = workspace(spark, data_dir)
-    require(spark, store, inputs, batch_jobs.REVIEWS)
-    jobs.author_activity(spark, store, read_feed_stream(spark, inputs.feed[0]))
-    return jobs.read_new_reviewers(spark, store, store.read(batch_jobs.REVIEWS))
+    store = _ingested(spark, data_dir, batch_jobs.REVIEWS)
+    return jobs.new_reviewers(jobs.feed_reviews(spark, store), store.read(batch_jobs.REVIEWS))
 
 
 def hourly_counts_from_landing(spark: SparkSession, landing: str, store: Store, delay: str = "2 days") -> DataFrame:

@@ -1,23 +1,26 @@
-"""Idempotent micro-batch sinks and merge-on-read of keyed updates.
+"""Idempotent micro-batch sinks.
 
 Every micro-batch is written to its own ``batch_id=<n>`` folder with
 overwrite. After a failure, Structured Streaming replays the same batch id
-with the same input offsets and the same state version, so the replay
-replaces the partial output instead of adding to it: each event is applied
-once. Keyed results (running counts, upserts) are logs of changed keys per
-batch; the current value of a key is its row from the latest batch, found
-with one aggregate when the table is read.
+with the same input, so the replay replaces the partial output instead of
+adding to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.store import path_exists
+from reviewlens.streaming.feed import RECEIVED_DAY
+
 BATCH = "batch_id"
 
+# Batch numbers keep rising when a feed is streamed anew.
+BATCHES_PER_GENERATION = 1_000_000_000
+
 
 def batch_path(path: str, batch_id: int) -> str:
     """Folder of one micro-batch's output."""
@@ -48,16 +51,31 @@ def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callab
     return write
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches of a table; an empty table if no batch has been written yet."""
-    from reviewlens.store import path_exists
+def new_event_writer(path: str, schema: str, generation: int) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that adds a batch's events to the table at ``path``, each event once.
 
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + f", {BATCH} int")
-    return spark.read.parquet(path)
+    A redelivered event is an exact copy and so has the same received day:
+    only the stored days that the batch touches are compared. What an earlier
+    try of the same batch wrote does not count as stored.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, number = batch.sparkSession, generation * BATCHES_PER_GENERATION + batch_id
+        batch = batch.dropDuplicates(["event_id"]).persist()
+        try:
+            days = [row[0] for row in batch.select(RECEIVED_DAY).distinct().collect()]  # one row for each day
+            stored = read_batches(spark, path, schema).where(F.col(RECEIVED_DAY).isin(days) & (F.col(BATCH) != number))
+            fresh = batch.join(stored.select("event_id"), "event_id", "left_anti")
+            fresh.write.mode("overwrite").partitionBy(RECEIVED_DAY).parquet(batch_path(path, number))
+        finally:
+            batch.unpersist()
+
+    return write
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Current value of each key: the row of its latest batch."""
-    newest = F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("__latest")
-    return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All batches of a table; an empty table if no batch has been written yet."""
+    schema = f"{schema}, {BATCH} bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

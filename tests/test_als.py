@@ -88,20 +88,31 @@ def test_coverage_is_a_share(planted):
     assert row.mean_item_popularity > 0
 
 
-def test_broadcast_and_blocked_scoring_agree(planted, monkeypatch):
+def test_item_blocks_change_nothing(planted, monkeypatch):
     model, train, test = planted
-    in_tasks = spark_rows(als.recommend_als(model, test, train).select("user_idx", "rank", "item_idx"))
-    monkeypatch.setattr(als, "BROADCAST_ITEMS", 0)
-    blocked = spark_rows(als.recommend_als(model, test, train).select("user_idx", "rank", "item_idx"))
-    assert in_tasks == blocked
+    for recommend in (lambda: als.recommend_als(model, test, train), lambda: als.recommend_all_unseen(model, train)):
+        monkeypatch.undo()
+        whole = spark_rows(recommend().select("user_idx", "rank", "item_idx"))
+        monkeypatch.setattr(als, "ITEMS_PER_BLOCK", 37)
+        assert spark_rows(recommend().select("user_idx", "rank", "item_idx")) == whole
 
 
-def test_ties_go_to_the_smaller_item(spark):
-    import numpy as np
+def test_ties_go_to_the_smaller_item_across_blocks(spark, monkeypatch):
+    class Model:
+        """A made-up model in which every item scores the same."""
 
-    # A made-up model where every item scores the same for user 0.
-    ids = np.arange(5, dtype=np.int64)
-    shared = spark.sparkContext.broadcast((ids, np.ones((5, 2), dtype=np.float32)))
-    rows = spark.createDataFrame([(0, [0.0, 0.0], [3])], "user_idx int, features array<float>, __seen array<int>")
-    got = rows.mapInPandas(als._scorer(shared, 3, None), "user_idx int, rank int, item_idx int, score float").collect()
-    assert [(r.rank, r.item_idx) for r in got] == [(1, 0), (2, 1), (3, 2)]
+        userFactors = spark.createDataFrame([(0, [1.0, 1.0])], "id int, features array<float>")
+        itemFactors = spark.createDataFrame([(i, [1.0, 1.0]) for i in range(7)], "id int, features array<float>")
+
+    monkeypatch.setattr(als, "ITEMS_PER_BLOCK", 2)
+    train = spark.createDataFrame([(0, 1), (0, 4)], "user_idx int, item_idx int")
+    got = als.recommend_all_unseen(Model, train, k=3).collect()
+    assert sorted((r.rank, r.item_idx) for r in got) == [(1, 0), (2, 2), (3, 3)]
+    got = als.recommend_als(Model, train, train, k=3, n=4).collect()
+    assert sorted((r.rank, r.item_idx) for r in got) == [(1, 0), (2, 2), (3, 3)]
+
+
+def test_block_pairs_stay_bounded():
+    assert als.block_counts(0) == (10, 10)
+    assert als.block_counts(50_000_000) == (100, 10)
+    assert als.block_counts(10**12) == (1000, 10)

@@ -40,6 +40,9 @@ def test_decimal_number(spark, text, expected):
         ("2023-02-01 10:00:00", datetime.date(2023, 2, 1)),
         ("2023-02-01T10:00:00", datetime.date(2023, 2, 1)),
         ("2023-02", datetime.date(2023, 2, 1)),
+        ("2023 spring", None),
+        ("2023-02-01 unknown", None),
+        ("2023-02-01 25:00:00", None),
         ("2023", datetime.date(2023, 1, 1)),
         ("2021-02-30", None),
         ("02/01/2023", None),

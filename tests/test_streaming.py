@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -33,47 +37,67 @@ def _expected(data_root: str, name: str):
     return duckdb_rows(REFERENCE_SQL[name], f"{data_root}/odd")[1]
 
 
-def test_stop_and_restart_matches_one_pass(spark, data_root, sliced, scratch_dir):
-    landing = scratch_dir + "/landing"
-    store = Store(spark, scratch_dir + "/store")
-    _land(sliced, landing, range(1, 3))
-    jobs.ingest_feed(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
-    jobs.upsert_interactions(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
+def _ingest(spark, store, landing, per_trigger=1):
+    generation = jobs.feed_generation(spark, store, landing)
+    jobs.ingest_feed(spark, store, read_feed_stream(spark, landing, per_trigger), generation=generation)
+
+
+def _assert_all(spark, store, data_root, interactions):
+    """Every table derived from the feed is what the whole feed gives."""
+    reviews = jobs.feed_reviews(spark, store)
+    tables = {
+        "stream_feed_ingest": reviews,
+        "stream_rejected_events": jobs.feed_quarantine(spark, store),
+        "stream_interactions_upsert": jobs.merged_interactions(spark, store, interactions),
+        "stream_daily_product_counts": jobs.daily_product_counts(reviews),
+        "stream_segment_top_products": jobs.segment_top_products(reviews),
+    }
+    for name, table in tables.items():
+        assert first_difference(spark_rows(table), _expected(data_root, name)) is None, name
+
+
+@pytest.fixture(scope="module")
+def interactions(spark, data_root):
     from reviewlens.plans import queries
 
-    interactions = queries._interactions(spark, f"{data_root}/odd")
-    jobs.compact_interactions(spark, store, interactions)
-    # The jobs stopped; more files land, and they restart from their checkpoints.
-    _land(sliced, landing, range(3, PARTS + 1))
-    jobs.ingest_feed(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
-    jobs.upsert_interactions(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=1))
-    assert first_difference(spark_rows(jobs.feed_reviews(spark, store)), _expected(data_root, "stream_feed_ingest")) is None
-    assert first_difference(
-        spark_rows(jobs.feed_quarantine(spark, store)), _expected(data_root, "stream_rejected_events")
-    ) is None
-    merged = jobs.merged_interactions(spark, store, interactions)
-    assert first_difference(spark_rows(merged), _expected(data_root, "stream_interactions_upsert")) is None
-
-
-def test_batch_sizes_do_not_change_results(spark, data_root, sliced, scratch_dir):
-    landing = scratch_dir + "/landing"
-    _land(sliced, landing, range(1, PARTS + 1))
-    for per_trigger in (1, 3):
-        store = Store(spark, f"{scratch_dir}/store{per_trigger}")
-        jobs.daily_product_counts(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=per_trigger))
-        jobs.segment_product_counts(spark, store, read_feed_stream(spark, landing, max_files_per_trigger=per_trigger))
-        got = spark_rows(jobs.read_daily_product_counts(spark, store))
-        assert first_difference(got, _expected(data_root, "stream_daily_product_counts")) is None
-        top = spark_rows(jobs.read_segment_top_products(spark, store))
-        assert first_difference(top, _expected(data_root, "stream_segment_top_products")) is None
+    return queries._interactions(spark, f"{data_root}/odd")
+
+
+@pytest.mark.parametrize("order", [(1, 2, 3, 4), (4, 3, 2, 1)], ids=["oldest first", "newest first"])
+def test_arrival_order_and_restarts_change_nothing(spark, data_root, sliced, scratch_dir, interactions, order):
+    landing, store = scratch_dir + "/landing", Store(spark, scratch_dir + "/store")
+    _land(sliced, landing, order[:2])
+    _ingest(spark, store, landing)
+    jobs.merged_interactions(spark, store, interactions)
+    # More files land, and the stream and the merge go on from where they were.
+    _land(sliced, landing, order[2:])
+    _ingest(spark, store, landing)
+    _assert_all(spark, store, data_root, interactions)
+
+
+def test_replaced_file_is_new_input(spark, data_root, sliced, scratch_dir, interactions):
+    parts = [scratch_dir + "/part", scratch_dir + "/whole"]
+    _land(sliced, parts[0], [2])
+    _land(sliced, parts[1], [1])
+    for i in (2, 3, 4):
+        _land(sliced, parts[1], [i])
+    spark.read.parquet(parts[1]).coalesce(1).write.parquet(parts[1] + "-one")
+    os.mkdir(scratch_dir + "/feed")
+    feed, store = scratch_dir + "/feed/feed.parquet", Store(spark, scratch_dir + "/store")
+    shutil.copy(glob.glob(parts[0] + "/*.parquet")[0], feed)
+    _ingest(spark, store, feed)
+    assert jobs.feed_reviews(spark, store).count() < len(_expected(data_root, "stream_feed_ingest"))
+    shutil.copy(glob.glob(parts[1] + "-one/*.parquet")[0], feed)
+    _ingest(spark, store, feed)
+    _assert_all(spark, store, data_root, interactions)
 
 
 def test_rerun_applies_nothing_twice(spark, data_root, scratch_dir):
     store = Store(spark, scratch_dir + "/store")
     feed = f"{data_root}/odd/review_feed.parquet"
-    jobs.ingest_feed(spark, store, read_feed_stream(spark, feed))
+    _ingest(spark, store, feed)
     before = spark_rows(jobs.feed_reviews(spark, store))
-    jobs.ingest_feed(spark, store, read_feed_stream(spark, feed))
+    _ingest(spark, store, feed)
     assert spark_rows(jobs.feed_reviews(spark, store)) == before
 
 
