@@ -172,7 +172,7 @@ def mixture_weights(cells: np.ndarray, counts: np.ndarray, floor: float, rounds:
     for _ in range(rounds):
         share = estimates * weights[bucket]
         share *= (counts / share.sum(1))[:, None]
-        totals = np.column_stack([np.bincount(bucket, s, 64) for s in share.T])
+        totals = np.column_stack([np.bincount(bucket, s, 64) for s in share.T]).astype(float)
         # One word's worth of doubt keeps every estimate alive; a context never seen has no pairs.
         totals += 1 / 3
         totals[0, 0] = 0

@@ -199,20 +199,24 @@ def mixed_texts(
         F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("__ranges"),
         F.sum(F.col("to_word") - F.col("from_word")).alias("__taken"),
     )
-    keys = ["__id", "text_hash", "__copy"]
+    keys = ["__id", "__hash", "__copy"]
     places = mix.documents.select(
-        "__row", F.col(id_col).alias("__id"), "text_hash", "size", copy_number(id_col, "text_hash").alias("__copy")
+        "__row",
+        F.col(id_col).alias("__id_"),
+        F.col("text_hash").alias("__hash_"),
+        F.col("size").alias("__size"),
+        copy_number(id_col, "text_hash").alias("__copy_"),
     )
-    taken = places.join(ranges, "__row").select(*[F.col(k).alias(f"{k}_") for k in keys], "size", "__ranges", "__taken")
-    rows = docs.withColumns({"__id": F.col(id_col), "text_hash": F.xxhash64(text_col)})
-    rows = rows.withColumn("__copy", copy_number("__id", "text_hash"))
-    same = [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys]
-    words = F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))
+    taken = places.join(ranges, "__row").drop("__row")
+    rows = docs.withColumns({"__id": F.col(id_col), "__hash": F.xxhash64(text_col)})
+    rows = rows.withColumn("__copy", copy_number("__id", "__hash"))
+    rows = rows.join(taken, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys])
+    in_part = F.col("__taken") < F.col("__size")
+    rows = rows.withColumn("__words", F.when(in_part, F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))))
     part = F.aggregate(
         "__ranges",
         F.array().cast("array<string>"),
         lambda all_, r: F.concat(all_, F.slice("__words", (r.from_word + 1).cast("int"), (r.to_word - r.from_word).cast("int"))),
     )
-    rows = rows.join(taken, same).withColumn("__words", F.when(F.col("__taken") < F.col("size"), words))
-    text = F.when(F.col("__taken") < F.col("size"), F.array_join(part, " ")).otherwise(F.col(text_col))
+    text = F.when(in_part, F.array_join(part, " ")).otherwise(F.col(text_col))
     return rows.withColumn(text_col, text).select(*docs.columns)

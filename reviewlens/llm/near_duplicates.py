@@ -174,8 +174,8 @@ def _candidate_links(sets: DataFrame, count: int, runs: int, least: float) -> Da
             return _all(out, _bucket_links(filed, max(1, count * runs // 20_000), least))
         out.append(_bucket_links(filed.join(large, "bucket", "left_anti"), max(1, count * runs // 20_000), least))
         # Two further tokens each, so that a similar pair keeps about one meeting or more.
-        places = [(17 * turn + 5) % _TOKENS, (17 * turn + 29) % _TOKENS]
-        split = F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.expr(f"substring(tokens, {p + 1}, 1)").alias("t")) for p in places]))
+        places = [F.pmod(F.xxhash64("bucket", F.lit(2 * turn + i)), F.lit(_TOKENS)).cast("int") for i in range(2)]
+        split = F.explode(F.array(*[F.struct(p.alias("p"), F.substring("tokens", p + 1, F.lit(1)).alias("t")) for p in places]))
         filed = filed.join(large.select("bucket"), "bucket").withColumn("by", split)
         filed = saved(
             filed.select(F.xxhash64("bucket", "by.p", "by.t").alias("bucket"), "item", "tokens").distinct(), "split-buckets"

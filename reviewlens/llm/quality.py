@@ -95,12 +95,12 @@ class FactorisationMachine:
     def fit(
         cls, x: Features, label: np.ndarray, width: int, rank: int, rounds: int, decay: float, seed: int
     ) -> FactorisationMachine:
-        """Logistic loss, by adaptive steps over mini-batches."""
+        """Logistic loss, by adaptive steps over mini-batches; few rows are gone over more often."""
         rng = np.random.default_rng(seed)
         size = width + len(STRUCTURE)
         table = np.column_stack([np.zeros(size), rng.normal(0, 0.05, (size, rank))]).astype(np.float32)
         spread = np.full_like(table, 1e-4)
-        for _ in range(rounds):
+        for _ in range(max(rounds, min(100, 40_000 // len(label)))):
             for some in np.array_split(rng.permutation(len(label)), max(1, len(label) // 256)):
                 part = _take(x, some)
                 machine = cls(table[:, 0], table[:, 1:], width)
