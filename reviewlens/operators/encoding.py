@@ -17,10 +17,13 @@ from reviewlens.columns import ITEM, ITEM_IDX, USER, USER_IDX
 from reviewlens.operators.numbering import number_rows
 
 
-def id_dictionary(interactions: DataFrame, id_col: str) -> DataFrame:
-    """``(id, idx, n)``: every distinct id with its interaction count and dense index."""
+def id_dictionary(interactions: DataFrame, id_col: str, by_count: bool = True) -> DataFrame:
+    """``(id, idx, n)``: every distinct id with its interaction count and dense index.
+
+    Without ``by_count`` the index follows the ids' own order.
+    """
     counts = interactions.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    numbered = number_rows(counts, [F.col("n").desc(), F.col("id").asc()], name="__rn")
+    numbered = number_rows(counts, [F.col("n").desc()] * by_count + [F.col("id").asc()], name="__rn")
     return numbered.select("id", (F.col("__rn") - 1).cast("int").alias("idx"), "n")
 
 

@@ -8,10 +8,13 @@ and a stopped run can resume from the first stage whose outputs are missing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.columns import (
+    DATE,
     ITEM,
     METHOD_ALS,
     METHOD_GLOBAL,
@@ -19,6 +22,7 @@ from reviewlens.columns import (
     MIN_REVIEWS,
     REPORT_TOP_N,
     USER,
+    USER_SEGMENT,
 )
 from reviewlens.operators import als as als_ops
 from reviewlens.operators.clean import conform_catalog, ingest_reviews, rejected_reviews
@@ -36,7 +40,7 @@ from reviewlens.operators.reports import (
     rating_distribution,
     top_items_by_segment,
 )
-from reviewlens.operators.split import leave_last_out
+from reviewlens.operators.split import leave_last_out, split_by_cutoff
 from reviewlens.operators.stats import enrich_items, item_stats, segment_item_stats
 from reviewlens.sources.csv import read_report, write_ordered_csv
 from reviewlens.sources.raw import RawInputs, read_raw_catalog, read_raw_reviews
@@ -204,6 +208,26 @@ def evaluate_stage(spark: SparkSession, store: Store) -> DataFrame:
     return results
 
 
+def backtest_step(store: Store, cutoff: str) -> DataFrame:
+    """Hit positions of the three recommenders on the split at ``cutoff``, all learned from its train rows.
+
+    Products are numbered in the order of their ids, so that ties go to the smaller id.
+    """
+    interactions = store.read(INTERACTIONS)
+    before = interactions.where(F.col(DATE) < F.to_date(F.lit(cutoff)))
+    segments = user_features(before).select(USER, USER_SEGMENT)
+    users = id_dictionary(before, USER)
+    items = id_dictionary(interactions, ITEM, by_count=False)
+    split = split_by_cutoff(interactions, cutoff).drop(USER_SEGMENT).join(segments, USER)
+    split = store.write(encode_ids(split, users, items), f"backtest/{cutoff}", partition_by=["split"])
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    recs = {METHOD_GLOBAL: recommend_popular(test, train), METHOD_SEGMENT: recommend_by_segment(test, train)}
+    if not test.isEmpty():
+        recs[METHOD_ALS] = als_ops.recommend_als(als_ops.fit_als(train), test, train)
+    hits = [hit_positions(test, rec, method) for method, rec in recs.items()]
+    return store.write(reduce(DataFrame.unionByName, hits), f"backtest_hits/{cutoff}")
+
+
 # ---------------------------------------------------------------- export
 
 

@@ -1,7 +1,8 @@
 """Named queries over a folder of raw export tables.
 
 Each query takes a session and the folder holding ``review_rows``,
-``product_catalog`` and ``review_feed`` and returns a DataFrame. Queries that
+``product_catalog`` and ``review_feed``, or the CSV exports, and returns a
+DataFrame. Queries that
 describe a stage of the pipeline run that stage and replace its stored
 tables; queries that need an earlier stage's outputs (the split, the model)
 make sure those exist in the store for the same inputs, running the stage if
@@ -34,6 +35,7 @@ from reviewlens.columns import (
 )
 from reviewlens.operators import als as als_ops
 from reviewlens.operators import profiling, reports, sketches, stats
+from reviewlens.operators.affinity import also_reviewed
 from reviewlens.operators.clean import (
     catalog_duplicate_ids as duplicate_listings,
     ingest_reviews as clean_reviews,
@@ -63,7 +65,7 @@ from reviewlens.plans import jobs
 from reviewlens.plans.pipeline import require, run_pipeline
 from reviewlens.sources.csv import read_csv_shards, write_csv_shards
 from reviewlens.sources.raw import RawInputs, read_raw_catalog, read_raw_reviews
-from reviewlens.store import Store
+from reviewlens.store import Store, path_exists
 
 SPLIT_COLUMNS = [
     "author_id",
@@ -82,9 +84,15 @@ SPLIT_COLUMNS = [
 ]
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> RawInputs:
+    """Raw inputs of a folder: its tables, or its CSV exports where it has no tables."""
+    tables = RawInputs.from_folder(data_dir)
+    return tables if path_exists(spark, tables.reviews[0]) else RawInputs.from_folder(data_dir, "csv")
+
+
 def workspace(spark: SparkSession, data_dir: str) -> tuple[RawInputs, Store]:
     """Raw inputs of a folder and the store kept for them."""
-    inputs = RawInputs.from_folder(data_dir)
+    inputs = _inputs(spark, data_dir)
     label = os.path.basename(data_dir.rstrip("/")) or "data"
     return inputs, Store.for_inputs(spark, inputs.all_paths(), label)
 
@@ -130,7 +138,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review lines, clean review rows and catalog rows."""
-    inputs = RawInputs.from_folder(data_dir)
+    inputs = _inputs(spark, data_dir)
     raw = read_raw_reviews(spark, inputs)
     return profiling.ingest_audit(raw, clean_reviews(raw), read_raw_catalog(spark, inputs))
 
@@ -153,7 +161,7 @@ def rejected_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and out-of-range counts of rating, flag and date text."""
-    return review_field_profile(read_raw_reviews(spark, RawInputs.from_folder(data_dir)))
+    return review_field_profile(read_raw_reviews(spark, _inputs(spark, data_dir)))
 
 
 def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -525,3 +533,37 @@ def recommendation_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of a product the reviewer already reviewed on an earlier day, with the rating change."""
     return repeated_reviews(_reviews(spark, data_dir))
+
+
+def also_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the 10 products that most share its reviewers."""
+    return also_reviewed(_interactions(spark, data_dir))
+
+
+BACKTEST_CUTOFFS = ("2020-01-01", "2021-01-01", "2022-01-01")
+
+
+def backtest_recommenders(
+    spark: SparkSession, data_dir: str, cutoffs: tuple[str, ...] = BACKTEST_CUTOFFS
+) -> DataFrame:
+    """Recall@10 and NDCG@10 of all three recommenders, each learned from what came before a cutoff day.
+
+    One row for each cutoff, scored on every returning reviewer's first
+    interaction from that day on.
+    """
+    inputs, store = workspace(spark, data_dir)
+    require(spark, store, inputs, jobs.INTERACTIONS)
+    hits = None
+    for cutoff in cutoffs:
+        part = jobs.backtest_step(store, cutoff).withColumn("cutoff", F.to_date(F.lit(cutoff)))
+        hits = part if hits is None else hits.unionByName(part)
+    metrics = ranking_metrics(hits, by=("cutoff", "method"), with_count=True)
+    out = spark.createDataFrame([(c,) for c in cutoffs], "cutoff string").select(F.to_date("cutoff").alias("cutoff"))
+    names = {METHOD_GLOBAL: "popular", METHOD_SEGMENT: "segment", METHOD_ALS: "model"}
+    values = [
+        F.max(F.when(F.col("method") == method, F.col(metric))).alias(f"{name}_{metric}")
+        for method, name in names.items()
+        for metric in ("recall_at_10", "ndcg_at_10")
+    ]
+    by_cutoff = metrics.groupBy("cutoff").agg(F.max("n_test").alias("n_test"), *values)
+    return out.join(by_cutoff, "cutoff", "left").fillna(0, ["n_test"])

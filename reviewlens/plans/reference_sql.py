@@ -520,3 +520,22 @@ REFERENCE_SQL["segment_product_lift"] = _with(
          FROM interactions WHERE user_skin_type IS NOT NULL GROUP BY user_skin_type, product_id
        )""",
 )
+
+REFERENCE_SQL["also_reviewed_products"] = _with(
+    INTERACTIONS_SQL,
+    """, reviewers AS (SELECT product_id, count(*) AS n FROM interactions GROUP BY product_id),
+       pairs AS (
+         SELECT a.product_id, b.product_id AS also_product_id, count(*) AS n_both,
+                count(*) FILTER (WHERE a.review_date = b.review_date) AS n_same_day
+         FROM interactions a JOIN interactions b ON a.author_id = b.author_id AND a.product_id <> b.product_id
+         GROUP BY ALL
+       ),
+       scored AS (
+         SELECT p.*, n_both / (x.n + y.n - n_both) AS score
+         FROM pairs p JOIN reviewers x ON x.product_id = p.product_id JOIN reviewers y ON y.product_id = also_product_id
+       )
+       SELECT product_id, CAST(row_number() OVER best AS INTEGER) AS rank, also_product_id, score, n_both, n_same_day
+       FROM scored
+       WINDOW best AS (PARTITION BY product_id ORDER BY score DESC, also_product_id)
+       QUALIFY row_number() OVER best <= 10""",
+)

@@ -10,8 +10,9 @@ rejected rather than silently misread by position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.columns import string_schema
@@ -39,46 +40,20 @@ class ShardHeaderError(ValueError):
     """A set of CSV shards whose headers disagree, or lack a required column."""
 
 
-def _first_line_reader():
-    """A task function reading each listed file's header fields from its first line only."""
-
-    def read(batches):
-        """Header fields of every listed file."""
-        import csv as csv_text
-        import io
-
-        import pandas as pd
-        from pyarrow import fs as arrow_fs
-
-        for batch in batches:
-            headers = []
-            for path in batch["shard"]:
-                if path.startswith("file:/") and not path.startswith("file://"):
-                    path = "file://" + path[len("file:") :]
-                filesystem, inner = arrow_fs.FileSystem.from_uri(path)
-                with filesystem.open_input_stream(inner) as stream:
-                    line = io.TextIOWrapper(stream, encoding="utf-8-sig", newline="").readline()
-                fields = next(csv_text.reader([line.rstrip("\r\n")], quotechar='"', doublequote=True), [])
-                headers.append(",".join(fields))
-            yield pd.DataFrame({"shard": batch["shard"], "header": headers})
-
-    return read
-
-
 def shard_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per shard: its path, its header and whether it matches the first shard's.
 
-    Headers are read by tasks, one first line per file, in a single job.
+    Spark's own reader takes the header from a file's first line, on any file system.
     """
+
+    def header(file: str) -> str:
+        return ",".join(spark.read.options(**CSV_OPTIONS).csv(file).columns)
+
     files = [f for p in paths for f in list_files(spark, p)]
-    listed = spark.createDataFrame([(i, f) for i, f in enumerate(files)], "__i long, shard string")
-    slices = max(1, min(len(files) // 64 + 1, spark.sparkContext.defaultParallelism))
-    read = listed.repartition(slices).select("shard").mapInPandas(_first_line_reader(), "shard string, header string")
-    headers = listed.join(read, "shard")
-    # One row per file: a window over the whole listing is bounded by it.
-    expected = F.max(F.when(F.col("__i") == 0, F.col("header"))).over(Window.partitionBy())
-    out = headers.select("shard", "header", expected.alias("expected"))
-    return out.withColumn("matches", F.col("header") == F.col("expected"))
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(header, files))
+    rows = [(file, found, headers[0], found == headers[0]) for file, found in zip(files, headers)]
+    return spark.createDataFrame(rows, "shard string, header string, expected string, matches boolean")
 
 
 def check_shard_headers(spark: SparkSession, paths: list[str], required: tuple[str, ...]) -> list[str]:

@@ -182,14 +182,13 @@ def hourly_counts_with_watermark(
 ):
     """Hourly review counts per product, final once the watermark passes the hour.
 
-    Events whose review time is behind the watermark (the latest review time
-    seen minus ``delay``) are dropped, so each hour's count is written once.
+    The watermark is the latest review time of a valid event minus ``delay``.
+    Events of hours that it has passed are dropped, so each hour's count is
+    written once.
     """
-    events = source.withWatermark("review_time", delay).dropDuplicatesWithinWatermark(["event_id"])
-    valid = events.filter(feed.rejection(F.col("rating")).isNull())
-    counts = valid.groupBy(F.window("review_time", "1 hour").alias("hour"), ITEM).agg(
-        F.count(F.lit(1)).alias("n_reviews")
-    )
+    valid = source.filter(feed.rejection(F.col("rating")).isNull()).withWatermark("review_time", delay)
+    events = valid.withColumn("hour", F.window("review_time", "1 hour")).dropDuplicates(["event_id", "hour"])
+    counts = events.groupBy("hour", ITEM).agg(F.count(F.lit(1)).alias("n_reviews"))
     flat = counts.select(
         ITEM, F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "n_reviews"
     )

@@ -71,11 +71,11 @@ def stream_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counts_from_landing(spark: SparkSession, landing: str, store: Store, delay: str = "2 days") -> DataFrame:
-    """Hourly counts per product over feed files landing in a folder, one file per trigger.
+    """Hourly counts per product over the feed files that have landed in a folder so far.
 
-    Events more than ``delay`` behind the latest review time seen when they
-    arrive are dropped; each closed hour is written once.
+    Call it after each delivery. Hours that ended ``delay`` before the latest
+    review time are then final: they are written once, and later events of
+    theirs are dropped.
     """
-    source = read_feed_stream(spark, landing, max_files_per_trigger=1)
-    jobs.hourly_counts_with_watermark(spark, store, source, delay)
+    jobs.hourly_counts_with_watermark(spark, store, read_feed_stream(spark, landing), delay)
     return jobs.read_hourly_counts(spark, store)
