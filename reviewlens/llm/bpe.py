@@ -130,8 +130,9 @@ def encode(
     kind = rows.schema["id"].dataType.simpleString()
 
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = [_units(text.decode()) for text in texts_of(block)]
-        words = _words({u for units in texts for u in units})
+        known: dict[str, str] = {}  # one string for each distinct unit, however often it occurs
+        texts = [list(map(known.setdefault, units, units)) for units in (_units(t.decode()) for t in texts_of(block))]
+        words = _words(set(known))
         asked = _dealt({w for own in words.values() for w in own}, parts)
         ids: dict[bytes, bytes] = {}
         for part, counts, found in zip(*(answers[c].to_pylist() for c in ("part", "counts", "ids"))):
