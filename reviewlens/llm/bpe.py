@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -66,21 +66,22 @@ def _units(text: str) -> list[str]:
     return _WORD.findall(text)
 
 
-def _words(units: set[str]) -> dict[str, list[str]]:
-    """The words of each unit: more than one where it holds a line break."""
-    return {u: _WORD.findall(u) for u in units}
+def _compound(units: Iterable[str]) -> dict[str, list[str]]:
+    """The words of those units that hold several, as around a line break; any other unit is a word."""
+    return {u: words for u in units if len(words := _WORD.findall(u)) > 1}
 
 
-def _dealt(words: set[str], parts: int) -> list[list[bytes]]:
-    """The distinct words in the order in which their parts are asked for them."""
-    out: list[list[bytes]] = [[] for _ in range(parts)]
-    for word in sorted(w.encode() for w in words):
+def _dealt(units: Iterable[str], compound: dict[str, list[str]], parts: int) -> list[list[str]]:
+    """The units' distinct words in the order in which their parts are asked for them."""
+    words = {u for u in units if u not in compound}.union(*compound.values())
+    out: list[list[str]] = [[] for _ in range(parts)]
+    for word in sorted(words):
         out[xxhash.xxh3_64_intdigest(word) % parts].append(word)
     return out
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 16 << 20
+    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20
 ) -> DataFrame:
     """Per document its token ids, as little-endian unsigned 32-bit integers in one binary column.
 
@@ -96,13 +97,13 @@ def encode(
         units: set[str] = set()
         for text in texts_of(block):
             units.update(_units(text.decode()))
-        asked = _dealt({w for words in _words(units).values() for w in words}, parts)
+        asked = _dealt(units, _compound(units), parts)
         return pa.table(
             {
                 "part": pa.array(range(parts), pa.int32()),
                 "block": pa.array([block["block"][0].as_py()] * parts, pa.int32()),
                 "sizes": pa.array([pack_numbers(np.array([len(w) for w in words], np.uint64)) for words in asked], pa.binary()),
-                "letters": pa.array([b"".join(words) for words in asked], pa.binary()),
+                "letters": pa.array(["".join(words) for words in asked], pa.string()),
             }
         )
 
@@ -114,7 +115,7 @@ def encode(
             for at, end in zip([0, *ends], ends):
                 word = letters[at:end]
                 if word not in known:
-                    known[word] = encoding.encode_ordinary(word.decode())
+                    known[word] = tuple(encoding.encode_ordinary(word))
                 found.append(known[word])
             counts.append(pack_numbers(np.array([len(x) for x in found], np.uint64)))
             ids.append(pack_numbers(np.array([i for x in found for i in x], np.uint64)))
@@ -132,18 +133,18 @@ def encode(
     def assemble(block: pa.Table, answers: pa.Table) -> pa.Table:
         known: dict[str, str] = {}  # one string for each distinct unit, however often it occurs
         texts = [list(map(known.setdefault, units, units)) for units in (_units(t.decode()) for t in texts_of(block))]
-        words = _words(set(known))
-        asked = _dealt({w for own in words.values() for w in own}, parts)
-        ids: dict[bytes, bytes] = {}
+        compound = _compound(known)
+        asked = _dealt(known, compound, parts)
+        ids: dict[str, bytes] = {}
         for part, counts, found in zip(*(answers[c].to_pylist() for c in ("part", "counts", "ids"))):
             flat = unpack_numbers(found).astype("<u4").tobytes()
             ends = (4 * np.cumsum(unpack_numbers(counts), dtype=np.int64)).tolist()
             ids.update(zip(asked[part], (flat[a:b] for a, b in zip([0, *ends], ends))))
-        by_unit = {u: b"".join(ids[w.encode()] for w in own) for u, own in words.items()}
-        found = [b"".join(map(by_unit.__getitem__, units)) for units in texts]
+        ids.update({u: b"".join(map(ids.__getitem__, words)) for u, words in compound.items()})
+        found = [b"".join(map(ids.__getitem__, units)) for units in texts]
         return pa.table({id_col: block["id"], "ids": pa.array(found, pa.binary())})
 
-    asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, sizes binary, letters binary")
+    asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, sizes binary, letters string")
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, counts binary, ids binary")
     return (
         rows.groupBy("block")
