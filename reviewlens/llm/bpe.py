@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,22 +99,24 @@ def encode(
         for text in texts_of(block):
             units.update(_units(text.decode()))
         asked = _dealt(units, _compound(units), parts)
+        squeeze = zstandard.ZstdCompressor().compress
         return pa.table(
             {
                 "part": pa.array(range(parts), pa.int32()),
                 "block": pa.array([block["block"][0].as_py()] * parts, pa.int32()),
                 "sizes": pa.array([pack_numbers(np.array([len(w) for w in words], np.uint64)) for words in asked], pa.binary()),
-                "letters": pa.array(["".join(words) for words in asked], pa.string()),
+                "letters": pa.array([squeeze("".join(words).encode()) for words in asked], pa.binary()),
             }
         )
 
     def answer(part: pa.Table) -> pa.Table:
         encoding, known, counts, ids = shared.value.encoding, {}, [], []
+        expand = zstandard.ZstdDecompressor().decompress
         for sizes, letters in zip(part["sizes"].to_pylist(), part["letters"].to_pylist()):
             ends = np.cumsum(unpack_numbers(sizes), dtype=np.int64).tolist()
-            found = []
+            words, found = expand(letters).decode(), []
             for at, end in zip([0, *ends], ends):
-                word = letters[at:end]
+                word = words[at:end]
                 if word not in known:
                     known[word] = tuple(encoding.encode_ordinary(word))
                 found.append(known[word])
@@ -144,7 +147,7 @@ def encode(
         found = [b"".join(map(ids.__getitem__, units)) for units in texts]
         return pa.table({id_col: block["id"], "ids": pa.array(found, pa.binary())})
 
-    asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, sizes binary, letters string")
+    asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, sizes binary, letters binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, counts binary, ids binary")
     return (
         rows.groupBy("block")
