@@ -1,7 +1,7 @@
 """The operators applied to a folder of tables.
 
 Every function takes a session and the folder that holds ``documents``,
-``labels`` and ``pages`` as Parquet, and covers all rows and whole texts.
+``labels``, ``pages`` and ``benchmark`` as Parquet, and covers all rows and whole texts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import bpe, language, language_model, mixing, near_duplicates, quality, recipes, repeats, rules, sharding
+from reviewlens.llm import (
+    bpe,
+    decontamination,
+    language,
+    language_model,
+    mixing,
+    near_duplicates,
+    phrases,
+    quality,
+    recipes,
+    repeats,
+    rules,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +106,22 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near-duplicates and how many documents it is linked to."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most belong together."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_with_test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document also stands in the test set, and in which of its items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    marked = decontamination.mark_leaks(docs, _table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "__leak.n_words",
+        "__leak.n_hit",
+        F.size("__leak.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("__leak.items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("__leak.n_hit") > 0).alias("contaminated"),
+    )
