@@ -130,6 +130,14 @@ def mix_sources(
 
     blocks = F.ceil(F.col("source_size") / block_words)
     rest = F.col("target") - F.col("source_size") * F.floor(F.col("target") / F.col("source_size"))
+    # In the partial pass a source's short last block comes last, so that every other slot is full.
+    late = F.col("slot") - F.col("whole")
+    full = F.floor(F.col("source_size") / block_words)
+    place = _permuted(
+        F.expr("slot % blocks"),
+        F.when(late >= 0, F.greatest(full, F.lit(1))).otherwise(F.col("blocks")),
+        F.xxhash64(F.lit(seed), "source_no", "turn"),
+    )
     slots = (
         targets.where("source_size > 0")
         .withColumn("blocks", blocks)
@@ -145,9 +153,7 @@ def mix_sources(
             "source_no",
             "slot",
             "turn",
-            _permuted(
-                F.expr("slot % blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source_no", "turn")
-            ).alias("block"),
+            F.when(late >= full, full).otherwise(place).alias("block"),
             # The last slot takes only what is missing from the target.
             F.when(F.col("slot") < F.col("slots") - 1, F.lit(block_words))
             .when(F.col("slot") < F.col("whole"), F.lit(block_words))
@@ -199,24 +205,27 @@ def mixed_texts(
         F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("__ranges"),
         F.sum(F.col("to_word") - F.col("from_word")).alias("__taken"),
     )
-    keys = ["__id", "__hash", "__copy"]
     places = mix.documents.select(
-        "__row",
-        F.col(id_col).alias("__id_"),
-        F.col("text_hash").alias("__hash_"),
-        F.col("size").alias("__size"),
-        copy_number(id_col, "text_hash").alias("__copy_"),
-    )
-    taken = places.join(ranges, "__row").drop("__row")
-    rows = docs.withColumns({"__id": F.col(id_col), "__hash": F.xxhash64(text_col)})
-    rows = rows.withColumn("__copy", copy_number("__id", "__hash"))
-    rows = rows.join(taken, [F.col(k).eqNullSafe(F.col(f"{k}_")) for k in keys])
-    in_part = F.col("__taken") < F.col("__size")
-    rows = rows.withColumn("__words", F.when(in_part, F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))))
-    part = F.aggregate(
-        "__ranges",
-        F.array().cast("array<string>"),
-        lambda all_, r: F.concat(all_, F.slice("__words", (r.from_word + 1).cast("int"), (r.to_word - r.from_word).cast("int"))),
+        "__row", F.col(id_col).alias("__id"), F.col("text_hash").alias("__hash"), F.col("size").alias("__size")
     )
-    text = F.when(in_part, F.array_join(part, " ")).otherwise(F.col(text_col))
-    return rows.withColumn(text_col, text).select(*docs.columns)
+    taken = saved(places.join(ranges, "__row"), "taken-ranges")
+    alike = saved(places.groupBy("__id", "__hash").count().where("count > 1").drop("count"), "repeated-rows")
+    rows = docs.withColumns({"__id_": F.col(id_col), "__hash_": F.xxhash64(text_col)})
+    same = F.col("__id").eqNullSafe(F.col("__id_")) & (F.col("__hash") == F.col("__hash_"))
+
+    # Only rows that share id and text need numbers to tell them apart.
+    kept = [*docs.columns, "__size", "__ranges", "__taken"]
+    once = rows.join(alike, same, "left_anti").join(taken, same).select(*kept)
+    numbered = places.withColumnsRenamed({"__id": "__id_", "__hash": "__hash_"}).join(alike, same, "left_semi")
+    numbered = numbered.select("__row", copy_number("__id_", "__hash_").alias("__copy"))
+    copies = rows.join(alike, same, "left_semi").withColumn("__copy_", copy_number("__id_", "__hash_"))
+    again = copies.join(taken.join(numbered, "__row"), same & (F.col("__copy") == F.col("__copy_"))).select(*kept)
+
+    def part(words: Column) -> Column:
+        """The words of all ranges; as a lambda's variable the text's words are split off only once."""
+        lists = F.transform("__ranges", lambda r: F.slice(words, (r.from_word + 1).cast("int"), (r.to_word - r.from_word).cast("int")))
+        return F.array_join(F.flatten(lists), " ")
+
+    words = F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0))
+    text = F.when(F.col("__taken") < F.col("__size"), F.transform(F.array(words), part)[0]).otherwise(F.col(text_col))
+    return once.union(again).withColumn(text_col, text).select(*docs.columns)
