@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm import textbytes as tb
 from reviewlens.llm.exchange import in_blocks, pack_numbers, texts_of, unpack_numbers
 
 #: The split pattern of the byte-level rank files.
@@ -52,8 +53,10 @@ class Vocabulary:
         return tiktoken.Encoding("words", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens={})
 
     @cached_property
-    def tokens(self) -> dict[int, bytes]:
-        return {rank: token for token, rank in self.ranks.items()}
+    def tokens(self) -> pa.Array:
+        """Token bytes at the place of their rank."""
+        tokens = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([tokens.get(rank) for rank in range(max(tokens, default=-1) + 1)], pa.large_binary())
 
 
 def _units(text: str) -> list[str]:
@@ -162,11 +165,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
     at = encoded.columns.index(ids_col)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.tokens.__getitem__
+        tokens = shared.value.tokens
         for batch in batches:
-            rows = (np.frombuffer(ids or b"", "<u4").tolist() for ids in batch.column(at).to_pylist())
-            texts = pa.array([b"".join(map(token, ids)) for ids in rows], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+            ids, texts = [row or b"" for row in batch.column(at).to_pylist()], []
+            for some in tb.slices(ids):
+                # Side by side, the bytes of all tokens are the texts.
+                found = tokens.take(pa.array(np.frombuffer(b"".join(some), "<u4")))
+                edges = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *(len(row) // 4 for row in some)])]
+                letters = found.buffers()[2].to_pybytes()
+                texts += [letters[a:b] for a, b in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(look_up, f"{fields}, decoded binary")
