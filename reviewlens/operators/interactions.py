@@ -34,12 +34,15 @@ def _newest_first_key() -> list:
     ]
 
 
-def keep_latest(reviews: DataFrame) -> DataFrame:
-    """The newest review of each (reviewer, product); fully equal rows are interchangeable."""
-    payload = [F.col(c).alias(c) for c in (RATING, FLAG, DATE, SEGMENT, TONE)]
-    best = F.min(F.struct(*_newest_first_key(), *payload)).alias("best")
-    kept = reviews.groupBy(USER, ITEM).agg(best)
-    return kept.select(USER, ITEM, *[F.col(f"best.{c}").alias(c) for c in (RATING, FLAG, DATE, SEGMENT, TONE)])
+def keep_latest(reviews: DataFrame, by_day: bool = False) -> DataFrame:
+    """The newest review of each (reviewer, product); fully equal rows are interchangeable.
+
+    ``by_day`` keeps one review for each day instead, by the same rules.
+    """
+    columns = (RATING, FLAG, DATE, SEGMENT, TONE)
+    best = F.min(F.struct(*_newest_first_key(), *columns)).alias("best")
+    day = [F.col(DATE).alias("day")] if by_day else []
+    return reviews.groupBy(USER, ITEM, *day).agg(best).select(USER, ITEM, *[F.col(f"best.{c}").alias(c) for c in columns])
 
 
 def user_features(interactions: DataFrame) -> DataFrame:

@@ -9,7 +9,10 @@ and a stopped run can resume from the first stage whose outputs are missing.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +25,13 @@ from reviewlens.columns import (
     MIN_REVIEWS,
     REPORT_TOP_N,
     USER,
+    USER_IDX,
     USER_SEGMENT,
 )
 from reviewlens.operators import als as als_ops
 from reviewlens.operators.clean import conform_catalog, ingest_reviews, rejected_reviews
 from reviewlens.operators.encoding import encode_ids, id_dictionary
-from reviewlens.operators.evaluation import compare_methods, hit_positions
+from reviewlens.operators.evaluation import compare_methods, hit_positions, ranking_metrics
 from reviewlens.operators.interactions import keep_latest, user_features, with_user_features
 from reviewlens.operators.profiling import ingest_audit
 from reviewlens.operators.recommend import recommend_by_segment, recommend_popular
@@ -62,6 +66,9 @@ ITEM_IDS = "model/ids/items"
 MODEL = "model/als"
 MODEL_RESULTS = "model_results"
 RECOMMENDATIONS = "recommendations"
+TUNING_SPLIT = "tuning/split"
+TUNING_RESULTS = "tuning/results"
+TUNED_MODEL = "model/als_tuned"
 
 REPORTS = ("top_products_by_skin_type", "reviews_by_month", "rating_distribution", "customer_activity", "product_summary")
 
@@ -164,15 +171,54 @@ def read_test(store: Store) -> DataFrame:
 # ---------------------------------------------------------------- train
 
 
-def train_step(store: Store, **params) -> None:
+def train_step(store: Store, name: str = MODEL, **params) -> None:
     """Fit the factor model on the stored train rows and save it as the newest model."""
     model = als_ops.fit_als(read_train(store), **params)
-    als_ops.save_model(model, store.new_version(MODEL))
+    als_ops.save_model(model, store.new_version(name))
 
 
-def load_model(spark: SparkSession, store: Store):
+# Settings that tuning compares: every combination of these.
+TUNING_GRID = {"rank": (32, 64), "reg": (0.01, 0.1), "alpha": (10.0, 40.0)}
+
+
+def tuning_split(train: DataFrame, min_reviews: int = MIN_REVIEWS) -> DataFrame:
+    """Train rows with ``part``: 'valid' for each active reviewer's newest one, 'fit' for all others."""
+    newest = train.groupBy(USER_IDX).agg(F.count(F.lit(1)).alias("__n"), F.min("recency").alias("__newest"))
+    newest = newest.where(F.col("__n") >= min_reviews).drop("__n")
+    is_newest = F.coalesce(F.col("recency") == F.col("__newest"), F.lit(False))
+    rows = train.join(newest, USER_IDX, "left").withColumn("part", F.when(is_newest, "valid").otherwise("fit"))
+    return rows.drop("__newest")
+
+
+def tune_step(store: Store, grid: dict[str, tuple] = TUNING_GRID, at_once: int = 4) -> DataFrame:
+    """Score every combination of settings on held-out train rows, then fit the best on all train rows.
+
+    The main split's test rows take no part. ``at_once`` fits share the
+    cluster, which keeps it busy where a single fit would not. The best
+    model is saved apart from the default one.
+    """
+    spark = store.spark
+    rows = store.write(tuning_split(read_train(store)), TUNING_SPLIT, partition_by=["part"])
+    fitted, valid = rows.where("part = 'fit'"), rows.where("part = 'valid'")
+    n_valid = valid.count()
+
+    def score(values: tuple) -> tuple:
+        model = als_ops.fit_als(fitted, **dict(zip(grid, values)))
+        hits = hit_positions(valid, als_ops.recommend_als(model, valid, fitted), METHOD_ALS)
+        found = ranking_metrics(hits).first()
+        return *values, n_valid, found and found.recall_at_10, found and found.ndcg_at_10
+
+    with ThreadPool(at_once) as pool:
+        scored = pool.map(inheritable_thread_target(spark)(score), product(*grid.values()), chunksize=1)
+    best = min(scored, key=lambda row: (-(row[-1] or 0.0), row))
+    train_step(store, TUNED_MODEL, **dict(zip(grid, best)))
+    schema = "rank int, reg_param double, alpha double, n_valid long, recall_at_10 double, ndcg_at_10 double, is_best boolean"
+    return store.write(spark.createDataFrame([(*row, row is best) for row in scored], schema), TUNING_RESULTS)
+
+
+def load_model(spark: SparkSession, store: Store, name: str = MODEL):
     """The newest completely saved model."""
-    snapshot = store.current(MODEL, "metadata/_SUCCESS")
+    snapshot = store.current(name, "metadata/_SUCCESS")
     if snapshot is None:
         raise FileNotFoundError(f"no saved model under {store.root}")
     return als_ops.load_model(spark, snapshot)

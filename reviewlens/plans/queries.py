@@ -35,7 +35,7 @@ from reviewlens.columns import (
 )
 from reviewlens.operators import als as als_ops
 from reviewlens.operators import profiling, reports, sketches, stats
-from reviewlens.operators.affinity import also_reviewed
+from reviewlens.operators.affinity import also_reviewed, next_items
 from reviewlens.operators.clean import (
     catalog_duplicate_ids as duplicate_listings,
     ingest_reviews as clean_reviews,
@@ -51,7 +51,9 @@ from reviewlens.operators.evaluation import (
     metrics_by_segment as segment_breakdown,
     ranking_metrics,
 )
-from reviewlens.operators.interactions import repeated_reviews
+from reviewlens.operators import history
+from reviewlens.operators.interactions import keep_latest, repeated_reviews
+from reviewlens.operators.reach import monthly_reach, reach_by_period
 from reviewlens.operators.recommend import (
     ranked_lists,
     popular_items,
@@ -60,6 +62,9 @@ from reviewlens.operators.recommend import (
     recommend_from_lists,
     recommend_popular,
 )
+from reviewlens.operators.sampling import weighted_sample
+from reviewlens.operators.search import build_index, search
+from reviewlens.operators.shifts import rating_periods
 from reviewlens.operators.split import split_by_cutoff
 from reviewlens.plans import jobs
 from reviewlens.plans.pipeline import require, run_pipeline
@@ -567,3 +572,49 @@ def backtest_recommenders(
     ]
     by_cutoff = metrics.groupBy("cutoff").agg(F.max("n_test").alias("n_test"), *values)
     return out.join(by_cutoff, "cutoff", "left").fillna(0, ["n_test"])
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each setting's recall and NDCG on held-out train reviews; the best setting's model is saved apart."""
+    return jobs.tune_step(_split_store(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review with what was known of its product and reviewer before its day."""
+    inputs, store = workspace(spark, data_dir)
+    require(spark, store, inputs, jobs.REVIEWS)
+    daily = store.write(keep_latest(store.read(jobs.REVIEWS), by_day=True), "daily_reviews")
+    return history.point_in_time_features(daily)
+
+
+def next_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the 10 products its reviewers most often review within the following week."""
+    return next_items(_interactions(spark, data_dir))
+
+
+def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated different reviewers per category and month, year or all time, from stored monthly sketches."""
+    inputs, store = workspace(spark, data_dir)
+    for table in (jobs.INTERACTIONS, jobs.PRODUCTS):
+        require(spark, store, inputs, table)
+    return reach_by_period(store.write(monthly_reach(store.read(jobs.INTERACTIONS), store.read(jobs.PRODUCTS)), "category_reach"))
+
+
+def sample_test_panel(spark: SparkSession, data_dir: str, size: int = 200, seed: int = 42) -> DataFrame:
+    """Exactly 200 reviewers of each skin type (all, if fewer), active ones with a higher chance."""
+    profiles = user_profiles(spark, data_dir).select(USER, USER_SEGMENT, "n_reviews")
+    return weighted_sample(profiles, USER, "n_reviews", size, [USER_SEGMENT], seed)
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's periods of steady ratings; a new period starts where they lastingly changed."""
+    return rating_periods(_interactions(spark, data_dir))
+
+
+def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 review texts that best match each brand name, from a stored search index."""
+    inputs, store = workspace(spark, data_dir)
+    if not store.has("review_index/words"):
+        build_index(read_raw_reviews(spark, inputs), "review_text", store, "review_index")
+    found = search(store, "review_index", read_raw_catalog(spark, inputs), "brand_name")
+    return found.withColumnRenamed("text", "review_text")

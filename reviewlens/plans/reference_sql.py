@@ -539,3 +539,90 @@ REFERENCE_SQL["also_reviewed_products"] = _with(
        WINDOW best AS (PARTITION BY product_id ORDER BY score DESC, also_product_id)
        QUALIFY row_number() OVER best <= 10""",
 )
+
+REFERENCE_SQL["next_products"] = _with(
+    INTERACTIONS_SQL,
+    """, pairs AS (
+         SELECT a.product_id AS x, b.product_id AS y, b.review_date - a.review_date AS days
+         FROM interactions a JOIN interactions b ON a.author_id = b.author_id AND a.product_id <> b.product_id
+       ),
+       reviewers AS (SELECT product_id, count(*) AS n FROM interactions GROUP BY product_id),
+       followed AS (
+         SELECT x, y, count(*) FILTER (WHERE days BETWEEN 1 AND 7) AS n_next, count(*) AS n_both,
+                avg(days) FILTER (WHERE days BETWEEN 1 AND 7) AS avg_days
+         FROM pairs GROUP BY x, y
+       ),
+       scored AS (
+         SELECT f.*, n_next / (a.n + b.n - n_both) AS score
+         FROM followed f JOIN reviewers a ON a.product_id = x JOIN reviewers b ON b.product_id = y WHERE n_next > 0
+       )
+       SELECT x AS product_id, CAST(row_number() OVER best AS INTEGER) AS rank, y AS next_product_id, n_next, score, avg_days
+       FROM scored WINDOW best AS (PARTITION BY x ORDER BY score DESC, y)
+       QUALIFY row_number() OVER best <= 10""",
+)
+
+REFERENCE_SQL["point_in_time_features"] = _with(
+    REVIEWS_SQL,
+    """, daily AS (
+         SELECT * FROM reviews QUALIFY row_number() OVER (
+           PARTITION BY author_id, product_id, review_date
+           ORDER BY rating DESC, is_recommended DESC NULLS LAST, skin_type NULLS LAST, skin_tone NULLS LAST
+         ) = 1
+       ),
+       segments AS (
+         SELECT author_id, review_date, skin_type FROM (
+         SELECT d.author_id, d.review_date, e.skin_type, count(*) AS n
+         FROM (SELECT DISTINCT author_id, review_date FROM daily) d
+         JOIN daily e ON e.author_id = d.author_id AND e.review_date < d.review_date AND e.skin_type IS NOT NULL
+         GROUP BY ALL)
+         QUALIFY row_number() OVER (PARTITION BY author_id, review_date ORDER BY n DESC, skin_type) = 1
+       )
+       SELECT author_id, product_id, review_date, rating,
+              count(*) OVER product AS product_n_before, avg(rating) OVER product AS product_avg_before,
+              count(*) OVER author AS author_n_before, avg(rating) OVER author AS author_avg_before,
+              skin_type AS skin_type_before
+       FROM (SELECT author_id, product_id, review_date, rating FROM daily)
+       LEFT JOIN segments USING (author_id, review_date)
+       WINDOW product AS (PARTITION BY product_id ORDER BY review_date
+                          RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+              author AS (PARTITION BY author_id ORDER BY review_date
+                         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)""",
+)
+
+REFERENCE_SQL["stream_reviewer_sessions"] = _with(
+    FEED_SQL,
+    """, marked AS (
+         SELECT *, review_time - lag(review_time) OVER author > INTERVAL 24 HOUR AS begins
+         FROM feed_accepted WINDOW author AS (PARTITION BY author_id ORDER BY review_time, event_id)
+       ),
+       numbered AS (
+         SELECT *, count(*) FILTER (WHERE begins) OVER (PARTITION BY author_id ORDER BY review_time, event_id) AS session
+         FROM marked
+       )
+       SELECT author_id, min(review_time) AS session_start, max(review_time) AS session_end, count(*) AS n_events,
+              count(DISTINCT product_id) AS n_products
+       FROM numbered GROUP BY author_id, session""",
+)
+
+REFERENCE_SQL["search_reviews"] = r"""
+WITH texts AS (SELECT DISTINCT review_text FROM review_rows WHERE review_text IS NOT NULL),
+split AS (SELECT review_text, list_transform(regexp_extract_all(review_text, '[\p{L}\p{Nd}]+'), lambda w: lower(w)) AS words FROM texts),
+totals AS (SELECT count(*) AS n_texts, avg(len(words)) AS mean_length FROM split),
+postings AS (
+  SELECT review_text, word, len(words) AS length, count(*) AS f
+  FROM (SELECT review_text, words, unnest(words) AS word FROM split) GROUP BY ALL
+),
+held AS (SELECT word, count(*) AS n FROM postings GROUP BY word),
+asked AS (
+  SELECT DISTINCT brand_name, lower(unnest(regexp_extract_all(brand_name, '[\p{L}\p{Nd}]+'))) AS word
+  FROM product_catalog WHERE brand_name IS NOT NULL
+),
+scored AS (
+  SELECT brand_name, review_text,
+         round(sum(ln(1 + (n_texts - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean_length)), 6) AS score
+  FROM asked JOIN postings USING (word) JOIN held USING (word), totals GROUP BY ALL
+)
+SELECT brand_name, CAST(row_number() OVER best AS INTEGER) AS rank, review_text, score,
+       count(*) OVER (PARTITION BY brand_name) AS n_found
+FROM scored WINDOW best AS (PARTITION BY brand_name ORDER BY score DESC, review_text)
+QUALIFY row_number() OVER best <= 10"""

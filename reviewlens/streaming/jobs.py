@@ -22,8 +22,12 @@ from reviewlens.streaming.sinks import BATCH, batch_writer, new_event_writer, re
 FEED_EVENTS = "feed/events"
 FEED_FILES = "feed/files"
 MERGED = "feed/interactions"
+SESSIONS = "feed/sessions"
 HOURLY_COUNTS = "feed/hourly_product_counts"
 
+# A reviewer's sitting ends when they write nothing for longer than this many seconds.
+SESSION_GAP = 24 * 3600
+
 EVENT_SCHEMA = (
     "event_id bigint, author_id string, product_id string, rating int, is_recommended double, skin_type string, "
     "skin_tone string, review_time timestamp, received_at timestamp, review_date date, reason string, "
@@ -149,6 +153,57 @@ def merged_interactions(spark: SparkSession, store: Store, interactions: DataFra
     )
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def _joined_sessions(parts: DataFrame) -> DataFrame:
+    """Parts of one reviewer that lie at most ``SESSION_GAP`` seconds apart, as one session each."""
+    in_order = Window.partitionBy(USER).orderBy("session_start", "session_end")
+    last_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.unix_micros("session_start") - F.unix_micros(last_end)
+    begins = F.coalesce(gap > SESSION_GAP * 1_000_000, F.lit(True)).cast("int")
+    numbered = parts.withColumn("__begins", begins).withColumn("__session", F.sum("__begins").over(in_order))
+    return numbered.groupBy(USER, "__session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("n_events").alias("n_events"),
+        F.array_distinct(F.flatten(F.collect_list("products"))).alias("products"),
+    ).drop("__session")
+
+
+def reviewer_sessions(spark: SparkSession, store: Store) -> DataFrame:
+    """Each reviewer's sittings over all events stored so far.
+
+    A new one starts with an event more than 24 hours after the reviewer's
+    one before. The sessions are stored with the last batch that they cover.
+    Later batches are merged into the sessions of just the reviewers they
+    name, so a late event may extend a session or join two. Events of one
+    reviewer and calendar day always belong together and are summed up first:
+    however active a reviewer, no task sees more than their days.
+    """
+    events = _events(spark, store)
+    newest = events.agg(F.max(BATCH)).first()[0]
+    state = store.read(SESSIONS) if store.has(SESSIONS) else None
+    covered = state.agg(F.max("upto")).first()[0] if state is not None else None
+    if state is None or (newest is not None and (covered is None or newest > covered)):
+        fresh = events.where(F.col(BATCH) > covered) if covered is not None else events
+        parts = feed.accepted(fresh).groupBy(USER, "review_date").agg(
+            F.min("review_time").alias("session_start"),
+            F.max("review_time").alias("session_end"),
+            F.count(F.lit(1)).alias("n_events"),
+            F.collect_set(ITEM).alias("products"),
+        ).drop("review_date")
+        if state is None:
+            sessions = _joined_sessions(parts)
+        else:
+            touched, state = parts.select(USER).distinct(), state.drop("upto")
+            sessions = _joined_sessions(parts.unionByName(state.join(touched, USER, "left_semi")))
+            sessions = sessions.unionByName(state.join(touched, USER, "left_anti"))
+        state = store.write(sessions.withColumn("upto", F.lit(newest).cast("bigint")), SESSIONS)
+    products = F.size("products").cast("long").alias("n_products")
+    return state.select(USER, "session_start", "session_end", "n_events", products)
+
+
 # ---------------------------------------------------------------- summaries
 
 

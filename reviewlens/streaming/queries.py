@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewlens.columns import ITEM, ITEM_IDX, RATING, USER, USER_IDX
+from reviewlens.operators.als import recommend_all_unseen
+from reviewlens.operators.encoding import decode_ids, encode_ids, id_dictionary
+from reviewlens.operators.fold_in import Factors, fold_in
 from reviewlens.operators.stats import item_stats
 from reviewlens.plans import jobs as batch_jobs
 from reviewlens.plans.pipeline import require
@@ -70,6 +74,25 @@ def stream_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.new_reviewers(jobs.feed_reviews(spark, store), store.read(batch_jobs.REVIEWS))
 
 
+def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewer's feed reviews grouped into sittings, current with the feed."""
+    return jobs.reviewer_sessions(spark, _ingested(spark, data_dir))
+
+
+def recommend_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen products for each reviewer who is new in the feed, by the saved model's item factors."""
+    store = _ingested(spark, data_dir, batch_jobs.MODEL)
+    new = jobs.new_reviewers(jobs.feed_reviews(spark, store), store.read(batch_jobs.REVIEWS))
+    merged = jobs.merged_interactions(spark, store, store.read(batch_jobs.INTERACTIONS))
+    rows = merged.join(new, USER, "left_semi").select(USER, ITEM, RATING)
+    users = store.write(id_dictionary(rows, USER), "folded_in/ids")
+    items = store.read(batch_jobs.ITEM_IDS)
+    rows = store.write(encode_ids(rows, users, items).select(USER_IDX, ITEM_IDX, RATING), "folded_in/reviews")
+    known = batch_jobs.load_model(spark, store).itemFactors
+    factors = Factors(store.write(fold_in(known, rows), "folded_in/factors"), known)
+    return decode_ids(recommend_all_unseen(factors, rows), users, items).select(USER, "rank", ITEM, "score")
+
+
 def hourly_counts_from_landing(spark: SparkSession, landing: str, store: Store, delay: str = "2 days") -> DataFrame:
     """Hourly counts per product over the feed files that have landed in a folder so far.
 

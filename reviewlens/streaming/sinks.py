@@ -65,7 +65,8 @@ def new_event_writer(path: str, schema: str, generation: int) -> Callable[[DataF
         try:
             days = [row[0] for row in batch.select(RECEIVED_DAY).distinct().collect()]  # one row for each day
             stored = read_batches(spark, path, schema).where(F.col(RECEIVED_DAY).isin(days) & (F.col(BATCH) != number))
-            fresh = batch.join(stored.select("event_id"), "event_id", "left_anti")
+            # One file for a day, or several for a large one.
+            fresh = batch.join(stored.select("event_id"), "event_id", "left_anti").hint("rebalance", RECEIVED_DAY)
             fresh.write.mode("overwrite").partitionBy(RECEIVED_DAY).parquet(batch_path(path, number))
         finally:
             batch.unpersist()

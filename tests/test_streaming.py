@@ -51,6 +51,7 @@ def _assert_all(spark, store, data_root, interactions):
         "stream_interactions_upsert": jobs.merged_interactions(spark, store, interactions),
         "stream_daily_product_counts": jobs.daily_product_counts(reviews),
         "stream_segment_top_products": jobs.segment_top_products(reviews),
+        "stream_reviewer_sessions": jobs.reviewer_sessions(spark, store),
     }
     for name, table in tables.items():
         assert first_difference(spark_rows(table), _expected(data_root, name)) is None, name
