@@ -27,7 +27,8 @@ from reviewlens.llm.tables import saved
 
 _TOKENS = 64
 _BUCKET = 2048  # sets that a bucket may hold before it is split
-_BLOCK = 256  # sets on each side of an exact comparison
+_BLOCK = 1024  # sets on each side of an exact comparison
+_BLOCK_BYTES = 8 << 20  # and what their differences may take
 _SPLITS = 6
 _rng = np.random.default_rng(97)
 _FLIP = _rng.integers(0, 1 << 32, _TOKENS, dtype=np.uint32)
@@ -220,23 +221,52 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _verified(members: DataFrame, tasks: int, similarity: float) -> DataFrame:
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each candidate's difference from its group's first set: alike sets differ in little.
+
+    ``lacks`` counts what only the first set has. Two sets share what the
+    first has, less what either lacks, plus what their differences share.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for own, first in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()):
+                own, first = unpack_sorted(own), unpack_sorted(first)
+                apart = np.setxor1d(own, first, assume_unique=True)
+                rows.append((len(own), len(first), (len(apart) + len(first) - len(own)) // 2, pack_sorted(apart)))
+            size, first_size, lacks, apart = zip(*rows) if rows else [[]] * 4
+            counts = [pa.array(c, pa.int64()) for c in (size, first_size, lacks)]
+            names = ["root", "item", "copies", "size", "first_size", "lacks", "apart"]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *counts, pa.array(apart, pa.binary())], names)
+
+    # Stored first: the sets of all texts are read once, and the join below can split a large group.
+    own = saved(members.join(sets, "item").select("root", "item", "copies", "shingles"), "candidate-sets")
+    first = own.where("root = item").select("root", F.col("shingles").alias("first"))
+    both = own.join(first, "root").select("root", "item", "copies", "shingles", "first")
+    return both.mapInArrow(
+        compare, "root long, item long, copies long, size long, first_size long, lacks long, apart binary"
+    )
+
+
+def _verified(members: DataFrame, similarity: float) -> DataFrame:
     """Exact links among the candidates: per item its linked copies, and links that keep groups connected.
 
     Large groups are compared in squares of two blocks each.
     """
+    numbers = ("root", "low", "high", "side", "item", "copies", "size", "first_size", "lacks")
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = {c: table[c].to_numpy(zero_copy_only=False) for c in ("root", "low", "high", "side", "item", "copies")}
-        sets = [unpack_sorted(s) for s in table["shingles"].to_pylist()]
+        rows = {c: table[c].to_numpy() for c in numbers}
+        apart = [unpack_sorted(s) for s in table["apart"].to_pylist()]
         order = np.lexsort((rows["item"], rows["side"], rows["high"], rows["low"], rows["root"]))
         key = np.column_stack([rows[c][order] for c in ("root", "low", "high")])
         begins = np.flatnonzero(np.append(True, (key[1:] != key[:-1]).any(1)))
         items, links, roots = [], [], []
         for a, b in zip(begins, [*begins[1:], len(order)]):
             own = order[a:b]
-            size = np.array([len(sets[i]) for i in own], np.float32)
-            both = _overlaps([sets[i] for i in own])
+            size, lacks = rows["size"][own].astype(np.float32), rows["lacks"][own].astype(np.float32)
+            both = rows["first_size"][own[0]] - lacks[:, None] - lacks + _overlaps([apart[i] for i in own])
             linked = both >= similarity * (size[:, None] + size - both) - 1e-3
             np.fill_diagonal(linked, False)
             if rows["low"][own[0]] != rows["high"][own[0]]:
@@ -248,10 +278,11 @@ def _verified(members: DataFrame, tasks: int, similarity: float) -> DataFrame:
             roots.append(rows["item"][own][_local_groups(np.append(each, near), np.append(each, far))])
         return pa.table({"a": np.concatenate(items), "b": np.concatenate(roots), "links": np.concatenate(links).astype(np.int64)})
 
-    sizes = members.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).alias("blocks"))
-    members = members.join(saved(sizes, "group-blocks"), "root").withColumn(
-        "block", F.pmod(F.xxhash64("item"), F.col("blocks"))
-    )
+    by_count, by_size = F.count(F.lit(1)) / _BLOCK, F.sum(F.length("apart")) / _BLOCK_BYTES
+    sizes = members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.ceil(F.greatest(by_count, by_size)).alias("blocks"))
+    sizes = saved(sizes, "group-blocks")
+    compared = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    members = members.join(sizes.drop("n"), "root").withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")))
     squares = members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).select(
         "root",
         F.least("block", "other").alias("low"),
@@ -259,9 +290,12 @@ def _verified(members: DataFrame, tasks: int, similarity: float) -> DataFrame:
         F.col("block").alias("side"),
         "item",
         "copies",
-        "shingles",
+        "size",
+        "first_size",
+        "lacks",
+        "apart",
     )
-    task = F.pmod(F.xxhash64("root", "low", "high"), F.lit(tasks))
+    task = F.pmod(F.xxhash64("root", "low", "high"), F.lit(max(1, 8 * compared // _BLOCK)))
     return squares.withColumn("task", task).groupBy("task").applyInArrow(compare, "a long, b long, links long")
 
 
@@ -288,15 +322,16 @@ def near_duplicates(
     read = saved(read, "shingle-sets")
     classes = read.where("same IS NOT NULL").groupBy("same").agg(F.min("item").alias("item"), F.count(F.lit(1)).alias("copies"))
     classes = saved(classes, "equal-sets")
-    distinct = read.select("item", "tokens").join(classes.select("item"), "item")
+    # Tables with a row for each text grow with the corpus: they are never broadcast, at any size.
+    distinct = read.select("item", "tokens").join(classes.select("item").hint("merge"), "item")
     count = classes.count()
 
     # Tokens agree as often as the sets overlap; the margin is four standard deviations at the threshold.
     least = similarity - 4 * (similarity * (1 - similarity) / _TOKENS) ** 0.5
     groups = connected_groups(_candidate_links(distinct, count, runs, least))
-    groups = saved(groups.join(classes, groups["member"] == classes["item"]).select("root", "item", "copies"), "candidates")
-    members = groups.join(read.select("item", "shingles"), "item")
-    exact = saved(_verified(members, max(1, groups.count() // 1000), similarity), "verified-links")
+    groups = saved(groups.join(classes.hint("merge"), groups["member"] == classes["item"]).select("root", "item", "copies"), "candidates")
+    members = saved(_differences(groups, read.select("item", "shingles")), "set-differences")
+    exact = saved(_verified(members, similarity), "verified-links")
 
     found = connected_groups(exact.select("a", "b"))
     links = exact.groupBy(F.col("a").alias("item")).agg(F.sum("links").alias("links"))
@@ -306,11 +341,11 @@ def near_duplicates(
         F.coalesce("root", "item").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    placed = read.select("id", "same", "item").join(saved(classes, "set-classes"), "same", "left")
+    placed = read.select("id", "same", "item").join(saved(classes, "set-classes").hint("merge"), "same", "left")
     placed = saved(placed.withColumn("root", F.coalesce("root", "item")), "document-classes")
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "item")).alias("first")
     firsts = saved(placed.groupBy("root").agg(first), "class-ids")
-    return placed.join(firsts, "root").select(
+    return placed.join(firsts.hint("merge"), "root").select(
         F.col("id").alias(id_col),
         F.col("first.id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
