@@ -58,6 +58,16 @@ class Vocabulary:
         tokens = {rank: token for token, rank in self.ranks.items()}
         return pa.array([tokens.get(rank) for rank in range(max(tokens, default=-1) + 1)], pa.large_binary())
 
+    def texts_of(self, ids: list[bytes]) -> list[bytes]:
+        """The bytes that each row of ids stands for: side by side, the bytes of all its tokens."""
+        texts: list[bytes] = []
+        for some in tb.slices(ids):
+            found = self.tokens.take(pa.array(np.frombuffer(b"".join(some), "<u4")))
+            edges = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *(len(row) // 4 for row in some)])]
+            letters = found.buffers()[2].to_pybytes()
+            texts += [letters[a:b] for a, b in zip(edges, edges[1:])]
+        return texts
+
 
 def _units(text: str) -> list[str]:
     """The text cut before single spaces, or into words where white space is irregular."""
@@ -85,11 +95,18 @@ def _dealt(units: Iterable[str], compound: dict[str, list[str]], parts: int) ->
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = 8 << 20,
+    decoded: bool = False,
 ) -> DataFrame:
     """Per document its token ids, as little-endian unsigned 32-bit integers in one binary column.
 
     The ids are those of encoding each text on its own without special tokens.
+    With ``decoded`` a second column holds what the ids decode to, as
+    :func:`decode` adds it, without another pass over the ids.
 
     Defined for odd rows: a null or empty text has no ids; rows with equal or
     null ids are encoded one by one; other columns are ignored.
@@ -148,14 +165,17 @@ def encode(
             ids.update(zip(asked[part], (flat[a:b] for a, b in zip([0, *ends], ends))))
         ids.update({u: b"".join(map(ids.__getitem__, words)) for u, words in compound.items()})
         found = [b"".join(map(ids.__getitem__, units)) for units in texts]
-        return pa.table({id_col: block["id"], "ids": pa.array(found, pa.binary())})
+        columns = {id_col: block["id"], "ids": pa.array(found, pa.binary())}
+        if decoded:
+            columns["decoded"] = pa.array(shared.value.texts_of(found), pa.binary())
+        return pa.table(columns)
 
     asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, sizes binary, letters binary")
     answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, counts binary, ids binary")
     return (
         rows.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(assemble, f"`{id_col}` {kind}, ids binary")
+        .applyInArrow(assemble, f"`{id_col}` {kind}, ids binary" + ", decoded binary" * decoded)
     )
 
 
@@ -165,15 +185,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
     at = encoded.columns.index(ids_col)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value.tokens
         for batch in batches:
-            ids, texts = [row or b"" for row in batch.column(at).to_pylist()], []
-            for some in tb.slices(ids):
-                # Side by side, the bytes of all tokens are the texts.
-                found = tokens.take(pa.array(np.frombuffer(b"".join(some), "<u4")))
-                edges = np.frombuffer(found.buffers()[1], np.int64)[np.cumsum([0, *(len(row) // 4 for row in some)])]
-                letters = found.buffers()[2].to_pybytes()
-                texts += [letters[a:b] for a, b in zip(edges, edges[1:])]
+            texts = shared.value.texts_of([ids or b"" for ids in batch.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)

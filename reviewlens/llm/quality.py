@@ -187,10 +187,10 @@ def quality_score(machine: FactorisationMachine | None, text_col: str = "text")
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        texts = text.cast(pa.binary()).to_pylist()
+        # A megabyte at a time: the features of a text take many times its size.
         parts = [
             machine.score(features(some, machine.width)) if machine else np.full(len(some), 0.5)
-            for some in tb.slices(texts)
+            for some in tb.slices(text.cast(pa.binary()).to_pylist(), 1 << 20)
         ]
         return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 

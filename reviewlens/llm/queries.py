@@ -76,7 +76,7 @@ def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = bpe.Vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
-    decoded = bpe.decode(bpe.encode(_table(spark, data_dir, "documents"), vocabulary), vocabulary)
+    decoded = bpe.encode(_table(spark, data_dir, "documents"), vocabulary, decoded=True)
     return decoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.llm import textbytes as tb
 from reviewlens.llm.tables import saved
 
 _SPACES = b" \t\n\r\x0b\f"
@@ -58,18 +59,16 @@ def chunks(text: bytes) -> list[bytes]:
     return out
 
 
-def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
-    return [normalised(t) for t in batch.column(column).cast(pa.binary()).to_pylist()]
-
-
 def _distinct_chunks(docs: DataFrame, seed: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {c for text in _texts(batch, 0) for c in chunks(text)}
-            digests = [xxhash.xxh3_128_digest(c, seed) for c in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digests, pa.binary()), pa.array(list(found), pa.binary())], ["digest", "chunk"]
-            )
+            # A few megabytes at a time, so that a task stays small whatever its texts' lengths.
+            for some in tb.slices(batch.column(0).cast(pa.binary()).to_pylist(), 8 << 20):
+                found = list({c for text in some for c in chunks(normalised(text))})
+                digests = [xxhash.xxh3_128_digest(c, seed) for c in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(digests, pa.binary()), pa.array(found, pa.binary())], ["digest", "chunk"]
+                )
 
     return docs.select("__text").mapInArrow(cut, "digest binary, chunk binary")
 
@@ -77,9 +76,10 @@ def _distinct_chunks(docs: DataFrame, seed: int) -> DataFrame:
 def _recipes(docs: DataFrame, id_col: str, seed: int) -> DataFrame:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _texts(batch, 1)
-            lists = [b"".join(xxhash.xxh3_128_digest(c, seed) for c in chunks(t)) for t in texts]
-            hashes = [hashlib.sha256(t).hexdigest() for t in texts]
+            lists, hashes = [], []
+            for text in map(normalised, batch.column(1).cast(pa.binary()).to_pylist()):
+                lists.append(b"".join(xxhash.xxh3_128_digest(c, seed) for c in chunks(text)))
+                hashes.append(hashlib.sha256(text).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(lists, pa.binary()), pa.array(hashes)], [id_col, "recipe", "text_sha256"]
             )

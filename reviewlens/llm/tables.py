@@ -33,7 +33,12 @@ def keep_listed(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_c
     Where several rows share an id, rows with different texts go first.
     """
     listed = kept.groupBy(F.col(id_col).alias("__id")).agg(F.count(F.lit(1)).alias("__n"))
-    rows = docs.join(listed, F.col(id_col).eqNullSafe(F.col("__id")))
+    same = F.col(id_col).eqNullSafe(F.col("__id"))
+    repeated = docs.groupBy(F.col(id_col).alias("__id")).count().where("count > 1").select("__id")
+    repeated = saved(repeated, "repeated-ids")
+    once = docs.join(repeated, same, "left_anti").join(listed, same, "left_semi")
+    # Only rows that share an id need an order.
+    rows = docs.join(repeated, same, "left_semi").join(listed, same)
     rows = rows.withColumn("__copy", copy_number("__id", F.xxhash64(text_col)))
     place = F.row_number().over(Window.partitionBy("__id").orderBy("__copy"))
-    return rows.withColumn("__place", place).where("__place <= __n").select(*docs.columns)
+    return once.union(rows.withColumn("__place", place).where("__place <= __n").select(*docs.columns))
