@@ -43,7 +43,7 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     The rank file is read from the folder in the environment's ``TOKENIZER_DIR``.
     """
     vocabulary = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    tokens = bpe.encode(docs, vocabulary, decoded=True)
     return tokens.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
