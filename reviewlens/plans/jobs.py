@@ -48,7 +48,7 @@ from reviewlens.operators.split import leave_last_out, split_by_cutoff
 from reviewlens.operators.stats import enrich_items, item_stats, segment_item_stats
 from reviewlens.sources.csv import read_report, write_ordered_csv
 from reviewlens.sources.raw import RawInputs, read_raw_catalog, read_raw_reviews
-from reviewlens.store import Store
+from reviewlens.store import SAVED_MODEL, Store
 
 # Stored table names.
 REVIEWS = "reviews"
@@ -70,6 +70,9 @@ TUNING_SPLIT = "tuning/split"
 TUNING_RESULTS = "tuning/results"
 TUNED_MODEL = "model/als_tuned"
 
+# Whether the written reports include reviews of the feed.
+REPORTS_STATE = "reports_state"
+
 REPORTS = ("top_products_by_skin_type", "reviews_by_month", "rating_distribution", "customer_activity", "product_summary")
 
 
@@ -218,7 +221,7 @@ def tune_step(store: Store, grid: dict[str, tuple] = TUNING_GRID, at_once: int =
 
 def load_model(spark: SparkSession, store: Store, name: str = MODEL):
     """The newest completely saved model."""
-    snapshot = store.current(name, "metadata/_SUCCESS")
+    snapshot = store.current(name, SAVED_MODEL)
     if snapshot is None:
         raise FileNotFoundError(f"no saved model under {store.root}")
     return als_ops.load_model(spark, snapshot)
@@ -291,13 +294,29 @@ def report_frames(store: Store) -> dict[str, tuple[DataFrame, list]]:
     }
 
 
+def reports_include_feed(store: Store) -> bool:
+    """True when the written reports go beyond the exported files."""
+    return store.has(REPORTS_STATE) and store.read(REPORTS_STATE).first().with_feed
+
+
+def write_reports(store: Store, source: Store) -> None:
+    """Replace the five reports of ``store`` with those over the tables of ``source``."""
+    with_feed = source is not store
+    if with_feed or store.has(REPORTS_STATE):
+        # Until all five are written they count as those of the feed, so that a stopped run is noticed.
+        store.write(store.spark.createDataFrame([(True,)], "with_feed boolean"), REPORTS_STATE)
+    for name, (report, order) in report_frames(source).items():
+        write_ordered_csv(report, report_path(store, name), order)
+    if not with_feed and store.has(REPORTS_STATE):
+        store.write(store.spark.createDataFrame([(False,)], "with_feed boolean"), REPORTS_STATE)
+
+
 def export_stage(spark: SparkSession, store: Store) -> DataFrame:
     """Write the five reports as ordered header CSV; return what was written.
 
     The returned counts are read back from the written files.
     """
-    for name, (report, order) in report_frames(store).items():
-        write_ordered_csv(report, report_path(store, name), order)
+    write_reports(store, store)
     parts = [
         read_report(spark, report_path(store, name)).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("report"), "n_rows"

@@ -65,7 +65,9 @@ def _present(store: Store, name: str, kind: str) -> bool:
 
 
 def stage_complete(store: Store, stage: Stage) -> bool:
-    """True when every output of the stage is stored completely."""
+    """True when every output of the stage is stored completely, from the exported files alone."""
+    if stage.name == "export" and jobs.reports_include_feed(store):
+        return False
     return all(_present(store, name, stage.kind) for name in stage.outputs)
 
 

@@ -41,6 +41,7 @@ from reviewlens.operators.clean import (
     ingest_reviews as clean_reviews,
     review_field_profile,
 )
+from reviewlens.operators.complaints import complaint_words as words_against
 from reviewlens.operators.encoding import decode_ids, dictionaries
 from reviewlens.operators.evaluation import (
     compare_methods,
@@ -51,7 +52,8 @@ from reviewlens.operators.evaluation import (
     metrics_by_segment as segment_breakdown,
     ranking_metrics,
 )
-from reviewlens.operators import history
+from reviewlens.operators import history, ingredients
+from reviewlens.operators.explain import explain
 from reviewlens.operators.interactions import keep_latest, repeated_reviews
 from reviewlens.operators.reach import monthly_reach, reach_by_period
 from reviewlens.operators.recommend import (
@@ -618,3 +620,29 @@ def search_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         build_index(read_raw_reviews(spark, inputs), "review_text", store, "review_index")
     found = search(store, "review_index", read_raw_catalog(spark, inputs), "brand_name")
     return found.withColumnRenamed("text", "review_text")
+
+
+def ingredient_ratings_by_skin_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per skin type and ingredient: mean rating of products with it, against all others that it reviews."""
+    catalog = read_raw_catalog(spark, _inputs(spark, data_dir))
+    return ingredients.ratings_by_ingredient(_interactions(spark, data_dir), catalog)
+
+
+def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the 10 cheaper products of its category with the likest ingredients."""
+    catalog = read_raw_catalog(spark, _inputs(spark, data_dir))
+    return ingredients.cheaper_alternatives(catalog, _products(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the 10 words most typical of reviews that don't recommend it."""
+    return words_against(read_raw_reviews(spark, _inputs(spark, data_dir)))
+
+
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every served recommendation with the reviewer's own product that contributed most to its score."""
+    recommended = recommend_all_users(spark, data_dir)
+    store = _split_store(spark, data_dir, jobs.MODEL)
+    items = store.read(jobs.ITEM_IDS).select(F.col("id").alias(ITEM), F.col("idx").alias("id"))
+    factors = jobs.load_model(spark, store).itemFactors.join(items, "id").drop("id")
+    return explain(recommended, jobs.read_train(store), factors)

@@ -626,3 +626,121 @@ SELECT brand_name, CAST(row_number() OVER best AS INTEGER) AS rank, review_text,
        count(*) OVER (PARTITION BY brand_name) AS n_found
 FROM scored WINDOW best AS (PARTITION BY brand_name ORDER BY score DESC, review_text)
 QUALIFY row_number() OVER best <= 10"""
+
+
+# Different ingredients of each product, over all its listings.
+INGREDIENTS_SQL = r"""
+ingredients AS (
+  SELECT DISTINCT product_id, ingredient FROM (
+    SELECT product_id, regexp_replace(lower(part), '^[\s\p{Z},.]+|[\s\p{Z},.]+$', '', 'g') AS ingredient
+    FROM (SELECT product_id, unnest(string_split_regex(ingredients, ',[\s\p{Z}]+')) AS part FROM product_catalog)
+  ) WHERE ingredient <> ''
+)"""
+
+REFERENCE_SQL["ingredient_ratings_by_skin_type"] = _with(
+    INTERACTIONS_SQL + "," + INGREDIENTS_SQL,
+    """, reviewed AS (
+         SELECT author_id, product_id, user_skin_type, rating FROM interactions
+         WHERE user_skin_type IS NOT NULL AND product_id IN (SELECT product_id FROM ingredients)
+       )
+       SELECT a.user_skin_type, a.ingredient, a.n_products, a.n_reviews, a.avg_rating,
+              (SELECT avg(r.rating) FROM reviewed r
+               WHERE r.user_skin_type = a.user_skin_type AND NOT EXISTS (
+                 SELECT 1 FROM ingredients i WHERE i.product_id = r.product_id AND i.ingredient = a.ingredient
+               )) AS avg_rating_without
+       FROM (
+         SELECT user_skin_type, ingredient, count(DISTINCT product_id) AS n_products, count(*) AS n_reviews,
+                avg(rating) AS avg_rating
+         FROM reviewed JOIN ingredients USING (product_id) GROUP BY ALL
+       ) a""",
+)
+
+REFERENCE_SQL["cheaper_alternatives"] = _with(
+    PRODUCTS_SQL + "," + INGREDIENTS_SQL,
+    """, prices AS (SELECT product_id, min(price_usd) AS price FROM products WHERE isfinite(price_usd) GROUP BY product_id),
+       categories AS (
+         SELECT DISTINCT product_id, primary_category, secondary_category FROM products
+         WHERE primary_category IS NOT NULL AND secondary_category IS NOT NULL
+       ),
+       sizes AS (SELECT product_id, count(*) AS n FROM ingredients GROUP BY product_id),
+       shared AS (
+         SELECT a.product_id AS x, b.product_id AS y, count(*) AS n_both
+         FROM ingredients a JOIN ingredients b USING (ingredient) GROUP BY ALL
+       ),
+       near AS (
+         SELECT DISTINCT a.product_id AS x, b.product_id AS y
+         FROM categories a JOIN categories b USING (primary_category, secondary_category)
+       )
+       SELECT x AS product_id, CAST(row_number() OVER best AS INTEGER) AS rank, y AS alternative_id, likeness,
+              round(px - py, 2) AS saving
+       FROM (
+         SELECT x, y, n_both / (a.n + b.n - n_both) AS likeness, p.price AS px, q.price AS py
+         FROM shared JOIN near USING (x, y) JOIN sizes a ON a.product_id = x JOIN sizes b ON b.product_id = y
+         JOIN prices p ON p.product_id = x JOIN prices q ON q.product_id = y WHERE q.price < p.price
+       )
+       WINDOW best AS (PARTITION BY x ORDER BY likeness DESC, py, y)
+       QUALIFY row_number() OVER best <= 10""",
+)
+
+REFERENCE_SQL["complaint_words"] = f"""
+WITH kept AS (
+  SELECT DISTINCT author_id, product_id, {_decimal('is_recommended')} AS flag, review_text FROM review_rows
+  WHERE author_id IS NOT NULL AND product_id IS NOT NULL AND {_whole('rating')} IS NOT NULL
+    AND {_day('submission_time')} IS NOT NULL AND {_decimal('is_recommended')} IN (0, 1) AND review_text IS NOT NULL
+),
+totals AS (
+  SELECT product_id, count(*) FILTER (WHERE flag = 0) AS all_against, count(*) FILTER (WHERE flag = 1) AS all_for
+  FROM kept GROUP BY product_id
+),
+words AS (
+  SELECT product_id, flag,
+         unnest(list_distinct(list_transform(regexp_extract_all(review_text, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS word
+  FROM kept
+),
+counts AS (
+  SELECT product_id, word, count(*) FILTER (WHERE flag = 0) AS n_against, count(*) FILTER (WHERE flag = 1) AS n_for
+  FROM words GROUP BY ALL
+),
+scored AS (
+  SELECT *, n_against * all_for - n_for * all_against AS lead
+  FROM counts JOIN totals USING (product_id) WHERE all_against > 0 AND all_for > 0
+)
+SELECT product_id, CAST(row_number() OVER best AS INTEGER) AS rank, word, lead / (all_against * all_for) AS score, n_against, n_for
+FROM scored WHERE lead > 0
+WINDOW best AS (PARTITION BY product_id ORDER BY lead DESC, n_against DESC, word)
+QUALIFY row_number() OVER best <= 10"""
+
+
+def _figures(table: str) -> str:
+    """Published counts and means over one state of the interactions."""
+    mean = _mean("sum(rating)", "count(*)", 3)
+    return f"""
+  SELECT 'reviews_by_month' AS output, NULL AS skin_type, strftime(date_trunc('month', review_date), '%Y-%m-%d') AS item,
+         count(*) AS n, {mean} AS mean FROM {table} GROUP BY item
+  UNION ALL SELECT 'rating_distribution', NULL, CAST(rating AS VARCHAR), count(*), NULL FROM {table} GROUP BY rating
+  UNION ALL SELECT 'customer_activity', NULL, {BUCKET.format(c='n')}, count(*), NULL
+            FROM (SELECT count(*) AS n FROM {table} GROUP BY author_id) GROUP BY 3
+  UNION ALL SELECT 'product_summary', NULL, product_id, count(*), {mean} FROM {table} GROUP BY product_id
+  UNION ALL SELECT 'product_skin_stats', user_skin_type, product_id, count(*), {mean}
+            FROM {table} WHERE user_skin_type IS NOT NULL GROUP BY user_skin_type, product_id"""
+
+
+REFERENCE_SQL["refresh_reports_from_feed"] = _with(
+    UPSERT_SQL,
+    f""", new_votes AS (
+         SELECT author_id, skin_type, count(*) AS votes FROM merged WHERE skin_type IS NOT NULL GROUP BY ALL
+       ),
+       new_modal AS (
+         SELECT author_id, skin_type AS user_skin_type FROM new_votes
+         QUALIFY row_number() OVER (PARTITION BY author_id ORDER BY votes DESC, skin_type) = 1
+       ),
+       renewed AS (SELECT m.*, n.user_skin_type FROM merged m LEFT JOIN new_modal n USING (author_id)),
+       old AS ({_figures('interactions')}),
+       new AS ({_figures('renewed')})
+       SELECT k.output, k.skin_type, k.item, coalesce(old.n, 0) AS n_before, coalesce(new.n, 0) AS n_after,
+              old.mean AS avg_before, new.mean AS avg_after
+       FROM (SELECT output, skin_type, item FROM old UNION SELECT output, skin_type, item FROM new) k
+       LEFT JOIN old ON old.output = k.output AND old.item = k.item AND old.skin_type IS NOT DISTINCT FROM k.skin_type
+       LEFT JOIN new ON new.output = k.output AND new.item = k.item AND new.skin_type IS NOT DISTINCT FROM k.skin_type
+       WHERE old.n IS DISTINCT FROM new.n OR old.mean IS DISTINCT FROM new.mean""",
+)

@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 import time
+from collections.abc import Iterator
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from reviewlens.session import ensure_checkpoint_dir, shared_root
 # Prefix of a table snapshot's folder name.
 VERSION = "version="
 
+# Written last when a factor model is saved.
+SAVED_MODEL = "itemFactors/_SUCCESS"
+
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
@@ -116,9 +120,13 @@ class Store:
 
     def current(self, name: str, marker: str = "_SUCCESS") -> str | None:
         """The newest snapshot of ``name`` holding ``marker``, or None."""
+        return next(self.snapshots(name, marker), None)
+
+    def snapshots(self, name: str, marker: str = "_SUCCESS") -> Iterator[str]:
+        """All snapshots of ``name`` holding ``marker``, newest first."""
         fs, hpath = _hadoop_path(self.spark, self.path(name))
         if not fs.exists(hpath):
-            return None
+            return
         jvm = self.spark.sparkContext._jvm
         snapshots = sorted(
             (st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()
@@ -127,8 +135,22 @@ class Store:
         )
         for snapshot in snapshots:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{snapshot}/{marker}")):
-                return snapshot
-        return None
+                yield snapshot
+
+    def parts(self, name: str, column: str) -> dict[int, str]:
+        """Where each part of a table lies: the newest complete snapshot that has it.
+
+        For tables partitioned by the whole number ``column`` whose snapshots
+        hold only the parts that changed.
+        """
+        found: dict[int, str] = {}
+        for snapshot in self.snapshots(name):
+            fs, hpath = _hadoop_path(self.spark, snapshot)
+            for status in fs.listStatus(hpath):
+                key, _, value = status.getPath().getName().partition("=")
+                if key == column:
+                    found.setdefault(int(value), status.getPath().toString())
+        return found
 
     def has(self, name: str) -> bool:
         """True when the table has a complete snapshot."""
@@ -136,7 +158,7 @@ class Store:
 
     def has_model(self, name: str) -> bool:
         """True when a saved model has a complete snapshot."""
-        return self.current(name, "metadata/_SUCCESS") is not None
+        return self.current(name, SAVED_MODEL) is not None
 
     def has_files(self, name: str) -> bool:
         """True when a fixed-path output (a report) was written completely."""

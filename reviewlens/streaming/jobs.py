@@ -112,6 +112,33 @@ def _newest_per_pair(rows: DataFrame) -> DataFrame:
     return merged.select(USER, ITEM, *[F.col(f"__best.{c}").alias(c) for c in MERGE_VALUES])
 
 
+# Merged interactions are stored in parts by reviewer, of about this many rows.
+PART = "part"
+ROWS_PER_PART = 1_000_000
+MOST_PARTS = 4096
+
+
+def _file_rows(interactions: DataFrame) -> DataFrame:
+    """Interactions of the exported files as rows to merge."""
+    return interactions.withColumns(
+        {
+            "__priority": F.lit(0),
+            "review_time": F.lit(None).cast("timestamp"),
+            "event_id": F.lit(None).cast("bigint"),
+        }
+    ).select(USER, ITEM, *MERGE_VALUES)
+
+
+def _feed_rows(reviews: DataFrame) -> DataFrame:
+    """Accepted feed reviews as rows to merge."""
+    return reviews.withColumn("__priority", F.lit(1)).select(USER, ITEM, *MERGE_VALUES)
+
+
+def merge_reviews(interactions: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Interactions with some feed reviews merged in, without storing them."""
+    return _newest_per_pair(_file_rows(interactions).unionByName(_feed_rows(reviews)))
+
+
 def merged_interactions(spark: SparkSession, store: Store, interactions: DataFrame) -> DataFrame:
     """Stored interactions with the feed's reviews merged in: the newest review of each pair wins.
 
@@ -119,29 +146,34 @@ def merged_interactions(spark: SparkSession, store: Store, interactions: DataFra
     latest review_time, then the larger event id, wins. The merged state is
     stored with the last batch it covers, so each call merges only the
     batches since. Applying a batch twice changes nothing, since the merge
-    takes a maximum.
+    takes a maximum. Rows are stored in parts by reviewer, and only the parts
+    whose reviewers the new batches name are written again.
     """
     events = _events(spark, store)
     newest = events.agg(F.max(BATCH)).first()[0]
-    covered = None
-    if store.has(MERGED):
-        state = store.read(MERGED)
-        covered = state.agg(F.max("__upto")).first()[0]
-        base = state.drop("__upto")
-        events = events.where(F.col(BATCH) > covered) if covered is not None else events
+    stored = store.parts(MERGED, PART)
+    if stored:
+        state = spark.read.parquet(*stored.values())
+        covered, parts = state.agg(F.max("__upto"), F.max("__parts")).first()
+        fresh = _feed_rows(feed.accepted(events.where(F.col(BATCH) > covered)))
     else:
-        base = interactions.withColumns(
-            {
-                "__priority": F.lit(0),
-                "review_time": F.lit(None).cast("timestamp"),
-                "event_id": F.lit(None).cast("bigint"),
-            }
-        ).select(USER, ITEM, *MERGE_VALUES)
-    if covered is None or (newest is not None and newest > covered):
-        updates = feed.accepted(events).withColumn("__priority", F.lit(1)).select(USER, ITEM, *MERGE_VALUES)
+        covered, parts = None, max(8, min(MOST_PARTS, interactions.count() // ROWS_PER_PART))
+        fresh = _feed_rows(feed.accepted(events))
+    part = F.pmod(F.xxhash64(USER), F.lit(parts)).cast("int")
+    if covered is None:
+        base = _file_rows(interactions)
+    elif newest is not None and newest > covered:
+        touched = [row[0] for row in fresh.select(part).distinct().collect()]  # at most ``parts`` numbers
+        paths = [stored[number] for number in touched if number in stored]
+        base = spark.read.parquet(*paths) if paths else state.limit(0)
+        base = base.select(USER, ITEM, *MERGE_VALUES)
+    if covered is None or (newest is not None and newest > covered and touched):
         upto = F.lit(-1 if newest is None else newest).cast("bigint").alias("__upto")
-        base = store.write(_newest_per_pair(base.unionByName(updates)).select("*", upto), MERGED)
-    return base.select(
+        rows = _newest_per_pair(base.unionByName(fresh)).select("*", upto, F.lit(parts).alias("__parts"), part.alias(PART))
+        written = store.write(rows.hint("rebalance", PART), MERGED, partition_by=[PART])
+        stored = store.parts(MERGED, PART)
+        state = spark.read.parquet(*stored.values()) if stored else written
+    return state.select(
         USER,
         ITEM,
         RATING,

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.columns import ITEM, ITEM_IDX, RATING, USER, USER_IDX
 from reviewlens.operators.als import recommend_all_unseen
 from reviewlens.operators.encoding import decode_ids, encode_ids, id_dictionary
+from reviewlens.operators.figures import changed_figures
 from reviewlens.operators.fold_in import Factors, fold_in
-from reviewlens.operators.stats import item_stats
+from reviewlens.operators.interactions import user_features, with_user_features
+from reviewlens.operators.stats import enrich_items, item_stats
 from reviewlens.plans import jobs as batch_jobs
 from reviewlens.plans.pipeline import require
+from reviewlens.plans.promotion import parted, promote_step
 from reviewlens.plans.queries import workspace
 from reviewlens.store import Store
 from reviewlens.streaming import jobs
@@ -93,6 +96,39 @@ def recommend_new_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_ids(recommend_all_unseen(factors, rows), users, items).select(USER, "rank", ITEM, "score")
 
 
+def promote_factor_model(spark: SparkSession, data_dir: str, cutoff: str = "2023-06-01") -> DataFrame:
+    """Scores of the saved model and of one that also learned from the feed before a day, on reviews since.
+
+    The new model is served from then on if its NDCG is higher.
+    """
+    store = _ingested(spark, data_dir, batch_jobs.MODEL)
+    early, later = parted(jobs.feed_reviews(spark, store), cutoff)
+    return promote_step(store, jobs.merge_reviews(store.read(batch_jobs.INTERACTIONS), early), later)
+
+
+def refresh_reports_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published count or mean that the feed's reviews change; replaces the five reports.
+
+    Activity and skin type are worked out again for reviewers in the feed
+    alone, and so are the changes. All other rows are taken over as they are.
+    """
+    store = _ingested(spark, data_dir, batch_jobs.INTERACTIONS)
+    require(spark, store, workspace(spark, data_dir)[0], batch_jobs.PRODUCTS)
+    before = store.read(batch_jobs.INTERACTIONS)
+    touched = store.write(jobs.feed_reviews(spark, store).select(USER).distinct(), "refreshed/reviewers")
+    merged = jobs.merged_interactions(spark, store, before).drop("source")
+    rows = store.write(merged.join(touched, USER, "left_semi"), "refreshed/rows")
+    features = store.write(user_features(rows), "refreshed/user_features")
+    renewed = store.write(with_user_features(rows, features), "refreshed/renewed")
+
+    state = Store(spark, store.path("refreshed/tables"))
+    after = state.write(before.join(touched, USER, "left_anti").unionByName(renewed), batch_jobs.INTERACTIONS)
+    state.write(enrich_items(item_stats(after), store.read(batch_jobs.PRODUCTS)), batch_jobs.PRODUCT_FEATURES)
+    batch_jobs.segment_stats_step(state)
+    batch_jobs.write_reports(store, state)
+    return changed_figures(before, before.join(touched, USER, "left_semi"), renewed)
+
+
 def hourly_counts_from_landing(spark: SparkSession, landing: str, store: Store, delay: str = "2 days") -> DataFrame:
     """Hourly counts per product over the feed files that have landed in a folder so far.
 

@@ -8,6 +8,7 @@ import pytest
 from reviewlens.operators import fold_in as fold
 from reviewlens.plans import jobs
 from reviewlens.plans.queries import tune_factor_model, workspace
+from reviewlens.store import SAVED_MODEL
 from reviewlens.streaming import jobs as feed_jobs
 from reviewlens.streaming.queries import recommend_new_reviewers
 
@@ -36,9 +37,9 @@ def test_new_reviewers_get_unseen_products_without_a_new_fit(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = recommend_new_reviewers(spark, folder).collect()
     _, store = workspace(spark, folder)
-    fitted = store.current(jobs.MODEL, "metadata/_SUCCESS")
+    fitted = store.current(jobs.MODEL, SAVED_MODEL)
     assert sorted(map(tuple, recommend_new_reviewers(spark, folder).collect())) == sorted(map(tuple, rows))
-    assert store.current(jobs.MODEL, "metadata/_SUCCESS") == fitted
+    assert store.current(jobs.MODEL, SAVED_MODEL) == fitted
     new = feed_jobs.new_reviewers(feed_jobs.feed_reviews(spark, store), store.read(jobs.REVIEWS))
     merged = feed_jobs.merged_interactions(spark, store, store.read(jobs.INTERACTIONS)).join(new, "author_id", "left_semi")
     known = jobs.load_model(spark, store).itemFactors.count()
@@ -66,7 +67,7 @@ def test_tuning_holds_out_each_active_reviewers_newest_train_row(spark):
 def test_tuning_reads_no_test_row_and_keeps_the_default_model(spark, data_root):
     folder = f"{data_root}/sf0.001"
     _, store = workspace(spark, folder)
-    before = store.current(jobs.MODEL, "metadata/_SUCCESS")
+    before = store.current(jobs.MODEL, SAVED_MODEL)
     rows = tune_factor_model(spark, folder).collect()
     assert len(rows) == 8 and sum(r.is_best for r in rows) == 1
     assert all(0 <= r.ndcg_at_10 <= r.recall_at_10 <= 1 for r in rows)
@@ -75,5 +76,5 @@ def test_tuning_reads_no_test_row_and_keeps_the_default_model(spark, data_root):
     used = store.read(jobs.TUNING_SPLIT).select("user_idx", "item_idx")
     assert used.join(jobs.read_test(store), ["user_idx", "item_idx"], "left_semi").isEmpty()
     assert used.count() == jobs.read_train(store).count()
-    assert store.current(jobs.MODEL, "metadata/_SUCCESS") == before
+    assert store.current(jobs.MODEL, SAVED_MODEL) == before
     assert jobs.load_model(spark, store, jobs.TUNED_MODEL).rank == best["rank"]
