@@ -80,7 +80,8 @@ class _Block:
             stops = np.append(np.flatnonzero(begin | ~open_), count)
             last = stops[np.searchsorted(stops, first, "right")] - 1
             whole = tb.stretch_hashes(sums, first, last + length)
-            parts.append([first + at, last + at, names[cover[first]], whole])
+            # A least hash is always small; mixed again, names fill the parts evenly.
+            parts.append([first + at, last + at, tb.mix(names[cover[first]]), whole])
         return cls(buffer, begins, length, *(np.concatenate(x) for x in zip(*parts)))
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
