@@ -157,6 +157,20 @@ def _threshold(cells: list, clean_weight: float) -> float:
     return threshold
 
 
+def _first_by_hash(rows: DataFrame, id_col: str, n: int):
+    """The ``n`` rows with the smallest id hashes, in pandas.
+
+    Rows are first cut at the hash below which about twice as many lie, so
+    that tasks don't each send ``n`` rows of which most are then left out.
+    """
+    total, order = rows.count(), F.xxhash64(id_col)
+    cut = min((1 << 64) - 1, (2 * n << 64) // max(1, total)) - (1 << 63)
+    found = rows.where(order <= cut).orderBy(order, *STATISTICS).limit(n).toPandas()
+    if len(found) < min(n, total):  # few different ids, with large hashes
+        found = rows.orderBy(order, *STATISTICS).limit(n).toPandas()
+    return found
+
+
 def quality_rules(
     docs: DataFrame,
     labels: DataFrame,
@@ -186,7 +200,7 @@ def quality_rules(
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = stats.withColumn("base_failed", base_failed)
 
-    drawn = stats.where("NOT base_failed").orderBy(F.xxhash64(id_col), *STATISTICS).limit(fit_rows).toPandas()
+    drawn = _first_by_hash(stats.where("NOT base_failed"), id_col, fit_rows)
     forest = IsolationForest.fit(_features(drawn), trees, sample, seed) if len(drawn) else None
 
     def judge(batches: Iterator) -> Iterator:
