@@ -8,6 +8,8 @@ their documents.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,11 @@ def _bits(at: int, width: int) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, limit_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    limit_bytes: int = 64 << 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Per document: its shard (the hash prefix that the directory gives it), its own and its shard's bytes.
 
@@ -33,13 +39,15 @@ def assign_shards(
 
     Defined for odd rows: a null text has no bytes; rows with equal or null
     ids share their hash, and only where such rows overfill a shard are they
-    spread by a hash of their position instead; other columns are ignored.
+    spread by a hash of their position instead; of the other columns, those
+    named in ``carried`` stay on their row.
     """
     rows = docs.select(
         F.col(id_col),
         F.coalesce(F.octet_length(F.col(text_col).cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
         F.xxhash64(id_col).alias("__hash"),
         F.xxhash64(F.monotonically_increasing_id()).alias("__spare"),
+        *carried,
     )
     open_rows = saved(rows, "shard-sizes").withColumn("__prefix", F.lit(""))
     done, depth = [], 0
@@ -69,14 +77,14 @@ def assign_shards(
         placed = open_rows.withColumn("__next", _bits(depth, width)).join(directory, ["__prefix", "__next"])
         done.append(
             placed.where("leaf IS NOT NULL").select(
-                id_col, F.concat("__prefix", "leaf.path").alias("shard"), "n_bytes", "leaf.shard_bytes"
+                id_col, F.concat("__prefix", "leaf.path").alias("shard"), "n_bytes", "leaf.shard_bytes", *carried
             )
         )
         depth += width
         if directory.where("leaf IS NULL").isEmpty():
             break
         open_rows = placed.where("leaf IS NULL").select(
-            id_col, "n_bytes", "__hash", "__spare", F.concat("__prefix", "__next").alias("__prefix")
+            id_col, "n_bytes", "__hash", "__spare", F.concat("__prefix", "__next").alias("__prefix"), *carried
         )
         open_rows = saved(open_rows, "shard-overflow")
     out = done[0]
@@ -85,7 +93,18 @@ def assign_shards(
     return out
 
 
-def write_shards(docs: DataFrame, shards: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write the documents as one folder for each shard; ``shards`` is what :func:`assign_shards` gave."""
-    places = shards.select(id_col, F.concat(F.lit("p"), "shard").alias("shard")).dropDuplicates([id_col])
-    docs.drop("shard").join(places, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(
+    docs: DataFrame, path: str, limit_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text"
+) -> None:
+    """Write the documents as one folder for each shard, ``shard=p<hash prefix>``, by :func:`assign_shards`.
+
+    Every row is written once with all its columns, whatever its id. Where the
+    documents have a column ``shard`` of their own, folders are named ``shard_``.
+    """
+    name = "shard"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    rows = docs.select(id_col, text_col, F.struct("*").alias("__row"))
+    placed = assign_shards(rows, limit_bytes, id_col, text_col, ["__row"])
+    placed = placed.select("__row.*", F.concat(F.lit("p"), "shard").alias(name))
+    placed.repartition(name).write.partitionBy(name).parquet(path)

@@ -212,9 +212,18 @@ def test_shards_fit_their_limit(spark, docs, scratch_dir):
     alike = spark.createDataFrame([(1, "x" * 100)] * 50, "doc_id long, text string")
     spread = sharding.assign_shards(alike, 1000).groupBy("shard").agg(F.sum("n_bytes").alias("n")).collect()
     assert max(r.n for r in spread) <= 1000
-    known = docs.where("doc_id > 5")
-    sharding.write_shards(known, sharding.assign_shards(known, 3000), scratch_dir + "/shards")
-    assert spark.read.parquet(scratch_dir + "/shards").count() == known.count()
+
+
+def test_written_shards_hold_every_row_within_the_limit(spark, docs, scratch_dir):
+    odd = [(None, "x" * 900, "a"), (None, "y" * 900, None), (None, None, "b"), (7, "z" * 900, "c"), (7, "z" * 900, "c")]
+    odd = docs.select("doc_id", "text").withColumn("shard", F.lit("own")).union(
+        spark.createDataFrame(odd, "doc_id long, text string, shard string")
+    )
+    sharding.write_shards(odd, scratch_dir + "/shards", 1000)
+    written = spark.read.parquet(scratch_dir + "/shards")
+    assert Counter(map(tuple, written.select(*odd.columns).collect())) == Counter(map(tuple, odd.collect()))
+    sizes = written.groupBy("shard_").agg(F.sum(F.octet_length("text")).alias("n"), F.count("*").alias("rows")).collect()
+    assert all((r.n or 0) <= 1000 or r.rows == 1 for r in sizes)
 
 
 def test_mix_reaches_its_targets(docs):
@@ -296,3 +305,19 @@ def test_empty_tables(spark, docs, labels, vocabulary):
         ),
     ]
     assert [t.count() for t in tables] == [0] * len(tables)
+
+
+def test_repeated_stretches_fill_all_parts_evenly():
+    rng = np.random.default_rng(1)
+    text = rng.integers(97, 123, 300_000, np.uint8).tobytes()
+    names = repeats._Block.read([text], 200).name
+    filled = np.bincount((names >> np.uint64(58)).astype(int), minlength=64)
+    assert filled.min() > 0 and filled.max() < 3 * filled.mean()
+
+
+def test_sample_by_hash_is_the_same_however_ids_repeat(spark):
+    columns = "doc_id long, " + ", ".join(f"{c} long" for c in rules.STATISTICS)
+    for ids in (range(3000), [None] * 300, [i % 3 for i in range(300)]):
+        rows = spark.createDataFrame([(x, *[i] * len(rules.STATISTICS)) for i, x in enumerate(ids)], columns)
+        whole = rows.orderBy(F.xxhash64("doc_id"), *rules.STATISTICS).limit(50).toPandas()
+        assert rules._first_by_hash(rows, "doc_id", 50).equals(whole)
