@@ -37,16 +37,17 @@ class RawInputs:
 
     @classmethod
     def from_folder(cls, folder: str, fmt: str = "parquet") -> "RawInputs":
-        """The conventional layout: review_rows, product_catalog and review_feed tables."""
+        """The conventional layout: review_rows and product_catalog tables or CSV exports, beside the review_feed table."""
         folder = folder.rstrip("/")
+        feed = (f"{folder}/review_feed.parquet",)
         if fmt == "parquet":
             return cls(
                 (f"{folder}/review_rows.parquet",),
                 (f"{folder}/product_catalog.parquet",),
-                (f"{folder}/review_feed.parquet",),
+                feed,
                 fmt,
             )
-        return cls((f"{folder}/reviews_*.csv",), (f"{folder}/product_info.csv",), (), fmt)
+        return cls((f"{folder}/reviews_*.csv",), (f"{folder}/product_info.csv",), feed, fmt)
 
     def all_paths(self) -> list[str]:
         """Review and catalog paths, the inputs the stored tables depend on."""
