@@ -16,6 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,11 +50,11 @@ def _sequences(text: bytes) -> np.ndarray:
     return (((codes[:-2] << 16) | (codes[1:-1] << 8) | codes[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(17)
 
 
-def text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_languages: int = 256) -> TextModel:
+def text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> TextModel:
     """Count byte sequences of all documents with a known language.
 
-    The model has a fixed number of rows and at most ``most_languages``
-    columns (those with most text), so its size is bounded at any input.
+    The model has a fixed number of rows and a column of 128 KB for each
+    language, so it grows with the number of languages, not with the texts.
     Null texts and languages are skipped.
     """
 
@@ -75,12 +78,12 @@ def text_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     known = docs.select(F.col(text_col).cast("string").alias("text"), F.lower(lang_col).alias("lang")).dropna()
     counts = known.mapInArrow(count, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n"))
     counts = saved(counts, "language-sequences")
-    sizes = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
-    languages = sorted(r.lang for r in sizes.collect())
+    languages = sorted(r.lang for r in counts.select("lang").distinct().collect())
     table = np.full((_WIDTH, max(1, len(languages))), 0.5)
-    cells = counts.where(F.col("lang").isin(languages)).toPandas()
-    table[cells["slot"], [languages.index(x) for x in cells["lang"]]] += cells["n"]
-    return TextModel(languages or ["und"], np.log(table / table.sum(0)))
+    place = {lang: i for i, lang in enumerate(languages)}
+    cells = counts.toPandas()  # bounded by the table's size
+    table[cells["slot"], cells["lang"].map(place).astype(int)] += cells["n"]
+    return TextModel(languages or ["und"], np.log(table / table.sum(0)).astype(np.float32))
 
 
 def visible_text(markup: str) -> str:
@@ -88,11 +91,14 @@ def visible_text(markup: str) -> str:
     return html.unescape(_TAG.sub(" ", _HIDDEN.sub(" ", markup)))
 
 
-def _smoothed(rows: DataFrame, key: str, parent: Column, strength: float, size: int) -> Column:
-    """Language shares of a key's pages, without the page itself, leaning on the parent's shares."""
-    own = [F.coalesce(F.col(f"__{key}")[i] - F.col("__posterior")[i], F.lit(0.0)) for i in range(size)]
-    total = sum(own, F.lit(0.0))
-    return F.array(*[(F.greatest(own[i], F.lit(0.0)) + strength * parent[i]) / (total + strength) for i in range(size)])
+def _shares_sum(column: str) -> Column:
+    """Sum of a column of language shares, whose plan is as small for many languages as for two."""
+    return vector_to_array(Summarizer.sum(array_to_vector(column)))
+
+
+def _smoothed(own: np.ndarray, parent: np.ndarray, strength: float) -> np.ndarray:
+    """Language shares of each row's pages, leaning on the parent's shares."""
+    return (own + strength * parent) / (own.sum(1, keepdims=True) + strength)
 
 
 def identify(
@@ -122,7 +128,7 @@ def identify(
             scores = np.zeros((batch.num_rows, size))
             for i, markup in enumerate(batch.column(1).to_pylist()):
                 for some in tb.slices([visible_text(markup or "").encode()]):
-                    scores[i] += model.log_probability[_sequences(some[0])].sum(0) * text_trust
+                    scores[i] += model.log_probability[_sequences(some[0])].sum(0, dtype=float) * text_trust
             scores -= scores.max(1, keepdims=True)
             odds = np.exp(scores)
             yield pa.RecordBatch.from_arrays(
@@ -149,34 +155,32 @@ def identify(
         "page-evidence",
     )
 
-    sums = F.array(*[F.sum(F.col("__posterior")[i]) for i in range(size)])
-    everywhere = read_pages.agg(sums).first()[0]
-    everywhere = np.array([x or 0.0 for x in everywhere]) + 1
-    shares = F.array(*[F.lit(float(x)) for x in everywhere / everywhere.sum()])
     for key in ("declared", "suffix", "domain", "host"):
-        table = saved(read_pages.groupBy(key).agg(sums.alias(f"__{key}")), f"languages-by-{key}")
+        table = saved(read_pages.groupBy(key).agg(_shares_sum("__posterior").alias(f"__{key}")), f"languages-by-{key}")
+        if key == "declared":
+            everywhere = table.groupBy(F.lit(1)).agg(_shares_sum("__declared").alias("all")).first()
         read_pages = read_pages.join(table, key, "left")
+    shares = np.array(everywhere["all"] if everywhere else [0.0] * size) + 1
+    shares /= shares.sum()
 
-    def likelihood(key: str, i: int) -> Column:
-        """How likely pages in language i carry this page's declaration or suffix, against pages at large."""
-        told = F.col(f"__{key}")
-        among = sum((told[j] for j in range(size)), F.lit(0.0))
-        return F.when(F.col(key) == "", F.lit(0.0)).otherwise(F.log((told[i] + shares[i]) / (among + 1) / shares[i]))
-
-    prior = _smoothed(read_pages, "host", _smoothed(read_pages, "domain", shares, strength, size), strength, size)
-    fused = read_pages.withColumn("__prior", prior)
-    score = F.array(
-        *[
-            F.col("__text")[i] + likelihood("declared", i) + likelihood("suffix", i) + F.log(F.col("__prior")[i])
-            for i in range(size)
-        ]
-    )
-    names = F.array(*[F.lit(x) for x in model.languages])
-    best = F.array_max("__score")
-    return fused.withColumn("__score", score).select(
-        id_col,
-        names[F.array_position("__score", best).cast("int") - 1].alias("lang"),
-        (1 / F.aggregate("__score", F.lit(0.0), lambda total, x: total + F.exp(x - best))).alias("probability"),
-        F.nullif("declared", F.lit("")).alias("declared"),
-        F.nullif("host", F.lit("")).alias("host"),
-    )
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = {c: batch[c].flatten().to_numpy().reshape(-1, size) for c in batch.schema.names if c.startswith("__")}
+            score = shared["__text"].copy()
+            # How likely pages in each language carry this page's declaration or suffix, against pages at large.
+            for key in ("declared", "suffix"):
+                told, known = shared[f"__{key}"], pc.not_equal(batch[key], "").to_numpy(zero_copy_only=False)
+                weight = np.log((told + shares) / (told.sum(1, keepdims=True) + 1) / shares)
+                score += np.where(known[:, None], weight, 0)
+            # A page is no evidence of what else its host publishes.
+            others = {c: np.maximum(shared[f"__{c}"] - shared["__posterior"], 0) for c in ("domain", "host")}
+            score += np.log(_smoothed(others["host"], _smoothed(others["domain"], shares, strength), strength))
+            best = score.argmax(1)
+            odds = np.exp(score - score.max(1, keepdims=True)).sum(1)
+            yield pa.RecordBatch.from_arrays(
+                [batch[id_col], pa.array([model.languages[i] for i in best], pa.string()), pa.array(1 / odds), batch["declared"], batch["host"]],
+                [id_col, "lang", "probability", "declared", "host"],
+            )
+
+    fused = read_pages.mapInArrow(fuse, f"`{id_col}` {kind}, lang string, probability double, declared string, host string")
+    return fused.withColumns({c: F.nullif(c, F.lit("")) for c in ("declared", "host")})
