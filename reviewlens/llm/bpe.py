@@ -85,12 +85,12 @@ def _compound(units: Iterable[str]) -> dict[str, list[str]]:
     return {u: words for u in units if len(words := _WORD.findall(u)) > 1}
 
 
-def _dealt(units: Iterable[str], compound: dict[str, list[str]], parts: int) -> list[list[str]]:
-    """The units' distinct words in the order in which their parts are asked for them."""
+def _dealt(units: Iterable[str], compound: dict[str, list[str]], parts: int) -> dict[int, list[str]]:
+    """The units' distinct words by the part that is asked for them, in the order asked."""
     words = {u for u in units if u not in compound}.union(*compound.values())
-    out: list[list[str]] = [[] for _ in range(parts)]
+    out: dict[int, list[str]] = {}
     for word in sorted(words):
-        out[xxhash.xxh3_64_intdigest(word) % parts].append(word)
+        out.setdefault(xxhash.xxh3_64_intdigest(word) % parts, []).append(word)
     return out
 
 
@@ -122,10 +122,12 @@ def encode(
         squeeze = zstandard.ZstdCompressor().compress
         return pa.table(
             {
-                "part": pa.array(range(parts), pa.int32()),
-                "block": pa.array([block["block"][0].as_py()] * parts, pa.int32()),
-                "sizes": pa.array([pack_numbers(np.array([len(w) for w in words], np.uint64)) for words in asked], pa.binary()),
-                "letters": pa.array([squeeze("".join(words).encode()) for words in asked], pa.binary()),
+                "part": pa.array(asked, pa.int32()),
+                "block": pa.array([block["block"][0].as_py()] * len(asked), pa.int32()),
+                "sizes": pa.array(
+                    [pack_numbers(np.array([len(w) for w in words], np.uint64)) for words in asked.values()], pa.binary()
+                ),
+                "letters": pa.array([squeeze("".join(words).encode()) for words in asked.values()], pa.binary()),
             }
         )
 

@@ -3,9 +3,10 @@
 Corpus-wide lookups (the count of a phrase, the token ids of a word) would
 cost a shuffled row for each occurrence. Instead texts are dealt into blocks
 of a few megabytes. A block asks for each distinct key once, in one message to
-each part of the key space; the part answers each message in the order asked.
-Answers thus carry no keys, and frequent keys reach a part once for each
-block, however often they occur.
+each part of the key space that holds any; the part answers each message in
+the order asked. Answers thus carry no keys, and frequent keys reach a part
+once for each block, however often they occur. A block never sends more
+messages than it has distinct keys, however many parts there are.
 """
 
 from __future__ import annotations
@@ -47,6 +48,14 @@ def texts_of(block: pa.Table) -> list[bytes]:
     return [expand(t) for t in block.column("packed").to_pylist()]
 
 
+def runs_by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Parts of the key space that hold any of the ascending 64-bit keys, and each one's run among them."""
+    half = np.uint64(32)
+    part = ((keys >> half) * np.uint64(parts)) >> half
+    first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    return part[first].astype(np.int32), list(zip(first, [*first[1:], len(keys)]))
+
+
 def pack_numbers(values: np.ndarray) -> bytes:
     """Whole numbers from 0 in the fewest bytes that hold the largest; the first byte tells how many."""
     kind = np.min_scalar_type(int(values.max()) if len(values) else 0)

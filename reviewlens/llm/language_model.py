@@ -22,6 +22,7 @@ from reviewlens.llm.exchange import (
     in_blocks,
     pack_numbers,
     pack_sorted,
+    runs_by_part,
     texts_of,
     unpack_numbers,
     unpack_sorted,
@@ -54,8 +55,12 @@ def _keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counted(rows: DataFrame, parts: int, held_out: Column) -> DataFrame:
-    """Per text: for each of its words, the corpus counts of the word and of its pair, with corpus totals."""
-    edges = [np.uint64((i << 64) // parts) for i in range(1, parts)]
+    """Per text: for each of its words, how often the word and its pair occur in training texts.
+
+    ``n_tokens`` counts the text's words. In a training text each occurrence
+    adds one over its word's count to ``distinct``, which thus sums to the
+    number of distinct words over all texts.
+    """
     rows = rows.withColumn("held_out", held_out)
 
     def ask(block: pa.Table) -> pa.Table:
@@ -63,13 +68,13 @@ def _counted(rows: DataFrame, parts: int, held_out: Column) -> DataFrame:
         train = np.repeat(~block["held_out"].to_numpy().astype(bool), np.diff(begins))
         keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
         counts = np.bincount(place, np.concatenate([train, train]), len(keys)).astype(np.uint64)
-        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        asked, runs = runs_by_part(keys, parts)
         return pa.table(
             {
-                "part": pa.array(range(parts), pa.int32()),
-                "block": pa.array([block["block"][0].as_py()] * parts, pa.int32()),
-                "keys": pa.array([pack_sorted(keys[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                "counts": pa.array([pack_numbers(counts[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                "part": pa.array(asked),
+                "block": pa.array([block["block"][0].as_py()] * len(asked), pa.int32()),
+                "keys": pa.array([pack_sorted(keys[a:b]) for a, b in runs], pa.binary()),
+                "counts": pa.array([pack_numbers(counts[a:b]) for a, b in runs], pa.binary()),
             }
         )
 
@@ -78,18 +83,9 @@ def _counted(rows: DataFrame, parts: int, held_out: Column) -> DataFrame:
         counts = np.concatenate([unpack_numbers(c) for c in part["counts"].to_pylist()])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, counts, len(distinct)).astype(np.uint64)
-        seen = totals[(distinct & _ONE) == 0]
         ends = np.cumsum([0, *map(len, keys)])
         found = [pack_numbers(totals[place[a:b]]) for a, b in zip(ends, ends[1:])]
-        return pa.table(
-            {
-                "block": part["block"],
-                "part": part["part"],
-                "found": pa.array(found, pa.binary()),
-                "tokens": pa.array([int(seen.sum())] * len(found), pa.int64()),
-                "vocabulary": pa.array([int((seen > 0).sum())] * len(found), pa.int64()),
-            }
-        )
+        return pa.table({"block": part["block"], "part": part["part"], "found": pa.array(found, pa.binary())})
 
     kind = rows.schema["id"].dataType.simpleString()
 
@@ -101,35 +97,33 @@ def _counted(rows: DataFrame, parts: int, held_out: Column) -> DataFrame:
         totals = np.concatenate([unpack_numbers(found[i]) for i in order])[place]
         cuts = list(zip(begins, begins[1:]))
         each = lambda values: pa.array([pack_numbers(values[a:b]) for a, b in cuts], pa.binary())
-        whole = lambda name: pa.array([int(answers[name].to_numpy().sum())] * len(cuts), pa.int64())
+        train = np.repeat(~block["held_out"].to_numpy().astype(bool), np.diff(begins))
+        share = np.where(train, 1 / np.maximum(totals[: len(words)], 1), 0)
         return pa.table(
             {
                 "id": block["id"],
                 "held_out": block["held_out"],
                 "words": each(totals[: len(words)]),
                 "pairs": each(totals[len(words) :]),
-                "tokens": whole("tokens"),
-                "vocabulary": whole("vocabulary"),
+                "n_tokens": pa.array(np.diff(begins)),
+                "distinct": pa.array(np.add.reduceat(share, begins[:-1])),
             }
         )
 
     asked = rows.groupBy("block").applyInArrow(ask, "part int, block int, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(
-        add_up, "block int, part int, found binary, tokens long, vocabulary long"
-    )
+    answers = asked.groupBy("part").applyInArrow(add_up, "block int, part int, found binary")
     return (
         rows.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(
-            assemble, f"id {kind}, held_out boolean, words binary, pairs binary, tokens long, vocabulary long"
-        )
+        .applyInArrow(assemble, f"id {kind}, held_out boolean, words binary, pairs binary, n_tokens long, distinct double")
     )
 
 
-def _estimates(batch: pa.RecordBatch, deleted: int) -> tuple[np.ndarray, ...]:
+def _estimates(batch: pa.RecordBatch, tokens: int, deleted: int) -> tuple[np.ndarray, ...]:
     """For all words of a batch: bucket of the context's count, pair and word estimates, counts, and text bounds.
 
-    ``deleted`` is 1 to leave the word itself out of all counts.
+    ``tokens`` counts all words of the training texts. ``deleted`` is 1 to
+    leave the word itself out of all counts.
     """
     words = [unpack_numbers(x).astype(np.float64) for x in batch["words"].to_pylist()]
     pairs = np.concatenate([unpack_numbers(x).astype(np.float64) for x in batch["pairs"].to_pylist()])
@@ -139,18 +133,17 @@ def _estimates(batch: pa.RecordBatch, deleted: int) -> tuple[np.ndarray, ...]:
     words = np.concatenate(words)
     bucket = np.where(context > 0, np.log2(np.maximum(context, 1)).astype(int) + 1, 0)
     by_pair = np.maximum(pairs - deleted, 0) / np.maximum(context, 1)
-    tokens = max(1, batch["tokens"][0].as_py() - deleted)
-    return bucket, by_pair, np.maximum(words - deleted, 0) / tokens, words, bounds
+    return bucket, by_pair, np.maximum(words - deleted, 0) / max(1, tokens - deleted), words, bounds
 
 
-def _held_out_cells(counted: DataFrame) -> DataFrame:
+def _held_out_cells(counted: DataFrame, tokens: int) -> DataFrame:
     """How many training words fall in each cell of (context bucket, pair estimate, word estimate)."""
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bucket, by_pair, by_word, _, _ = _estimates(batch, 1)
+            bucket, by_pair, by_word, _, _ = _estimates(batch, tokens, 1)
             level = [
                 np.where(x > 0, np.round(_GRID * np.log2(np.maximum(x, 1e-30))) + 1000, 0).astype(np.int64)
                 for x in (by_pair, by_word)
@@ -158,7 +151,7 @@ def _held_out_cells(counted: DataFrame) -> DataFrame:
             cell, count = np.unique((bucket << 40) | (level[0] << 20) | level[1], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(count)], ["cell", "n"])
 
-    found = counted.where("NOT held_out").select("words", "pairs", "tokens").mapInArrow(cells, "cell long, n long")
+    found = counted.where("NOT held_out").select("words", "pairs").mapInArrow(cells, "cell long, n long")
     return found.groupBy("cell").agg(F.sum("n").alias("n"))
 
 
@@ -205,30 +198,30 @@ def score_texts(
     """
     rows, parts = in_blocks(docs, id_col, text_col, block_bytes)
     counted = saved(_counted(rows, parts, F.coalesce(held_out, F.lit(False))), "word-and-pair-counts")
-    totals = counted.select("vocabulary").first()
-    table = _held_out_cells(counted).toPandas()  # bounded by the grid
-    floor = 1 / ((totals.vocabulary if totals else 0) + 1)
+    sums = counted.where("NOT held_out").agg(F.sum("n_tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
+    tokens, vocabulary = sums.tokens or 0, round(sums.distinct or 0)
+    table = _held_out_cells(counted, tokens).toPandas()  # bounded by the grid
+    floor = 1 / (vocabulary + 1)
     weights = mixture_weights(table["cell"].to_numpy(np.int64), table["n"].to_numpy(float), floor)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bucket, by_pair, by_word, words, bounds = _estimates(batch, 0)
-            tokens, vocabulary = batch["tokens"][0].as_py(), batch["vocabulary"][0].as_py()
+            bucket, by_pair, by_word, words, bounds = _estimates(batch, tokens, 0)
             own = weights[bucket]
             mixed = np.log10(own[:, 0] * by_pair + own[:, 1] * by_word + own[:, 2] * floor)
             base = np.log10((words + 1) / (tokens + vocabulary + 1))
-            sums = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
+            by_text = lambda x: pa.array(np.add.reduceat(x, bounds[:-1]))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["id"],
                     batch["held_out"],
                     pa.array(np.diff(bounds)),
-                    sums((words > 0).astype(np.int64)),
-                    batch["tokens"],
-                    sums(base),
-                    sums(mixed),
+                    by_text((words > 0).astype(np.int64)),
+                    pa.array([tokens] * batch.num_rows, pa.int64()),
+                    by_text(base),
+                    by_text(mixed),
                 ],
                 [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
             )

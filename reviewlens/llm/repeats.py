@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from reviewlens.llm import textbytes as tb
-from reviewlens.llm.exchange import in_blocks, pack_sorted, texts_of, unpack_sorted
+from reviewlens.llm.exchange import in_blocks, pack_sorted, runs_by_part, texts_of, unpack_sorted
 from reviewlens.llm.tables import saved
 
 _STRETCH = 1 << 20
@@ -115,12 +115,12 @@ def _steady(table: pa.Table) -> pa.Table:
     return table.take(pa.array(sorted(range(len(packed)), key=packed.__getitem__), pa.int64()))
 
 
-def _messages(block: int, edges: list, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """Ascending keys and their columns, cut into one row for each part of the key space."""
-    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    cut = lambda pack, x: pa.array([pack(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+def _messages(block: int, parts: int, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Ascending keys and their columns, cut into one row for each part of the key space that holds any."""
+    asked, runs = runs_by_part(keys, parts)
+    cut = lambda pack, x: pa.array([pack(x[a:b]) for a, b in runs], pa.binary())
     return pa.table(
-        {"part": pa.array(range(len(cuts) - 1), pa.int32()), "block": pa.array([block] * (len(cuts) - 1), pa.int32())}
+        {"part": pa.array(asked), "block": pa.array([block] * len(asked), pa.int32())}
         | {"keys": cut(pack_sorted, keys)}
         | {name: cut(np.ndarray.tobytes, x) for name, x in columns.items()}
     )
@@ -194,21 +194,20 @@ def remove_repeats(
     documents; other columns are ignored.
     """
     rows, parts = in_blocks(docs, id_col, text_col, block_bytes)
-    edges = [np.uint64((i << 64) // parts) for i in range(1, parts)]
 
     def ask_stretches(table: pa.Table) -> pa.Table:
         block = _Block.read(texts_of(_steady(table)), length)
         order, new, _ = block.distinct()
         count = np.minimum(np.diff(np.append(new, len(order))), 2).astype(np.uint8)
         return _messages(
-            table["block"][0].as_py(), edges, block.name[order][new], whole=block.whole[order][new], count=count
+            table["block"][0].as_py(), parts, block.name[order][new], whole=block.whole[order][new], count=count
         )
 
     def ask_strings(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block.read(texts_of(_steady(table)), length)
         sent, _ = _asked_again(block, _codes(answers, 0))
         keys, count = np.unique(block.strings(sent)[1], return_counts=True)
-        return _messages(table["block"][0].as_py(), edges, keys, count=np.minimum(count, 2).astype(np.uint8))
+        return _messages(table["block"][0].as_py(), parts, keys, count=np.minimum(count, 2).astype(np.uint8))
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = _steady(table)
