@@ -142,9 +142,9 @@ def als_candidates(
     """``(user_idx, item_idx, score, seen, place)``: each known user's ``n`` best items.
 
     Users are scored against one block of items after another, whatever the
-    size of the catalog. A block's best are merged with those of the others,
-    so a user has ``n`` rows for each block at most. Ties go to the smaller
-    item everywhere. ``seen`` marks items of the user's train rows.
+    size of the catalog. With several blocks, the users are stored once, each
+    block's best are merged with the best so far, and only one block is held
+    by the tasks at a time. Ties go to the smaller item everywhere. ``seen`` marks items of the user's train rows.
     """
     spark = users.sparkSession
     targets = users.select(USER_IDX).distinct()
@@ -153,15 +153,24 @@ def als_candidates(
     rows = rows.join(seen, USER_IDX, "left")
     last = model.itemFactors.agg(F.max("id")).first()[0]
     schema = f"{USER_IDX} int, {ITEM_IDX} int, score float, seen boolean"
-    best = spark.createDataFrame([], schema)
-    for start in range(0, (-1 if last is None else last) + 1, ITEMS_PER_BLOCK):
+    order = Window.partitionBy(USER_IDX).orderBy(F.desc("score"), ITEM_IDX)
+    best = spark.createDataFrame([], schema + ", place int")
+    starts = range(0, (-1 if last is None else last) + 1, ITEMS_PER_BLOCK)
+    if len(starts) > 1:
+        ensure_checkpoint_dir(spark)
+        rows = rows.checkpoint()
+    for start in starts:
         inside = (F.col("id") >= start) & (F.col("id") < start + ITEMS_PER_BLOCK)
         items = model.itemFactors.where(inside).orderBy("id").collect()
         if items:
             block = np.array([r.id for r in items]), np.array([r.features for r in items], np.float32)
-            best = best.union(rows.mapInPandas(_score_block(spark.sparkContext.broadcast(block), n, unseen_only), schema))
-    order = Window.partitionBy(USER_IDX).orderBy(F.desc("score"), ITEM_IDX)
-    return best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+            shared = spark.sparkContext.broadcast(block)
+            found = best.drop("place").union(rows.mapInPandas(_score_block(shared, n, unseen_only), schema))
+            best = found.withColumn("place", F.row_number().over(order)).where(F.col("place") <= n)
+            if len(starts) > 1:
+                best = best.checkpoint()
+                shared.unpersist()
+    return best
 
 
 def recommend_als(model: ALSModel, test: DataFrame, train: DataFrame, k: int = TOP_K, n: int = N_CANDIDATES) -> DataFrame:
