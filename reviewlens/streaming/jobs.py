@@ -10,20 +10,22 @@ processing-time trigger and the started query is returned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.columns import ITEM, RATING, USER
 from reviewlens.functions.rounding import mean_half_up
 from reviewlens.store import Store, file_signatures
 from reviewlens.streaming import feed
-from reviewlens.streaming.sinks import BATCH, batch_writer, new_event_writer, read_batches
+from reviewlens.streaming.sinks import BATCH, batch_path, new_event_writer, read_batches, write_batch
 
 FEED_EVENTS = "feed/events"
 FEED_FILES = "feed/files"
 MERGED = "feed/interactions"
 SESSIONS = "feed/sessions"
 HOURLY_COUNTS = "feed/hourly_product_counts"
+NEW_EVENTS = "feed/hourly_new_events"
+OPEN_EVENTS = "feed/hourly_open_events"
 
 # A reviewer's sitting ends when they write nothing for longer than this many seconds.
 SESSION_GAP = 24 * 3600
@@ -34,6 +36,8 @@ EVENT_SCHEMA = (
     f"{feed.RECEIVED_DAY} date"
 )
 
+OPEN_SCHEMA = "event_id bigint, product_id string, review_time timestamp, window_start timestamp, window_end timestamp"
+
 
 def checkpoint(store: Store, job: str) -> str:
     """Checkpoint folder of a streaming job (progress and state)."""
@@ -264,6 +268,42 @@ def new_reviewers(reviews: DataFrame, file_reviews: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- event-time windows
 
 
+def _hour_closer(store: Store, delay: str):
+    """A ``foreachBatch`` function that writes the counts of hours the watermark has passed, and keeps open hours' events.
+
+    What it knows of earlier batches is the open events that the batch before
+    stored, so a replayed batch starts from the same rows. The latest event is
+    always among them, since its hour can't have ended before the watermark.
+    """
+    new_path, closed_path, open_path = [store.path(name) for name in (NEW_EVENTS, HOURLY_COUNTS, OPEN_EVENTS)]
+
+    def read(path: str, batch_id: int) -> DataFrame:
+        # The caller's session fits the number of tasks to the rows; a stream's own session may not.
+        return store.spark.read.schema(OPEN_SCHEMA).parquet(batch_path(path, batch_id))
+
+    def passed(events: DataFrame) -> Column:
+        """Whether an hour ended at or before the watermark that ``events`` reach."""
+        wait = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL '{delay}')")
+        latest = events.agg((F.max(F.unix_micros("review_time")) - wait).alias("watermark")).first().watermark
+        return F.lit(False) if latest is None else F.unix_micros("window_end") <= latest
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch's events and close the hours that have ended."""
+        hours = batch.withColumn("hour", F.window("review_time", "1 hour"))
+        hours = hours.withColumns({"window_start": F.col("hour.start"), "window_end": F.col("hour.end")})
+        write_batch(hours.select("event_id", ITEM, "review_time", "window_start", "window_end"), new_path, batch_id)
+        events = read(new_path, batch_id)
+        if batch_id:
+            before = read(open_path, batch_id - 1)
+            events = before.unionByName(events.where(~passed(before)))
+        over, events = passed(events), events.dropDuplicates(["event_id", "window_end"])
+        counts = events.where(over).groupBy(ITEM, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n_reviews"))
+        write_batch(counts, closed_path, batch_id)
+        write_batch(events.where(~over), open_path, batch_id)
+
+    return write
+
+
 def hourly_counts_with_watermark(
     spark: SparkSession, store: Store, source: DataFrame, delay: str = "2 days", every: str | None = None
 ):
@@ -271,16 +311,12 @@ def hourly_counts_with_watermark(
 
     The watermark is the latest review time of a valid event minus ``delay``.
     Events of hours that it has passed are dropped, so each hour's count is
-    written once.
+    written once. Events of open hours are kept as a table: feeds land in few
+    large deliveries, for which a state store of many small parts costs more
+    than the counting.
     """
-    valid = source.filter(feed.rejection(F.col("rating")).isNull()).withWatermark("review_time", delay)
-    events = valid.withColumn("hour", F.window("review_time", "1 hour")).dropDuplicates(["event_id", "hour"])
-    counts = events.groupBy("hour", ITEM).agg(F.count(F.lit(1)).alias("n_reviews"))
-    flat = counts.select(
-        ITEM, F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"), "n_reviews"
-    )
-    sink = batch_writer({store.path(HOURLY_COUNTS): lambda b: b})
-    return _start(flat, store, "hourly_product_counts", "append", sink, every)
+    valid = source.filter(feed.rejection(F.col("rating")).isNull())
+    return _start(valid, store, "hourly_product_counts", "append", _hour_closer(store, delay), every)
 
 
 def read_hourly_counts(spark: SparkSession, store: Store) -> DataFrame:

@@ -32,25 +32,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch_id))
 
 
-def batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each derived output to its own table path.
-
-    The batch is cached while its outputs are written, so the source is read
-    once per batch however many outputs there are.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        """Write every output of one micro-batch."""
-        batch.persist()
-        try:
-            for path, derive in outputs.items():
-                write_batch(derive(batch), path, batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def new_event_writer(path: str, schema: str, generation: int) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds a batch's events to the table at ``path``, each event once.
 

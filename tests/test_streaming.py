@@ -15,6 +15,7 @@ from reviewlens.plans.reference_sql import REFERENCE_SQL
 from reviewlens.store import Store
 from reviewlens.streaming import jobs
 from reviewlens.streaming.feed import read_feed_stream
+from reviewlens.streaming.queries import hourly_counts_from_landing
 from reviewlens.testing import duckdb_rows, first_difference, spark_rows
 
 PARTS = 4
@@ -107,3 +108,26 @@ def test_upsert_matches_reference(spark, data_root):
 
     got = spark_rows(queries.stream_interactions_upsert(spark, f"{data_root}/odd"))
     assert first_difference(got, _expected(data_root, "stream_interactions_upsert")) is None
+
+
+def test_hours_close_once_and_files_follow_the_rows(spark, scratch_dir):
+    """Made-up events in three deliveries; the session asks for many more partitions than they need."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    landing, store = scratch_dir + "/landing", Store(session, scratch_dir + "/store")
+    deliveries = [
+        [(1, "A", 5, "2023-04-01 10:05:00"), (2, "A", 4, "2023-04-01 10:59:00"), (3, "B", 0, "2023-04-20 00:00:00")],
+        # Event 1 comes again; 5 lets the hours of 1 April close after this delivery, so that 4 still counts.
+        [(1, "A", 5, "2023-04-01 10:05:00"), (4, "A", 3, "2023-04-01 10:30:00"), (5, "B", 5, "2023-04-03 11:00:00")],
+        [(6, "A", 3, "2023-04-01 10:40:00"), (7, "B", 1, "2023-04-03 11:59:59"), (8, "C", 1, "2023-04-05 12:00:00")],
+    ]
+    seen = []
+    for events in deliveries:
+        rows = session.createDataFrame(events, "event_id long, product_id string, rating int, time string")
+        rows = rows.withColumn("review_time", F.to_timestamp("time"))
+        rows.select(*[F.col(c.name).cast(c.dataType) if c.name in rows.columns else F.lit(None).cast(c.dataType).alias(c.name) for c in FEED_SCHEMA]).coalesce(1).write.mode("append").parquet(landing)
+        counts = hourly_counts_from_landing(session, landing, store)
+        seen.append(sorted((r.product_id, str(r.window_start), r.n_reviews) for r in counts.collect()))
+    april_first = ("A", "2023-04-01 10:00:00", 3)
+    assert seen == [[], [april_first], [april_first, ("B", "2023-04-03 11:00:00", 2)]]
+    assert sum(len(files) for _, _, files in os.walk(store.root)) < 100
