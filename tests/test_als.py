@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from types import SimpleNamespace
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +119,30 @@ def test_block_pairs_stay_bounded():
     assert als.block_counts(0) == (10, 10)
     assert als.block_counts(50_000_000) == (100, 10)
     assert als.block_counts(10**12) == (1000, 10)
+
+
+def test_best_items_equal_a_full_comparison():
+    """Made-up factors of very different sizes, for more items than are scored at a time."""
+    random = np.random.default_rng(1)
+    items = (random.normal(size=(5000, 8)) * random.exponential(size=(5000, 1)) ** 2).astype(np.float32)
+    users = random.normal(size=(60, 8)).astype(np.float32)
+    sizes = np.linalg.norm(items, axis=1)
+    order = np.argsort(-sizes)
+    scores = users.astype(float) @ items.T.astype(float)
+    seen = [np.argsort(-row)[:5:2] for row in scores]
+    shared = SimpleNamespace(value=(order, items[order], sizes[order]))
+    batch = pd.DataFrame({"user_idx": range(60), "features": list(users), "__seen": seen})
+    for unseen_only in (True, False):
+        (found,) = als._score_block(shared, 10, unseen_only)([batch])
+        for user, rows in found.groupby("user_idx"):
+            best = [i for i in np.argsort(-scores[user]) if not (unseen_only and i in seen[user])][:10]
+            assert rows["item_idx"].tolist() == best
+            assert rows["seen"].tolist() == [i in seen[user] for i in best]
+            unseen = rows[~rows["seen"]]
+            assert unseen["rank"].tolist() == list(range(1, len(unseen) + 1))
+
+
+def test_lists_are_ready_without_a_sort_of_all_candidates(planted, capsys):
+    model, train, test = planted
+    als.recommend_als(model, test, train).explain()
+    assert "Window" not in capsys.readouterr().out
