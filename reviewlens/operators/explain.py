@@ -32,10 +32,12 @@ def explain(
     size = len(shared)
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [USER, "rank", "because_product_id", "part", "parts_sum"]
         for batch in batches:
-            rows = []
+            # One table for all reviewers of a batch: making one for each takes far longer than the sums.
+            columns = [[] for _ in names]
             for user, ranks, wanted, own, ratings, vectors in batch.itertuples(index=False):
-                best, part, total = [None] * len(ranks), [None] * len(ranks), [None] * len(ranks)
+                best = part = total = [None] * len(ranks)
                 if own is not None:
                     y = np.asarray(vectors, float).reshape(-1, size)
                     weight = alpha * np.asarray(ratings, float)[:, None]
@@ -44,9 +46,9 @@ def explain(
                     # Equal products may differ in the last digits of a sum.
                     first = np.argmax(np.round(shares, 12), axis=0)
                     best, part, total = own[first], shares[first, np.arange(len(ranks))], shares.sum(axis=0)
-                rows.append(pd.DataFrame({USER: user, "rank": ranks, "because_product_id": best, "part": part, "parts_sum": total}))
-            if rows:
-                yield pd.concat([r.astype({"part": float, "parts_sum": float}) for r in rows])
+                for column, values in zip(columns, ([user] * len(ranks), ranks, best, part, total)):
+                    column.extend(values)
+            yield pd.DataFrame(dict(zip(names, columns))).astype({"part": float, "parts_sum": float})
 
     def gathered(rows: DataFrame, *columns: str) -> DataFrame:
         """One row for each reviewer with their rows' columns as arrays, in the order of the first."""
