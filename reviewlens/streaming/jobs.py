@@ -281,22 +281,24 @@ def _hour_closer(store: Store, delay: str):
         # The caller's session fits the number of tasks to the rows; a stream's own session may not.
         return store.spark.read.schema(OPEN_SCHEMA).parquet(batch_path(path, batch_id))
 
-    def passed(events: DataFrame) -> Column:
-        """Whether an hour ended at or before the watermark that ``events`` reach."""
-        wait = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL '{delay}')")
-        latest = events.agg((F.max(F.unix_micros("review_time")) - wait).alias("watermark")).first().watermark
-        return F.lit(False) if latest is None else F.unix_micros("window_end") <= latest
+    wait = F.expr(f"unix_micros(timestamp_seconds(0) + INTERVAL '{delay}')")
+
+    def passed(latest: int | None) -> Column:
+        """Whether an hour ended at or before the watermark that belongs to the latest review time."""
+        return F.lit(False) if latest is None else F.unix_micros("window_end") <= F.lit(latest) - wait
 
     def write(batch: DataFrame, batch_id: int) -> None:
         """Add one micro-batch's events and close the hours that have ended."""
         hours = batch.withColumn("hour", F.window("review_time", "1 hour"))
         hours = hours.withColumns({"window_start": F.col("hour.start"), "window_end": F.col("hour.end")})
         write_batch(hours.select("event_id", ITEM, "review_time", "window_start", "window_end"), new_path, batch_id)
-        events = read(new_path, batch_id)
+        events = read(new_path, batch_id).withColumn("is_new", F.lit(True))
         if batch_id:
-            before = read(open_path, batch_id - 1)
-            events = before.unionByName(events.where(~passed(before)))
-        over, events = passed(events), events.dropDuplicates(["event_id", "window_end"])
+            events = events.unionByName(read(open_path, batch_id - 1).withColumn("is_new", F.lit(False)))
+        time = F.unix_micros("review_time")
+        before, latest = events.agg(F.max(F.when(~F.col("is_new"), time)), F.max(time)).first()
+        events = events.where(~(F.col("is_new") & passed(before))).drop("is_new")
+        over, events = passed(latest), events.dropDuplicates(["event_id", "window_end"])
         counts = events.where(over).groupBy(ITEM, "window_start", "window_end").agg(F.count(F.lit(1)).alias("n_reviews"))
         write_batch(counts, closed_path, batch_id)
         write_batch(events.where(~over), open_path, batch_id)
