@@ -22,15 +22,32 @@ def words_of(text: str | Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower)
 
 
+def with_word_counts(texts: DataFrame) -> DataFrame:
+    """Adds ``length``, the number of words of each ``text``, and ``counts``: its distinct words with their numbers.
+
+    A text's words are sorted, so that equal ones lie side by side, and
+    counted where they are: no word is sent to another task for it.
+    """
+    words = texts.withColumn("words", F.sort_array(words_of("text"))).withColumn("length", F.size("words").cast("long"))
+    places = F.when(F.col("length") > 0, F.sequence(F.lit(0), F.size("words") - 1)).otherwise(F.array().cast("array<int>"))
+    begins = F.filter(places, lambda i: (i == 0) | (F.get("words", i) != F.get("words", i - 1)))
+    counts = F.transform(
+        "begins",
+        lambda begin, i: F.struct(
+            F.get("words", begin).alias("word"),
+            (F.coalesce(F.get("begins", i + 1).cast("long"), F.col("length")) - begin).alias("times"),
+        ),
+    )
+    return words.withColumn("begins", begins).withColumn("counts", counts).drop("words", "begins")
+
+
 def build_index(texts: DataFrame, text_col: str, store: Store, name: str) -> None:
     """Store the index of the distinct non-null texts under ``name``, replacing an earlier one."""
     distinct = texts.select(F.col(text_col).alias("text")).where("text IS NOT NULL").distinct()
-    numbered = store.write(distinct.withColumn("doc", F.monotonically_increasing_id()), f"{name}/texts")
-    split = numbered.select("doc", words_of("text").alias("words")).withColumn("length", F.size("words").cast("long"))
-    totals = split.agg(F.count(F.lit(1)).alias("texts"), F.avg("length").alias("mean_length"))
+    counted = store.write(with_word_counts(distinct.withColumn("doc", F.monotonically_increasing_id())), f"{name}/texts")
+    totals = counted.agg(F.count(F.lit(1)).alias("texts"), F.avg("length").alias("mean_length"))
     store.write(totals, f"{name}/totals")
-    counted = split.select("doc", "length", F.explode("words").alias("word")).groupBy("word", "doc", "length")
-    postings = counted.agg(F.count(F.lit(1)).alias("times")).orderBy("word", "doc")
+    postings = counted.select("doc", "length", F.inline("counts")).select("word", "doc", "length", "times").orderBy("word", "doc")
     postings = store.write(postings, f"{name}/postings")
     store.write(postings.groupBy("word").agg(F.count(F.lit(1)).alias("n")).orderBy("word"), f"{name}/words")
 
@@ -54,7 +71,8 @@ def search(store: Store, name: str, queries: DataFrame, query_col: str, k: int =
     # Only texts that may still be among the first are fetched to settle ties.
     by_query = Window.partitionBy("query")
     best = scored.withColumn("place", F.rank().over(by_query.orderBy(F.desc("score")))).where(F.col("place") <= k)
-    best = best.join(store.read(f"{name}/texts"), "doc")
+    # Stored, so that its size is known and the texts need not be shuffled to meet a few rows.
+    best = store.write(best, f"{name}/last_best").join(store.read(f"{name}/texts").select("doc", "text"), "doc")
     best = best.withColumn("rank", F.row_number().over(by_query.orderBy(F.desc("score"), "text"))).where(F.col("rank") <= k)
     return best.join(n_found, "query").select(
         F.col("query").alias(query_col), F.col("rank").cast("int").alias("rank"), "text", "score", "n_found"
