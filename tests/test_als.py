@@ -69,6 +69,19 @@ def test_save_and_reload(planted, spark, scratch_dir):
     assert sorted(first) == sorted(second)
 
 
+def test_factors_of_other_users_are_not_shuffled(planted, spark):
+    model, train, test = planted
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = als.als_candidates(model, test.where("user_idx < 9"), train)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert "BroadcastHashJoin" in plan
+    assert found.select("user_idx").distinct().count() == 9
+
+
 def test_all_users_unseen_top_k(planted):
     model, train, test = planted
     recs = als.recommend_all_unseen(model, train, k=10)
